@@ -84,6 +84,11 @@ SELECT CAST(to_timestamp(ts) AT TIME ZONE 'UTC' AS DATE) AS day, engine, {PAC_ME
 FROM ({per_impression_sql()}) GROUP BY ALL
 """
 
+STREAM_PAC_SQL = f"""
+SELECT CAST(CAST(to_timestamp(ts) AT TIME ZONE 'UTC' AS DATE) AS TIMESTAMP) AS period_start, {PAC_MEASURES_SQL}
+FROM ({per_impression_sql()}) GROUP BY ALL
+"""
+
 PAC_WINDOW_CURVE_SQL = " UNION ALL ".join(
     f"""SELECT CAST({w} AS INT) AS window_hours, CAST(coalesce(sum(hits), 0) AS BIGINT) AS total_hits,
        CAST(coalesce(sum(recommended), 0) AS BIGINT) AS total_recommended, coalesce(avg(pac), 0.0) AS pac_mean,
