@@ -58,17 +58,26 @@ def liked_items(interactions: DataFrame, titles: DataFrame) -> DataFrame:
             .select(F.col("id").alias("interaction_id"), "user_id", "item_id", "rating", "genres"))
 
 
-def genre_weights(interactions: DataFrame, titles: DataFrame) -> DataFrame:
-    """(user_id, genre, weight, total): integer genre sums of liked titles and the user's total.
+def genre_sums(interactions: DataFrame, titles: DataFrame) -> DataFrame:
+    """(user_id, genre, weight): integer sums of rating - 3 over the genre entries of liked titles.
 
-    Each liked row adds rating - 3 to every genre entry of its title, so the
-    total grows once per genre entry, not once per title.
+    Partial aggregation before the shuffle reduces a heavy user's rows to one
+    per genre per task.
     """
     liked = (interactions.where(F.col("rating") >= LIKE_THRESHOLD).select("user_id", "item_id", "rating")
              .join(titles.select(F.col("id").alias("item_id"), split_genres("genres").alias("g")), "item_id"))
-    sums = (liked.select("user_id", (F.col("rating") - NEUTRAL_RATING).cast("long").alias("w"),
+    return (liked.select("user_id", (F.col("rating") - NEUTRAL_RATING).cast("long").alias("w"),
                          F.explode("g").alias("genre"))
             .groupBy("user_id", "genre").agg(F.sum("w").alias("weight")))
+
+
+def genre_weights(interactions: DataFrame, titles: DataFrame) -> DataFrame:
+    """(user_id, genre, weight, total): genre sums and the user's total over all entries.
+
+    Each liked row adds rating - 3 to every genre entry of its title, so the
+    total grows once per genre entry, not once per title.
+    """
+    sums = genre_sums(interactions, titles)
     total = F.sum("weight").over(Window.partitionBy("user_id"))
     return sums.select("user_id", "genre", "weight", total.alias("total"))
 

@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from curata.functions import split_genres
 from curata.operators import kernels
-from curata.operators.features import genre_weights, item_stats, seen_items
+from curata.operators.features import genre_sums, item_stats
 from curata.schemas import DEFAULT_CANDIDATES, DEFAULT_K, RATING_SCALE, W_POPULARITY, W_RATING
 
 # Largest candidate pool that is collected and broadcast to the scoring tasks.
@@ -110,12 +110,14 @@ def user_profiles(users: DataFrame, interactions: DataFrame, titles: DataFrame,
     pool_ids (item_id, pos) and vocab (genre, g) have at most MAX_POOL rows and
     several genres per title, so both are broadcast with a proven bound.
     """
-    seen = (seen_items(interactions).join(F.broadcast(pool_ids), "item_id")
-            .groupBy("user_id").agg(F.collect_list("pos").alias("seen_pos")))
-    prof = (genre_weights(interactions, titles).join(F.broadcast(vocab), "genre")
-            .groupBy("user_id").agg(F.collect_list("g").alias("g_idx"),
-                                    F.collect_list("weight").alias("g_w"),
-                                    F.max("total").alias("total")))
+    seen = (interactions.select("user_id", "item_id").join(F.broadcast(pool_ids), "item_id")
+            .groupBy("user_id").agg(F.collect_set("pos").alias("seen_pos")))
+    sums = genre_sums(interactions, titles).join(F.broadcast(vocab), "genre", "left")
+    in_pool = F.col("g").isNotNull()
+    prof = (sums.groupBy("user_id")
+            .agg(F.collect_list(F.when(in_pool, F.col("g"))).alias("g_idx"),
+                 F.collect_list(F.when(in_pool, F.col("weight"))).alias("g_w"),
+                 F.sum("weight").alias("total")))
     return users.join(seen, "user_id", "left").join(prof, "user_id", "left")
 
 
