@@ -12,6 +12,7 @@ from curata.operators import nn
 from curata.operators.features import item_stats, seen_items
 from curata.operators.recommend import MAX_POOL, candidate_pool
 from curata.schemas import DEFAULT_CANDIDATES, DEFAULT_K
+from curata.session import task_slots
 
 SCORED_SCHEMA = T.StructType([
     T.StructField("user_id", T.LongType()), T.StructField("item_id", T.LongType()),
@@ -43,7 +44,8 @@ def score_pairs(pairs: DataFrame, model: nn.Model, keep: tuple[str, ...] = ("use
     dense = spark.sparkContext.broadcast(model.dense())
     schema = T.StructType([pairs.schema[c] for c in keep] + [
         T.StructField("logit", T.DoubleType()), T.StructField("p_like", T.DoubleType())])
-    vectors = with_vectors(pairs.where(in_model(model)), model).select(*keep, "u", "i")
+    vectors = (with_vectors(pairs.where(in_model(model)), model).select(*keep, "u", "i")
+               .repartition(task_slots(spark)))
     cols = list(keep)
     return vectors.mapInArrow(lambda it: nn.score_batches(it, dense.value, cols), schema)
 
@@ -123,7 +125,7 @@ def recommend_nn(viewers: DataFrame, titles: DataFrame, interactions: DataFrame,
     seen = (seen_items(interactions).join(F.broadcast(pool_ids), "item_id")
             .groupBy("user_id").agg(F.collect_list("pos").alias("seen_pos")))
     u = model.user_emb.select((F.col("idx") + 1).alias("user_id"), F.col("vec").alias("u"))
-    prepared = users.join(u, "user_id").join(seen, "user_id", "left")
+    prepared = users.join(u, "user_id").join(seen, "user_id", "left").repartition(task_slots(spark), "user_id")
 
     def run(batches):
         d, p = bc.value
@@ -156,7 +158,7 @@ def rank_catalog(viewers: DataFrame, titles: DataFrame, model: nn.Model, topk: i
         d, p = bc.value
         return nn.nn_top_k(batches, d, p, topk, use_seen=False)
 
-    ranked = users.join(u, "user_id").mapInArrow(run, NN_RECS_SCHEMA)
+    ranked = users.join(u, "user_id").repartition(task_slots(spark), "user_id").mapInArrow(run, NN_RECS_SCHEMA)
     return enrich_items(ranked.select("user_id", "rank", "item_id", "logit", "p_like"), titles)
 
 

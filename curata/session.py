@@ -51,3 +51,41 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of a job, under the shared checkpoint folder."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/curata-runs/{job}-{uuid.uuid4().hex}"
+
+
+def task_slots(spark: SparkSession) -> int:
+    """Partitions to spread compute-heavy Python stages over: the session's parallelism.
+
+    Used with an explicit repartition before a scoring kernel, because adaptive
+    execution would otherwise coalesce small (but expensive) inputs into one task.
+    """
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(spark.sparkContext.defaultParallelism, shuffle)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python tasks, like `--py-files`, once per application.
+
+    The package folder is zipped into a new temporary file on the machine that
+    runs the Spark driver, and Spark distributes it to every executor.
+    """
+    import os
+    import zipfile
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="curata-pyfiles-")
+    archive = os.path.join(folder, "curata.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(package):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package)))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curata import schemas
-from curata.functions import parse_id_list
+from curata.functions import day_of_ts, parse_id_list
 from curata.operators.metrics import parse_actions
 from curata.plans.common import output_dir
 from curata.sources.store import table_path
@@ -64,7 +64,8 @@ def pac_stream(impressions: DataFrame, engagements: DataFrame, k: int = 10, wind
             .agg(F.count(F.lit(1)).alias("impressions"), total_hits.alias("total_hits"),
                  total_rec.alias("total_recommended"),
                  F.avg(F.when(F.col("n") > 0, F.col("hits") / F.col("n")).otherwise(F.lit(0.0))).alias("pac_mean"))
-            .select(F.col("p.start").alias("period_start"), "impressions", "total_hits", "total_recommended",
+            .select(day_of_ts(F.unix_seconds(F.col("p.start"))).cast("timestamp_ntz").alias("period_start"),
+                    "impressions", "total_hits", "total_recommended",
                     "pac_mean",
                     F.coalesce(F.try_divide(F.col("total_hits"), F.col("total_recommended")), F.lit(0.0))
                     .cast("double").alias("pac_micro")))
