@@ -73,3 +73,37 @@ def test_sketches_stay_within_their_error(tables):
             rank = math.ceil(p * n)
             lo, hi = max(1, rank - int(0.01 * n)), min(n, rank + int(0.01 * n))
             assert got in vals[lo - 1:hi]
+
+
+def _within_rank(values, got, q):
+    import math
+    vals = sorted(values)
+    n = len(vals)
+    rank = math.ceil(q * n)
+    slack = int(0.01 * n)
+    return got in vals[max(1, rank - slack) - 1:min(n, rank + slack)]
+
+
+def test_delay_percentiles_stay_within_their_error(tables):
+    imp = metrics.distinct_impressions(tables.rec_impressions).select("recset_id", "engine", F.col("ts").alias("its"))
+    rows = (tables.engagements.select("recset_id", "action_type", "ts").join(imp, "recset_id")
+            .select("engine", "action_type", (F.col("ts") - F.col("its")).alias("d")).collect())
+    groups = {}
+    for r in rows:
+        groups.setdefault((r["engine"], r["action_type"]), []).append(r["d"])
+    got = metrics.approx_engagement_delay(tables.rec_impressions, tables.engagements).collect()
+    assert {(r["engine"], r["action_type"]) for r in got} == set(groups)
+    for r in got:
+        values = groups[(r["engine"], r["action_type"])]
+        assert r["n"] == len(values)
+        for q, v in ((0.5, r["p50"]), (0.9, r["p90"]), (0.99, r["p99"])):
+            assert _within_rank(values, v, q)
+
+
+def test_daily_reach_stays_within_its_error(tables):
+    imp = metrics.distinct_impressions(tables.rec_impressions)
+    exact = (imp.groupBy(F.date_from_unix_date(F.floor(F.col("ts") / 86400).cast("int")).alias("day"), "engine")
+             .agg(F.count(F.lit(1)).alias("n"), F.count_distinct("user_id").alias("exact")))
+    got = metrics.approx_daily_reach(tables.rec_impressions).join(exact, ["day", "engine"], "full")
+    assert got.where("n IS NULL OR impressions IS NULL OR n != impressions").count() == 0
+    assert got.where(F.abs(F.col("approx_viewers") - F.col("exact")) > F.greatest(F.col("exact") * 0.05, F.lit(2))).count() == 0
