@@ -12,7 +12,7 @@ from curata.operators import nn
 from curata.operators.features import item_stats, seen_items
 from curata.operators.recommend import MAX_POOL, candidate_pool
 from curata.schemas import DEFAULT_CANDIDATES, DEFAULT_K
-from curata.session import task_slots
+from curata.session import spread, task_slots
 
 SCORED_SCHEMA = T.StructType([
     T.StructField("user_id", T.LongType()), T.StructField("item_id", T.LongType()),
@@ -125,7 +125,7 @@ def recommend_nn(viewers: DataFrame, titles: DataFrame, interactions: DataFrame,
     seen = (seen_items(interactions).join(F.broadcast(pool_ids), "item_id")
             .groupBy("user_id").agg(F.collect_list("pos").alias("seen_pos")))
     u = model.user_emb.select((F.col("idx") + 1).alias("user_id"), F.col("vec").alias("u"))
-    prepared = users.join(u, "user_id").join(seen, "user_id", "left").repartition(task_slots(spark), "user_id")
+    prepared = spread(users.join(u, "user_id").join(seen, "user_id", "left"), "user_id")
 
     def run(batches):
         d, p = bc.value
@@ -158,7 +158,7 @@ def rank_catalog(viewers: DataFrame, titles: DataFrame, model: nn.Model, topk: i
         d, p = bc.value
         return nn.nn_top_k(batches, d, p, topk, use_seen=False)
 
-    ranked = users.join(u, "user_id").repartition(task_slots(spark), "user_id").mapInArrow(run, NN_RECS_SCHEMA)
+    ranked = spread(users.join(u, "user_id"), "user_id").mapInArrow(run, NN_RECS_SCHEMA)
     return enrich_items(ranked.select("user_id", "rank", "item_id", "logit", "p_like"), titles)
 
 

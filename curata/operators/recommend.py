@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from curata.functions import split_genres
 from curata.operators import kernels
 from curata.operators.features import genre_sums, item_stats
-from curata.session import task_slots
+from curata.session import spread
 from curata.schemas import DEFAULT_CANDIDATES, DEFAULT_K, RATING_SCALE, W_POPULARITY, W_RATING
 
 # Largest candidate pool that is collected and broadcast to the scoring tasks.
@@ -120,7 +120,7 @@ def user_profiles(users: DataFrame, interactions: DataFrame, titles: DataFrame,
                  F.collect_list(F.when(in_pool, F.col("weight"))).alias("g_w"),
                  F.sum("weight").alias("total")))
     joined = users.join(seen, "user_id", "left").join(prof, "user_id", "left")
-    return joined.repartition(task_slots(users.sparkSession), "user_id")
+    return spread(joined, "user_id")
 
 
 def _prepare(viewers: DataFrame, titles: DataFrame, interactions: DataFrame, candidates_limit: int,

@@ -53,6 +53,17 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{base}/curata-runs/{job}-{uuid.uuid4().hex}"
 
 
+def spread(df, key: str):
+    """Spread rows over task_slots partitions by a hash of key, ahead of a compute-heavy Python stage.
+
+    Partitioning on a hash expression (not the bare key) keeps the explicit
+    partition count even when the input is already partitioned by the key,
+    so adaptive execution cannot fold a small but expensive input into one task.
+    """
+    from pyspark.sql import functions as F
+    return df.repartition(task_slots(df.sparkSession), F.xxhash64(F.col(key)))
+
+
 def task_slots(spark: SparkSession) -> int:
     """Partitions to spread compute-heavy Python stages over: the session's parallelism.
 
