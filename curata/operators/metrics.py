@@ -202,6 +202,55 @@ def pac_daily_trend(impressions: DataFrame, engagements: DataFrame, k: int = DEF
             .select("day", "engine", "impressions", "total_hits", "total_recommended", "pac_mean", "pac_micro"))
 
 
+# Lower bounds of the viewer history segments, in stored interactions of any kind.
+HISTORY_BOUNDS = (0, 1, 5, 20, 100)
+
+
+def history_segment(n: Column, bounds: tuple[int, ...] = HISTORY_BOUNDS) -> tuple[Column, Column]:
+    """(label, lower bound) of the segment holding n: '0', '1-4', ..., '100+' for the default bounds."""
+    if not bounds or list(bounds) != sorted(set(bounds)) or bounds[0] != 0:
+        raise ValueError("bounds must be increasing and start at 0")
+    labels = [str(b) if i + 1 < len(bounds) and bounds[i + 1] == b + 1
+              else (f"{b}-{bounds[i + 1] - 1}" if i + 1 < len(bounds) else f"{b}+")
+              for i, b in enumerate(bounds)]
+    label, low = F.lit(labels[0]), F.lit(bounds[0])
+    for b, text in zip(bounds[1:], labels[1:]):
+        label = F.when(n >= b, F.lit(text)).otherwise(label)
+        low = F.when(n >= b, F.lit(b)).otherwise(low)
+    return label, low.cast("int")
+
+
+def pac_by_history(impressions: DataFrame, engagements: DataFrame, interactions: DataFrame, k: int = DEFAULT_K,
+                   window_hours: int = DEFAULT_WINDOW_HOURS, action_types: str = DEFAULT_ACTIONS,
+                   bounds: tuple[int, ...] = HISTORY_BOUNDS) -> DataFrame:
+    """PaC per (engine, history segment of the viewer) over the whole impression log.
+
+    A viewer's history is their number of stored interactions of any kind (0 when
+    none), which shows for which viewers one engine's lists get more engagement.
+
+    Plan: per-impression rows are first summed per (user_id, engine) with map-side
+    partial aggregation, so a viewer with very many lists is one row per engine
+    before the join with the per-viewer counts, which are also partially
+    aggregated; neither side of that join holds more than one row per viewer and
+    engine, so a heavy viewer cannot overload one task.
+    """
+    per = pac_per_impression(impressions, engagements, k, window_hours, action_types)
+    per_viewer = (per.groupBy("user_id", "engine")
+                  .agg(F.count(F.lit(1)).alias("n"), F.sum("hits").alias("hits"),
+                       F.sum("recommended").alias("recommended"), F.sum("pac").alias("pac_sum")))
+    history = interactions.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_interactions"))
+    label, low = history_segment(F.coalesce(F.col("n_interactions"), F.lit(0)), bounds)
+    joined = per_viewer.join(history, "user_id", "left").select(
+        "engine", label.alias("segment"), low.alias("min_interactions"), "n", "hits", "recommended", "pac_sum")
+    total_hits = F.sum("hits").cast("long")
+    total_rec = F.sum("recommended").cast("long")
+    return (joined.groupBy("engine", "segment", "min_interactions")
+            .agg(F.count(F.lit(1)).alias("viewers"), F.sum("n").alias("impressions"),
+                 total_hits.alias("total_hits"), total_rec.alias("total_recommended"),
+                 (F.sum("pac_sum") / F.sum("n")).alias("pac_mean"),
+                 F.coalesce(F.try_divide(total_hits, total_rec), F.lit(0.0)).cast("double").alias("pac_micro")))
+
+
 def pac_window_curve(impressions: DataFrame, engagements: DataFrame, windows=(1, 6, 24, 72, 168),
                      k: int = DEFAULT_K, action_types: str = DEFAULT_ACTIONS) -> DataFrame:
     """Total hits and PaC for several attribution windows, from one join."""

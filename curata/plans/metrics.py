@@ -134,6 +134,19 @@ SELECT engine, CAST(sum(positions) AS BIGINT) AS positions, CAST(sum(seen_positi
 FROM per GROUP BY engine
 """
 
+PAC_BY_HISTORY_SQL = f"""
+WITH per AS ({per_impression_sql()}),
+h AS (SELECT user_id, count(*) AS n FROM interactions GROUP BY user_id),
+j AS (SELECT p.*, coalesce(h.n, 0) AS hn FROM per p LEFT JOIN h ON h.user_id = p.user_id)
+SELECT engine,
+       CASE WHEN hn >= 100 THEN '100+' WHEN hn >= 20 THEN '20-99' WHEN hn >= 5 THEN '5-19'
+            WHEN hn >= 1 THEN '1-4' ELSE '0' END AS segment,
+       CAST(CASE WHEN hn >= 100 THEN 100 WHEN hn >= 20 THEN 20 WHEN hn >= 5 THEN 5
+                 WHEN hn >= 1 THEN 1 ELSE 0 END AS INT) AS min_interactions,
+       count(DISTINCT user_id) AS viewers, {PAC_MEASURES_SQL}
+FROM j GROUP BY ALL
+"""
+
 FILTER_IMPRESSIONS_SQL = f"""
 SELECT recset_id, user_id, platform, ts, k, engine, item_ids_json
 FROM (SELECT *, row_number() OVER (PARTITION BY recset_id) AS dup FROM rec_impressions)
@@ -235,3 +248,10 @@ def approx_engagement_delay_job(spark: SparkSession, tables_dir: str) -> DataFra
 def approx_daily_reach_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct viewers served per day and engine."""
     return metrics.approx_daily_reach(Tables(spark, tables_dir).rec_impressions)
+
+
+def pac_by_history_job(spark: SparkSession, tables_dir: str, k: int = DEFAULT_K,
+                       window_hours: int = DEFAULT_WINDOW_HOURS, action_types: str = DEFAULT_ACTIONS) -> DataFrame:
+    """PaC per engine for viewers grouped by how many interactions they have."""
+    t = Tables(spark, tables_dir)
+    return metrics.pac_by_history(t.rec_impressions, t.engagements, t.interactions, k, window_hours, action_types)

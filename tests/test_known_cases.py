@@ -85,6 +85,35 @@ def test_repeated_ids_count_twice_and_bad_lists_count_empty(spark):
     assert got == {"rs-000001": (3, 2), "rs-000002": (0, 0), "rs-000003": (0, 0), "rs-000004": (0, 0)}
 
 
+def test_pac_by_viewer_history(spark):
+    imp = frames.impressions(spark, [
+        ("rs-000001", 1, 0, "[1, 2]"), ("rs-000002", 1, 0, "[3]"), ("rs-000003", 2, 0, "[1, 2]"),
+        ("rs-000004", 3, 0, "[]"), ("rs-000005", 3, 0, "[5]")])
+    imp = imp.withColumn("engine", F.when(F.col("recset_id").isin("rs-000003", "rs-000004"), "nn")
+                         .otherwise(F.col("engine")))
+    eng = frames.engagements(spark, [("rs-000001", 1, 10, "click"), ("rs-000003", 1, 5, "click"),
+                                     ("rs-000003", 2, 7, "click"), ("rs-000005", 5, 90_000, "click")])
+    x = frames.interactions(spark, [(2, 1, 4)] * 3 + [(3, 1, None)] * 6)
+    got = {(r["engine"], r["segment"], r["min_interactions"]):
+           (r["viewers"], r["impressions"], r["total_hits"], r["total_recommended"],
+            round(r["pac_mean"], 9), round(r["pac_micro"], 9))
+           for r in metrics.pac_by_history(imp, eng, x).collect()}
+    assert got == {
+        ("baseline", "0", 0): (1, 2, 1, 3, 0.25, round(1 / 3, 9)),
+        ("nn", "1-4", 1): (1, 1, 2, 2, 1.0, 1.0),
+        ("nn", "5-19", 5): (1, 1, 0, 0, 0.0, 0.0),
+        ("baseline", "5-19", 5): (1, 1, 0, 1, 0.0, 0.0),
+    }
+
+
+def test_history_segment_labels(spark):
+    df = spark.createDataFrame([(n,) for n in (0, 9, 10, 500)], "n long")
+    label, low = metrics.history_segment(F.col("n"), (0, 10))
+    assert [tuple(r) for r in df.select(label, low).collect()] == [("0-9", 0), ("0-9", 0), ("10+", 10), ("10+", 10)]
+    with pytest.raises(ValueError):
+        metrics.history_segment(F.col("n"), (1, 5))
+
+
 def routing_tables(spark):
     v = frames.viewers(spark, [1, 2, 3, 4])
     t = frames.titles(spark, [(i, "Drama") for i in range(1, 7)])
