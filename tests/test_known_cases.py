@@ -114,6 +114,15 @@ def test_history_segment_labels(spark):
         metrics.history_segment(F.col("n"), (1, 5))
 
 
+def test_only_unlogged_impressions_are_appended(spark):
+    rows = frames.impressions(spark, [("rs-a", 1, 100, "[1]"), ("rs-b", 1, 200, "[2]"), ("rs-c", 2, 300, "[3]")])
+    stored = frames.impressions(spark, [("rs-a", 1, 100, "[1]"), ("rs-x", 3, 150, "[4]"), ("rs-b", 1, 200, "[2]"),
+                                        ("rs-y", 3, 5000, "[5]")])
+    got = sorted(r["recset_id"] for r in serving.not_yet_logged(rows, stored).collect())
+    assert got == ["rs-c"]
+    assert serving.not_yet_logged(rows.where(F.lit(False)), stored).count() == 0
+
+
 def routing_tables(spark):
     v = frames.viewers(spark, [1, 2, 3, 4])
     t = frames.titles(spark, [(i, "Drama") for i in range(1, 7)])
