@@ -19,8 +19,11 @@ def check_integrity(tables: dict[str, DataFrame]) -> DataFrame:
 
     not_null:<column> counts NULLs of each NOT NULL column (one scan per table);
     primary_key counts rows whose key occurs more than once (all copies);
-    fk:<column> counts child rows with a non-NULL value absent from the parent
-    (a left anti join against the parent's distinct keys).
+    fk:<column> counts child rows with a non-NULL value absent from the parent.
+
+    Child rows are counted per key value before the anti join with the parent's
+    distinct keys (map-side partial aggregation), so a value that holds a large
+    share of a table, such as a very popular title, is one row in the join.
     """
     parts = []
     for name, schema in STORED_TABLES.items():
@@ -38,9 +41,10 @@ def check_integrity(tables: dict[str, DataFrame]) -> DataFrame:
         parts.append(_rows(name, dup))
     for child, column, parent, parent_key in FOREIGN_KEYS:
         keys = tables[parent].select(F.col(parent_key).alias(column)).where(F.col(column).isNotNull()).distinct()
-        orphans = (tables[child].select(column).where(F.col(column).isNotNull())
-                   .join(keys, column, "left_anti")
-                   .agg(F.count(F.lit(1)).alias("violations"))
+        per_value = (tables[child].where(F.col(column).isNotNull())
+                     .groupBy(column).agg(F.count(F.lit(1)).alias("n")))
+        orphans = (per_value.join(keys, column, "left_anti")
+                   .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("violations"))
                    .select(F.lit(f"fk:{column}").alias("rule"), "violations"))
         parts.append(_rows(child, orphans))
     return reduce(DataFrame.unionByName, parts)
