@@ -16,8 +16,10 @@ import pyarrow.compute as pc
 
 from curata.schemas import W_GENRE
 
-# Users scored together in one NumPy block.
+# Users scored together in one NumPy block, at most.
 BLOCK = 256
+# Users x pool cells per block: keeps each block's dense arrays near 16 MB however large the pool.
+BLOCK_CELLS = 2_000_000
 # Scores are ranked on a 1e-9 grid, so scores within 1e-9 count as equal.
 SCORE_GRID = 1e9
 
@@ -92,10 +94,16 @@ def top_k_positions(key: np.ndarray, k: int) -> np.ndarray:
     return np.take_along_axis(part, order, axis=1)
 
 
-def user_blocks(batch: pa.RecordBatch):
-    """Split an Arrow batch into blocks of at most BLOCK users."""
-    for start in range(0, batch.num_rows, BLOCK):
-        yield batch.slice(start, min(BLOCK, batch.num_rows - start))
+def block_size(pool_size: int) -> int:
+    """Users per block: BLOCK, fewer for a large pool so a block's arrays stay bounded."""
+    return max(1, min(BLOCK, BLOCK_CELLS // max(pool_size, 1)))
+
+
+def user_blocks(batch: pa.RecordBatch, pool_size: int = 0):
+    """Split an Arrow batch into blocks of block_size(pool_size) users."""
+    size = block_size(pool_size)
+    for start in range(0, batch.num_rows, size):
+        yield batch.slice(start, min(size, batch.num_rows - start))
 
 
 def profile_inputs(block: pa.RecordBatch):
@@ -109,7 +117,7 @@ def profile_inputs(block: pa.RecordBatch):
 def baseline_top_k(batches, pool: PoolArrays, k: int):
     """mapInArrow body: the k best unseen pool titles of each user, with score components."""
     for batch in batches:
-        for block in user_blocks(batch):
+        for block in user_blocks(batch, pool.size):
             n = block.num_rows
             users = _column(block, "user_id")
             score, gm, seen = baseline_block(pool, n, *profile_inputs(block))
@@ -134,7 +142,7 @@ def baseline_top_k(batches, pool: PoolArrays, k: int):
 def baseline_candidates(batches, pool: PoolArrays):
     """mapInArrow body: every unseen pool title of each user with its genre-match component."""
     for batch in batches:
-        for block in user_blocks(batch):
+        for block in user_blocks(batch, pool.size):
             n = block.num_rows
             users = _column(block, "user_id")
             _, gm, seen = baseline_block(pool, n, *profile_inputs(block))

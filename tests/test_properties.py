@@ -107,3 +107,32 @@ def test_daily_reach_stays_within_its_error(tables):
     got = metrics.approx_daily_reach(tables.rec_impressions).join(exact, ["day", "engine"], "full")
     assert got.where("n IS NULL OR impressions IS NULL OR n != impressions").count() == 0
     assert got.where(F.abs(F.col("approx_viewers") - F.col("exact")) > F.greatest(F.col("exact") * 0.05, F.lit(2))).count() == 0
+
+
+def test_block_size_does_not_change_rankings(monkeypatch):
+    import numpy as np
+    import pyarrow as pa
+
+    from curata.operators import kernels
+
+    pop = np.linspace(1.0, 0.2, 5)
+    pool = kernels.PoolArrays(
+        item_id=np.arange(1, 6, dtype=np.int64), interaction_count=np.array([5, 4, 3, 2, 1], dtype=np.int64),
+        avg_rating=np.full(5, 3.0), popularity=pop, rating_score=np.full(5, 0.6), base=0.55 * pop + 0.25 * 0.6,
+        genre_matrix=np.array([[1.0, 0.0, 1.0, 0.0, 1.0], [0.0, 1.0, 1.0, 0.0, 0.0]]))
+    batch = pa.RecordBatch.from_pydict({
+        "user_id": pa.array([1, 2, 3, 4], pa.int64()),
+        "seen_pos": pa.array([[0], None, [1, 2], [0, 1, 2, 3, 4]], pa.list_(pa.int32())),
+        "g_idx": pa.array([[0, 1], [], None, [1]], pa.list_(pa.int32())),
+        "g_w": pa.array([[2, 1], [], None, [3]], pa.list_(pa.int64())),
+        "total": pa.array([3, 0, None, 3], pa.int64()),
+    })
+
+    def ranked():
+        return pa.Table.from_batches(list(kernels.baseline_top_k([batch], pool, 3))).to_pylist()
+
+    whole = ranked()
+    monkeypatch.setattr(kernels, "BLOCK_CELLS", 5)
+    assert kernels.block_size(pool.size) == 1
+    assert ranked() == whole
+    assert sorted({r["user_id"] for r in whole}) == [1, 2, 3]
