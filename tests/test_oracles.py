@@ -42,6 +42,7 @@ CASES = [
     (browse.check_integrity_job, browse.CHECK_INTEGRITY_SQL),
     (neural.training_pairs_job, neural.TRAINING_PAIRS_SQL),
     (serving.admit_requests_job, serving.ADMIT_REQUESTS_SQL),
+    (serving.request_status_summary_job, serving.REQUEST_STATUS_SUMMARY_SQL),
 ]
 
 # The network evaluated in SQL is slow in DuckDB, so these run on the smallest tables.
@@ -75,6 +76,7 @@ def test_matches_duckdb_small(spark, sf001, job, sql):
     (browse.check_integrity_job, browse.CHECK_INTEGRITY_SQL),
     (metrics.catalog_coverage_job, metrics.CATALOG_COVERAGE_SQL),
     (metrics.pac_by_history_job, metrics.PAC_BY_HISTORY_SQL),
+    (serving.request_status_summary_job, serving.REQUEST_STATUS_SUMMARY_SQL),
 ])
 def test_odd_rows_match_duckdb(spark, job, sql):
     """The copy of the tables with nulls, repeated rows and repeated keys."""

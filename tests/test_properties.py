@@ -136,3 +136,13 @@ def test_block_size_does_not_change_rankings(monkeypatch):
     assert kernels.block_size(pool.size) == 1
     assert ranked() == whole
     assert sorted({r["user_id"] for r in whole}) == [1, 2, 3]
+
+
+def test_request_statuses_add_up_to_distinct_requests(tables):
+    from curata.operators import serving
+
+    admitted = serving.admit_requests(tables.rec_requests, tables.viewers, model_loaded=False)
+    summary = serving.request_status_summary(admitted)
+    total = summary.agg(F.sum("requests")).first()[0]
+    assert total == tables.rec_requests.select("request_id").distinct().count()
+    assert summary.where(F.col("status") == "model_missing").select("engine").distinct().collect() in ([], [("nn",)])
