@@ -62,3 +62,21 @@ def test_empty_input_is_an_error(spark, sf001, scratch):
     frames.interactions(spark, [(1, 1, None)]).write.parquet(os.path.join(folder, "interactions.parquet"))
     with pytest.raises(ValueError):
         jobs.train_recommender(spark, folder, os.path.join(scratch, "run"))
+
+
+def test_dense_copies_average_like_numpy(spark):
+    rng = np.random.default_rng(7)
+    n, width = 5, 37
+    weights = [3.0, 1.0, 10.0, 2.0, 4.0]
+    arrays = {c: rng.normal(size=(n, width)) for c in ("vec", "m", "v")}
+    rows = [(float(weights[s]), [float(x) for x in arrays["vec"][s]], [float(x) for x in arrays["m"][s]],
+             [float(x) for x in arrays["v"][s]], 0.5 * s, s + 1) for s in range(n)]
+    copies = spark.createDataFrame(
+        rows, "weight double, vec array<double>, m array<double>, v array<double>, loss_sum double, steps long"
+    ).repartition(3)
+    (vec, m, v), loss, steps = training.average_dense(copies)
+    w = np.array(weights) / sum(weights)
+    for got, name in ((vec, "vec"), (m, "m"), (v, "v")):
+        assert np.allclose(got, (w[:, None] * arrays[name]).sum(axis=0), rtol=1e-12, atol=1e-12)
+    assert loss == pytest.approx(0.5 * sum(range(n)))
+    assert steps == n
