@@ -30,18 +30,28 @@ SIZES_SQL = f"""(SELECT max(id) - {FIXED_MODEL_MARGIN} AS nu, (SELECT max(id) FR
 
 
 def fixed_logit_sql(pairs_sql: str) -> str:
-    """Adds `logit` to rows of pairs_sql (with user_id, item_id) by the fixed-weight network (DuckDB)."""
+    """Adds `logit` to rows of pairs_sql (with user_id, item_id) by the fixed-weight network (DuckDB).
+
+    The dense weights are built once, in a one-row table, and every pair only
+    takes dot products with them.
+    """
     return f"""
 WITH p AS ({pairs_sql}),
+m AS (SELECT
+  (SELECT list(list_transform(range(64), lambda c: {_w(3, 'j', 'c')}) ORDER BY j) FROM range(64) t(j)) AS w3,
+  (SELECT list({_w(3, 'j', '64')} ORDER BY j) FROM range(64) t(j)) AS b3,
+  (SELECT list(list_transform(range(64), lambda c: {_w(4, 'j', 'c')}) ORDER BY j) FROM range(32) t(j)) AS w4,
+  (SELECT list({_w(4, 'j', '64')} ORDER BY j) FROM range(32) t(j)) AS b4,
+  list_transform(range(32), lambda c: {_w(5, '0', 'c')}) AS w5,
+  {_w(5, '0', '32')} AS b5),
 x AS (SELECT p.*, list_concat(list_transform(range(32), lambda c: {_w(1, 'p.user_id - 1', 'c')}),
                               list_transform(range(32), lambda c: {_w(2, 'p.item_id - 1', 'c')})) AS x FROM p),
-h1 AS (SELECT x.* EXCLUDE (x), list_transform(range(64), lambda j: greatest(list_dot_product(x.x,
-          list_transform(range(64), lambda c: {_w(3, 'j', 'c')})) + {_w(3, 'j', '64')}, 0.0)) AS h FROM x),
-h2 AS (SELECT h1.* EXCLUDE (h), list_transform(range(32), lambda j: greatest(list_dot_product(h1.h,
-          list_transform(range(64), lambda c: {_w(4, 'j', 'c')})) + {_w(4, 'j', '64')}, 0.0)) AS h FROM h1)
-SELECT h2.* EXCLUDE (h), list_dot_product(h2.h, list_transform(range(32), lambda c: {_w(5, '0', 'c')}))
-       + {_w(5, '0', '32')} - 0.5 AS logit
-FROM h2
+h1 AS (SELECT x.* EXCLUDE (x), list_transform(range(64), lambda j: greatest(
+          list_dot_product(x.x, m.w3[j + 1]) + m.b3[j + 1], 0.0)) AS h FROM x, m),
+h2 AS (SELECT h1.* EXCLUDE (h), list_transform(range(32), lambda j: greatest(
+          list_dot_product(h1.h, m.w4[j + 1]) + m.b4[j + 1], 0.0)) AS h FROM h1, m)
+SELECT h2.* EXCLUDE (h), list_dot_product(h2.h, m.w5) + m.b5 - 0.5 AS logit
+FROM h2, m
 """
 
 

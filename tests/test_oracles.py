@@ -43,10 +43,6 @@ CASES = [
     (neural.training_pairs_job, neural.TRAINING_PAIRS_SQL),
     (serving.admit_requests_job, serving.ADMIT_REQUESTS_SQL),
     (serving.request_status_summary_job, serving.REQUEST_STATUS_SUMMARY_SQL),
-]
-
-# The network evaluated in SQL is slow in DuckDB, so these run on the smallest tables.
-SMALL_CASES = [
     (neural.score_pairs_job, neural.SCORE_PAIRS_SQL),
     (neural.evaluate_model_job, neural.EVALUATE_MODEL_SQL),
     (neural.scorable_candidates_job, neural.SCORABLE_CANDIDATES_SQL),
@@ -58,13 +54,18 @@ SMALL_CASES = [
 ]
 
 
+
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_duckdb(spark, sf01, job, sql):
     assert_same(job(spark, sf01), sf01, sql)
 
 
-@pytest.mark.parametrize("job,sql", SMALL_CASES, ids=[c[0].__name__ for c in SMALL_CASES])
+@pytest.mark.parametrize("job,sql", [
+    (neural.recommend_nn_job, neural.RECOMMEND_NN_SQL),
+    (serving.route_requests_job, serving.ROUTE_REQUESTS_SQL),
+], ids=["recommend_nn_job", "route_requests_job"])
 def test_matches_duckdb_small(spark, sf001, job, sql):
+    """The same comparisons on the smallest tables."""
     assert_same(job(spark, sf001), sf001, sql)
 
 
