@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from curata.operators import training
+from curata.operators import nn, training
 from curata.plans import training as jobs
 
 
@@ -80,3 +80,23 @@ def test_dense_copies_average_like_numpy(spark):
         assert np.allclose(got, (w[:, None] * arrays[name]).sum(axis=0), rtol=1e-12, atol=1e-12)
     assert loss == pytest.approx(0.5 * sum(range(n)))
     assert steps == n
+
+
+def test_embedding_copies_average_like_numpy(spark):
+    rng = np.random.default_rng(11)
+    dim = nn.EMBED_DIM
+    rows, want = [], {}
+    for kind, idx, copies in (("item", 0, 6), ("user", 3, 1), ("user", 4, 2)):
+        weights = rng.uniform(1.0, 9.0, size=copies)
+        arrays = {c: rng.normal(size=(copies, dim)) for c in ("vec", "m", "v")}
+        for s in range(copies):
+            rows.append((kind, idx, float(weights[s]), *[[float(x) for x in arrays[c][s]] for c in ("vec", "m", "v")]))
+        want[(kind, idx)] = {c: (weights[:, None] * arrays[c]).sum(axis=0) / weights.sum() for c in ("vec", "m", "v")}
+    updated = spark.createDataFrame(
+        rows, "kind string, idx long, weight double, vec array<double>, m array<double>, v array<double>"
+    ).repartition(4)
+    got = {(r["kind"], r["idx"]): r for r in training.average_copies(updated).collect()}
+    assert set(got) == set(want)
+    for key, arrays in want.items():
+        for c, expected in arrays.items():
+            assert np.allclose(got[key][c], expected, rtol=1e-12, atol=1e-12)
