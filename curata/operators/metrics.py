@@ -251,6 +251,44 @@ def pac_by_history(impressions: DataFrame, engagements: DataFrame, interactions:
                  F.coalesce(F.try_divide(total_hits, total_rec), F.lit(0.0)).cast("double").alias("pac_micro")))
 
 
+def pac_by_action(impressions: DataFrame, engagements: DataFrame, k: int = DEFAULT_K,
+                  window_hours: int = DEFAULT_WINDOW_HOURS) -> DataFrame:
+    """PaC per (engine, action_type as stored), each as if that action alone were allowed.
+
+    A list position is a hit for an action when its title got that action
+    inside the window; pac_mean averages over all of the engine's lists (0 for
+    a list without that action) and pac_micro divides by all of its positions.
+
+    Plan: engagements are cut to listed titles inside the window and grouped
+    per (list, action), so every set holds at most k titles; the per-engine
+    totals come from one aggregate over the lists, joined on engine (a handful
+    of rows).
+    """
+    check_k(k)
+    check_window(window_hours)
+    lists = served_lists(impressions, k).select("recset_id", "engine", F.col("ts").alias("its"), "top")
+    eng = engagements.select("recset_id", "item_id", "action_type", F.col("ts").alias("ets"))
+    w = window_hours * 3600
+    engaged = (lists.join(eng, "recset_id")
+               .where((F.col("ets") >= F.col("its")) & (F.col("ets") <= F.col("its") + F.lit(w))
+                      & F.array_contains("top", F.col("item_id")))
+               .groupBy("recset_id", "engine", "action_type")
+               .agg(F.first("top").alias("top"), F.collect_set("item_id").alias("engaged")))
+    hits = F.size(F.filter("top", lambda x: F.array_contains("engaged", x)))
+    per_list = engaged.select("engine", "action_type", hits.alias("hits"),
+                              (hits / F.size("top")).alias("pac"))
+    per_action = (per_list.groupBy("engine", "action_type")
+                  .agg(F.count(F.lit(1)).alias("lists_engaged"), F.sum("hits").cast("long").alias("total_hits"),
+                       F.sum("pac").alias("pac_sum")))
+    per_engine = lists.groupBy("engine").agg(
+        F.count(F.lit(1)).alias("impressions"), F.sum(F.size("top")).cast("long").alias("total_recommended"))
+    return per_action.join(per_engine, "engine").select(
+        "engine", "action_type", "impressions", "lists_engaged", "total_hits", "total_recommended",
+        (F.col("pac_sum") / F.col("impressions")).alias("pac_mean"),
+        F.coalesce(F.try_divide(F.col("total_hits"), F.col("total_recommended")), F.lit(0.0))
+        .cast("double").alias("pac_micro"))
+
+
 def pac_window_curve(impressions: DataFrame, engagements: DataFrame, windows=(1, 6, 24, 72, 168),
                      k: int = DEFAULT_K, action_types: str = DEFAULT_ACTIONS) -> DataFrame:
     """Total hits and PaC for several attribution windows, from one join."""

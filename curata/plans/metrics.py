@@ -147,6 +147,22 @@ SELECT engine,
 FROM j GROUP BY ALL
 """
 
+PAC_BY_ACTION_SQL = f"""
+WITH lists AS ({lists_sql()}),
+slots AS (SELECT recset_id, engine, unnest(top) AS item_id FROM lists),
+att AS (SELECT DISTINCT l.recset_id, e.action_type, e.item_id FROM lists l JOIN engagements e
+          ON e.recset_id = l.recset_id AND e.ts BETWEEN l.ts AND l.ts + 86400),
+per AS (SELECT s.recset_id, s.engine, a.action_type, count(*) AS hits
+        FROM slots s JOIN att a ON a.recset_id = s.recset_id AND a.item_id = s.item_id GROUP BY ALL),
+tot AS (SELECT engine, count(*) AS impressions, CAST(sum(len(top)) AS BIGINT) AS total_recommended
+        FROM lists GROUP BY engine)
+SELECT p.engine, p.action_type, t.impressions, count(*) AS lists_engaged, CAST(sum(p.hits) AS BIGINT) AS total_hits,
+       t.total_recommended, sum(p.hits / len(l.top)) / t.impressions AS pac_mean,
+       CASE WHEN t.total_recommended > 0 THEN sum(p.hits) / t.total_recommended ELSE 0.0 END AS pac_micro
+FROM per p JOIN lists l ON l.recset_id = p.recset_id JOIN tot t ON t.engine = p.engine
+GROUP BY p.engine, p.action_type, t.impressions, t.total_recommended
+"""
+
 FILTER_IMPRESSIONS_SQL = f"""
 SELECT recset_id, user_id, platform, ts, k, engine, item_ids_json
 FROM (SELECT *, row_number() OVER (PARTITION BY recset_id) AS dup FROM rec_impressions)
@@ -255,3 +271,10 @@ def pac_by_history_job(spark: SparkSession, tables_dir: str, k: int = DEFAULT_K,
     """PaC per engine for viewers grouped by how many interactions they have."""
     t = Tables(spark, tables_dir)
     return metrics.pac_by_history(t.rec_impressions, t.engagements, t.interactions, k, window_hours, action_types)
+
+
+def pac_by_action_job(spark: SparkSession, tables_dir: str, k: int = DEFAULT_K,
+                      window_hours: int = DEFAULT_WINDOW_HOURS) -> DataFrame:
+    """PaC per engine and stored action type, each action counted alone."""
+    t = Tables(spark, tables_dir)
+    return metrics.pac_by_action(t.rec_impressions, t.engagements, k, window_hours)

@@ -106,6 +106,22 @@ def test_pac_by_viewer_history(spark):
     }
 
 
+def test_pac_by_action_counts_each_action_alone(spark):
+    imp = frames.impressions(spark, [("rs-000001", 1, 1000, "[10, 20, 30]"), ("rs-000002", 1, 2000, "[40]"),
+                                     ("rs-000003", 1, 3000, "[]")])
+    eng = frames.engagements(spark, [
+        ("rs-000001", 10, 1000, "click"), ("rs-000001", 20, 1200, "like"), ("rs-000001", 10, 1300, "like"),
+        ("rs-000001", 30, 1100, "CLICK"), ("rs-000001", 99, 1100, "click"), ("rs-000002", 40, 92_001, "click")])
+    got = {r["action_type"]: (r["impressions"], r["lists_engaged"], r["total_hits"], r["total_recommended"],
+                              round(r["pac_mean"], 9), round(r["pac_micro"], 9))
+           for r in metrics.pac_by_action(imp, eng).collect()}
+    assert got == {
+        "click": (3, 1, 1, 4, round(1 / 9, 9), 0.25),
+        "like": (3, 1, 2, 4, round(2 / 9, 9), 0.5),
+        "CLICK": (3, 1, 1, 4, round(1 / 9, 9), 0.25),
+    }
+
+
 def test_history_segment_labels(spark):
     df = spark.createDataFrame([(n,) for n in (0, 9, 10, 500)], "n long")
     label, low = metrics.history_segment(F.col("n"), (0, 10))

@@ -31,6 +31,7 @@ CASES = [
     (metrics.catalog_coverage_job, metrics.CATALOG_COVERAGE_SQL),
     (metrics.seen_filter_audit_job, metrics.SEEN_FILTER_AUDIT_SQL),
     (metrics.pac_by_history_job, metrics.PAC_BY_HISTORY_SQL),
+    (metrics.pac_by_action_job, metrics.PAC_BY_ACTION_SQL),
     (engagements.validate_engagements_job, engagements.VALIDATE_ENGAGEMENTS_SQL),
     (engagements.admit_engagements_job, engagements.ADMIT_ENGAGEMENTS_SQL),
     (engagements.engagement_reject_summary_job, engagements.ENGAGEMENT_REJECT_SUMMARY_SQL),
@@ -77,6 +78,7 @@ def test_matches_duckdb_small(spark, sf001, job, sql):
     (browse.check_integrity_job, browse.CHECK_INTEGRITY_SQL),
     (metrics.catalog_coverage_job, metrics.CATALOG_COVERAGE_SQL),
     (metrics.pac_by_history_job, metrics.PAC_BY_HISTORY_SQL),
+    (metrics.pac_by_action_job, metrics.PAC_BY_ACTION_SQL),
     (serving.request_status_summary_job, serving.REQUEST_STATUS_SUMMARY_SQL),
 ])
 def test_odd_rows_match_duckdb(spark, job, sql):
