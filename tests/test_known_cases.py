@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from curata.operators import features, metrics, neural, nn, recommend, serving
 from curata.operators.neural import evaluate_logits
+from curata.plans.common import Tables
 from tests import frames
 
 
@@ -139,6 +140,14 @@ def test_only_unlogged_impressions_are_appended(spark):
     assert serving.not_yet_logged(rows.where(F.lit(False)), stored).count() == 0
 
 
+def test_logged_check_reads_only_its_time_slice(spark, sf001, capsys):
+    t = Tables(spark, sf001)
+    rows = t.rec_impressions.limit(3).select("recset_id", "ts")
+    serving.not_yet_logged(rows, t.rec_impressions).explain()
+    plan = capsys.readouterr().out
+    assert "PushedFilters: [Or(IsNull(ts),And(GreaterThanOrEqual(ts," in plan
+
+
 def routing_tables(spark):
     v = frames.viewers(spark, [1, 2, 3, 4])
     t = frames.titles(spark, [(i, "Drama") for i in range(1, 7)])
