@@ -24,7 +24,9 @@ from curata.llm.common import row_slices, text_pieces, tokenizer_file
 #: The split pattern that belongs to the vocabulary's ranks.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Merged words that a task remembers before it starts afresh.
+_SPLIT = regex.compile(PATTERN)
+
+#: Words that a Python worker remembers before it starts afresh.
 MEMO_WORDS = 700_000
 
 
@@ -112,12 +114,15 @@ def merge_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
 
 
 class Encoder:
-    """Encodes texts with one vocabulary; remembers the words it has met."""
+    """Encodes texts with one vocabulary; remembers the words it has met.
+
+    Sent to executors as a broadcast value, it lives as long as a Python worker,
+    so that later tasks find the words of earlier ones.
+    """
 
     def __init__(self, tokens: list[bytes], memo_words: int = MEMO_WORDS):
         self.whole = PerfectHash(tokens)
         self.ranks = {token: rank for rank, token in enumerate(tokens)}
-        self.split = regex.compile(PATTERN).findall
         self.memo: dict[str, bytes] = {}
         self.memo_words = memo_words
 
@@ -133,7 +138,7 @@ class Encoder:
         """The text's token ids as little-endian 32-bit integers."""
         out = []
         for piece in text_pieces(text):
-            words = self.split(piece)
+            words = _SPLIT.findall(piece)
             if new := set(words).difference(self.memo):
                 self._learn(new if len(self.memo) + len(new) <= self.memo_words else set(words))
             out.append(b"".join(map(self.memo.__getitem__, words)))
@@ -148,11 +153,11 @@ def encode_documents(docs: DataFrame, ranks_path: str | None = None) -> DataFram
     are encoded each. Special tokens' names in a text are ordinary text.
     The vocabulary file (read once, on the driver) is the only thing broadcast.
     """
-    tokens = docs.sparkSession.sparkContext.broadcast(
-        read_ranks(ranks_path or tokenizer_file("byte_bpe_multi_50k.tiktoken")))
+    shared = docs.sparkSession.sparkContext.broadcast(
+        Encoder(read_ranks(ranks_path or tokenizer_file("byte_bpe_multi_50k.tiktoken"))))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokens.value)
+        encoder = shared.value
         for batch in batches:
             texts = batch.column(1).to_pylist()
             for start, end in row_slices(text or "" for text in texts):
