@@ -6,7 +6,10 @@ import os
 import re
 from collections.abc import Iterable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from curata.session import new_run_dir
 
@@ -75,3 +78,31 @@ class Workspace:
         for table in tables:
             path = self.spark._jvm.org.apache.hadoop.fs.Path(self.paths.pop(id(table)))
             path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def map_rows(df: DataFrame, inputs: list, worker, result: str) -> DataFrame:
+    """Run an Arrow function over all rows and keep their other columns.
+
+    worker takes an iterator of lists of Arrow columns (one per input) and yields,
+    for each, lists of Arrow columns as the DDL string result names them. Columns
+    of df with the name of a result column are replaced.
+    """
+    added = T.StructType.fromDDL(result)
+    names = {name.lower() for name in added.names}
+    others = F.struct(F.lit(0).alias("_"), *[F.col(f"`{c}`") for c in df.columns if c.lower() not in names])
+    source = df.select(others.alias("others"), *[value.alias(f"input_{i}") for i, value in enumerate(inputs)])
+    schema = T.StructType([source.schema["others"], *added.fields])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept: list[pa.Array] = []
+
+        def columns():
+            for batch in batches:
+                kept.append(batch.column(0))
+                yield batch.columns[1:]
+
+        for columns_out in worker(columns()):
+            yield pa.RecordBatch.from_arrays([kept.pop(), *columns_out], ["others", *added.names])
+
+    out = source.mapInArrow(run, schema)
+    return out.select("others.*", *added.names).drop("_")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curata.llm import bpe
+from curata.llm import bpe, lines, packing
 from curata.sources.store import read_parquet
 
 
@@ -16,3 +16,17 @@ def bpe_round_trip_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def line_dedup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drop the lines that three or more documents repeat; per document, how many lines went and what is left."""
+    kept = lines.drop_repeated_lines(read_parquet(spark, tables_dir, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped",
+                       F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("kept_sha256"))
+
+
+def packing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pack all documents into sequences of 4096 tokens; one row per piece of a document."""
+    return packing.pack_documents(read_parquet(spark, tables_dir, "documents")).select(
+        "doc_id", "start", F.expr("length(token_bytes) div 4").alias("length"),
+        F.crc32("token_bytes").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
