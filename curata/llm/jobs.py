@@ -5,9 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curata.llm import bpe, lines, packing
+from curata.llm import bpe, lines, main_text, packing, pii, quality
 from curata.sources.store import read_parquet
 
+#: Documents whose labels no model learns from: a fifth, by a hash of doc_id.
+HELD_OUT = "crc32(cast(doc_id AS string)) % 5 = 0"
+#: Texts with at least this probability of good quality are kept.
+GOOD_SCORE = 0.3
+
 
 def bpe_round_trip_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode every document, decode the ids again and return digests of both, to compare tokenizer runs."""
@@ -30,3 +35,29 @@ def packing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return packing.pack_documents(read_parquet(spark, tables_dir, "documents")).select(
         "doc_id", "start", F.expr("length(token_bytes) div 4").alias("length"),
         F.crc32("token_bytes").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def main_text_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return main_text.extract_main_text(read_parquet(spark, tables_dir, "pages")).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def learnable_labels(spark: SparkSession, tables_dir: str, docs: DataFrame) -> DataFrame:
+    """Texts and quality labels of the four fifths of doc_ids that a model may learn from."""
+    labels = read_parquet(spark, tables_dir, "labels").where(f"NOT {HELD_OUT}").select("doc_id", "quality")
+    return docs.select("doc_id", "text").join(labels, "doc_id")
+
+
+def quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Learn the quality labels from four fifths of the doc_ids and score every document."""
+    docs = read_parquet(spark, tables_dir, "documents")
+    model = quality.train_quality_model(learnable_labels(spark, tables_dir, docs))
+    return quality.score_quality(docs.select("doc_id", "text"), model).select(
+        "doc_id", F.expr(HELD_OUT).alias("held_out"), "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
+
+
+def surrogates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replace personal data and secrets in every document; the new texts and where surrogates stand in them."""
+    replaced = pii.replace_personal_data(read_parquet(spark, tables_dir, "documents").select("doc_id", "text"))
+    return replaced.select("doc_id", "text", F.size("replaced").cast("long").alias("n_replaced"), "replaced")
