@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curata.llm import bpe, lines, main_text, packing, pii, quality
+from curata.llm import bpe, lines, main_text, near_text, packing, pii, quality
 from curata.sources.store import read_parquet
 
 #: Documents whose labels no model learns from: a fifth, by a hash of doc_id.
@@ -61,3 +61,8 @@ def surrogates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace personal data and secrets in every document; the new texts and where surrogates stand in them."""
     replaced = pii.replace_personal_data(read_parquet(spark, tables_dir, "documents").select("doc_id", "text"))
     return replaced.select("doc_id", "text", F.size("replaced").cast("long").alias("n_replaced"), "replaced")
+
+
+def near_text_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose sets of two-word shingles are equal by 80 percent or more."""
+    return near_text.group_near_duplicates(read_parquet(spark, tables_dir, "documents"), words=2, percent=80)
