@@ -3,9 +3,9 @@
 One pass makes a signature of each set by one-permutation hashing: the hash range
 is split into bins and the least hash of each bin kept; an empty bin takes that of
 another bin, found along a fixed random path (optimal densification). Bands of the
-signature are bucket keys. In each bucket, one document after the other is the
-centre of a star of candidate pairs, and only to documents that are not yet in its
-group, until the bucket has nothing left to compare. Each pair is confirmed on the
+signature are bucket keys. In each bucket, documents become centres of stars of
+candidate pairs, more of them in each round, and only to documents that are not yet
+in their group, until the bucket has nothing left to compare. Each pair is confirmed on the
 whole sets.
 """
 
@@ -141,21 +141,29 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     links = space.store(_confirmed(compared, docs, words, percent))
     all_links, all_compared = links, compared
     groups = connected_components(all_links, space)
+    stars = 1
     while True:
+        stars *= 4
         known = members.join(groups.withColumnRenamed("node", "id"), "id", "left") \
             .withColumn("component", F.coalesce("component", "id"))
-        # The next centre of a bucket comes from its smallest group with members that were no centre yet.
-        sizes = known.groupBy("bucket", "component").agg(F.count("id").alias("n"), F.min(F.when(~F.col("done"), F.struct("id", "size"))).alias("next"))
-        open_buckets = sizes.groupBy("bucket").agg(F.count("next").alias("groups"), F.min(F.when(F.col("next").isNotNull(), F.struct("n", "component", "next"))).alias("pick")) \
-            .where("groups > 1").selectExpr("bucket", "pick.component AS own", "pick.next AS centre")
-        following = space.store(known.join(open_buckets, "bucket").selectExpr(
-            "bucket", "id", "size", "done OR id = centre.id AS done", "centre", "component != own AS apart"))
-        pairs = following.where("apart").where(_sizes_allow(percent, "size", "centre.size")) \
+        # The next centres of a bucket come from different groups, one of them the smallest that still has any.
+        sizes = space.store(known.groupBy("bucket", "component").agg(
+            F.count("id").alias("n"), F.min(F.when(~F.col("done"), F.struct("id", "size"))).alias("centre")))
+        buckets = sizes.where("centre IS NOT NULL").groupBy("bucket") \
+            .agg(F.count("n").alias("groups"), F.min(F.struct("n", "component")).alias("least")).where("groups > 1")
+        centres = space.store(
+            sizes.where("centre IS NOT NULL").join(buckets, "bucket")
+            .where(f"component = least.component OR pmod(xxhash64(component, bucket), groups) < {stars}")
+            .selectExpr("bucket", "component AS own", "centre"))
+        if centres.isEmpty():
+            break
+        pairs = known.join(centres, "bucket").where("component != own").where(_sizes_allow(percent, "size", "centre.size")) \
             .selectExpr("least(id, centre.id) AS a", "greatest(id, centre.id) AS b").distinct()
         pairs = space.store(pairs.join(all_compared, ["a", "b"], "left_anti"))
-        if following.isEmpty():
-            break
-        members = following.select("bucket", "id", "size", "done")
+        now_done = centres.selectExpr("bucket", "centre.id AS id", "true AS now")
+        members = space.store(members.join(centres.select("bucket").distinct(), "bucket", "left_semi")
+                              .join(now_done, ["bucket", "id"], "left")
+                              .select("bucket", "id", "size", F.coalesce("now", "done").alias("done")))
         if pairs.isEmpty():
             continue
         found = space.store(_confirmed(pairs, docs, words, percent))

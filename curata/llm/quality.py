@@ -52,30 +52,33 @@ class TextNetwork:
         }
 
     def _blocks(self, text: bytes) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Padded bytes and chunk inputs of a text, block by block; blocks overlap as chunks do."""
+        """Padded bytes of a text and its chunks' repeats, block by block; blocks overlap as chunks do."""
         for start in range(0, max(len(text), 1), BLOCK):
             part = text[start:start + BLOCK + CHUNK - STEP]
             size = max(CHUNK, -(-len(part) // STEP) * STEP)
             data = np.frombuffer(part.ljust(size, b"\0"), np.uint8)
             chunks = size // STEP - 1
-            flat = self.weights["embedding"][data]
-            windows = np.lib.stride_tricks.as_strided(flat, (chunks, CHUNK * EMBEDDING), (flat.strides[0] * STEP, flat.strides[1]))
-            yield data, np.concatenate([windows, repeats_by_lag(data, chunks)], axis=1)
+            yield data, repeats_by_lag(data, chunks)
+
+    def _answers(self, data: np.ndarray, repeats: np.ndarray) -> np.ndarray:
+        """What each filter answers to each chunk."""
+        flat, filters = self.weights["embedding"][data], self.weights["filters"]
+        windows = np.lib.stride_tricks.as_strided(flat, (len(repeats), CHUNK * EMBEDDING), (flat.strides[0] * STEP, flat.strides[1]))
+        return windows @ filters[:CHUNK * EMBEDDING] + repeats @ filters[CHUNK * EMBEDDING:]
 
     def pooled(self, text: bytes) -> np.ndarray:
         """The largest answer of each filter over the whole text."""
-        return np.max([(inputs @ self.weights["filters"]).max(0) for _, inputs in self._blocks(text)], axis=0)
+        return np.max([self._answers(*block).max(0) for block in self._blocks(text)], axis=0)
 
     def score(self, text: bytes) -> float:
         """Probability between 0 and 1 that the text is good."""
         hidden = np.maximum(self.pooled(text) + self.weights["offsets"], 0)
         return float(1 / (1 + np.exp(-np.clip(hidden @ self.weights["output"] + self.weights["bias"][0], -30, 30))))
 
-    def _gradients(self, texts: list[bytes], labels: np.ndarray) -> dict[str, np.ndarray]:
+    def _gradients(self, texts: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray) -> dict[str, np.ndarray]:
         total = {name: np.zeros_like(value) for name, value in self.weights.items()}
-        for text, label in zip(texts, labels.tolist()):
-            data, inputs = next(self._blocks(text))
-            answers = inputs @ self.weights["filters"]
+        for (data, repeats), label in zip(texts, labels.tolist()):
+            answers = self._answers(data, repeats)
             at = answers.argmax(0)  # only the chunks with the largest answers learn
             value = answers[at, np.arange(FILTERS)] + self.weights["offsets"]
             hidden = np.maximum(value, 0)
@@ -84,15 +87,18 @@ class TextNetwork:
             total["bias"] += error
             back = error * self.weights["output"] * (value > 0)
             total["offsets"] += back
-            total["filters"] += inputs[at].T * back
             places = at[:, None] * STEP + np.arange(CHUNK)
+            seen = self.weights["embedding"][data[places]].reshape(FILTERS, -1)
+            total["filters"] += np.concatenate([seen, repeats[at]], axis=1).T * back
             np.add.at(total["embedding"], data[places],
                       (self.weights["filters"][:CHUNK * EMBEDDING].T * back[:, None]).reshape(FILTERS, CHUNK, EMBEDDING))
         return {name: value / len(texts) for name, value in total.items()}
 
-    def fit(self, texts: list[bytes], labels: np.ndarray, steps: int = 600, batch: int = 32, rate: float = 0.01,
+    def fit(self, texts: list[bytes], labels: np.ndarray, steps: int = 500, batch: int = 32, rate: float = 0.01,
             seed: int = 0) -> None:
+        """Learn from texts of at most BLOCK bytes each."""
         rng = np.random.default_rng(seed)
+        blocks = [next(self._blocks(text)) for text in texts]
         moments = {name: (np.zeros_like(v), np.zeros_like(v)) for name, v in self.weights.items()}
         step, passes = 0, -(-steps * batch // len(texts))
         for _ in range(passes):
@@ -100,7 +106,7 @@ class TextNetwork:
             for start in range(0, len(order), batch):
                 rows, step = order[start:start + batch], step + 1
                 now = rate * max(1 - step / steps, 0.01)
-                for name, slope in self._gradients([texts[i] for i in rows], labels[rows]).items():
+                for name, slope in self._gradients([blocks[i] for i in rows], labels[rows]).items():
                     first, second = moments[name]
                     first += 0.1 * (slope - first)
                     second += 0.01 * (slope * slope - second)
