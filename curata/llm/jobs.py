@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curata.llm import bpe, lines, main_text, near_text, packing, pii, quality
+from curata.llm import bpe, lines, main_text, near_text, packing, pii, quality, repeats
 from curata.sources.store import read_parquet
 
 #: Documents whose labels no model learns from: a fifth, by a hash of doc_id.
@@ -66,3 +66,8 @@ def surrogates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_text_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose sets of two-word shingles are equal by 80 percent or more."""
     return near_text.group_near_duplicates(read_parquet(spark, tables_dir, "documents"), words=2, percent=80)
+
+
+def shared_passages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of 50 words or more that a document shares with another one."""
+    return repeats.find_shared_passages(read_parquet(spark, tables_dir, "documents"))
