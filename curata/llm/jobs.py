@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curata.llm import bpe, lines, main_text, near_text, packing, pii, quality, repeats
+from curata.llm import bpe, lines, main_text, near_text, neighbours, packing, pii, quality, repeats
 from curata.sources.store import read_parquet
 
 #: Documents whose labels no model learns from: a fifth, by a hash of doc_id.
@@ -71,3 +71,13 @@ def near_text_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def shared_passages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of 50 words or more that a document shares with another one."""
     return repeats.find_shared_passages(read_parquet(spark, tables_dir, "documents"))
+
+
+def nearest_vectors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth vector."""
+    return neighbours.nearest_vectors(read_parquet(spark, tables_dir, "embeddings"), "vec_id % 50 = 0")
+
+
+def near_vectors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of vectors of the same label with a cosine of 0.98 or more."""
+    return neighbours.group_near_vectors(read_parquet(spark, tables_dir, "embeddings"))
