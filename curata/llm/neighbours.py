@@ -1,6 +1,7 @@
 """Nearest neighbours of vectors by cosine: a neighbour graph by NN-descent, and greedy search in it.
 
-The graph starts with the best neighbours in small random groups. In each round,
+The graph starts with the best neighbours in small groups of vectors with equal signs
+in some dimensions. In each round,
 every vector introduces its neighbours, and those that list it, to each other by
 joins, and each keeps the nearest it has met. A search starts at the query's own
 neighbours and always goes on from the nearest vectors that it has found so far.
@@ -18,8 +19,8 @@ from pyspark.sql import functions as F
 from curata.llm.common import Workspace
 from curata.llm.components import connected_components
 
-#: Vectors of a random group at the start.
-RANDOM_GROUP = 48
+#: Vectors of a group at the start, at most about, and in how many ways they are grouped.
+FIRST_GROUP, FIRST_WAYS = 48, 6
 
 
 def usable_vectors(embeddings: DataFrame, group: str | None = None) -> DataFrame:
@@ -39,15 +40,21 @@ def usable_vectors(embeddings: DataFrame, group: str | None = None) -> DataFrame
 
 
 def _short(vectors: DataFrame) -> DataFrame:
-    """Vectors as bytes, one for each number: good enough to find candidates, and light to shuffle."""
+    """Vectors as bytes, one for each number: good enough to find candidates, and light to shuffle.
+
+    signs holds the signs in several sets of dimensions, each as one number, larger sets for more vectors.
+    """
+    bits = min(40, max(1, (vectors.count() // FIRST_GROUP * 2).bit_length()))
 
     def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [np.asarray(v.values.to_numpy(zero_copy_only=False)) for v in batch.column(2)]
             codes = [np.rint(v * (127 / np.abs(v).max())).astype(np.int8).tobytes() for v in rows]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(codes, pa.binary())], ["id", "part", "code"])
+            signs = [[int((v[np.arange(way * bits, (way + 1) * bits) % len(v)] > 0) @ (1 << np.arange(bits))) for way in range(FIRST_WAYS)] for v in rows]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(codes, pa.binary()), pa.array(signs, pa.list_(pa.int64()))],
+                                             ["id", "part", "code", "signs"])
 
-    return vectors.mapInArrow(shorten, "id long, part string, code binary")
+    return vectors.mapInArrow(shorten, "id long, part string, code binary, signs array<long>")
 
 
 def _unit(codes: list[bytes]) -> np.ndarray:
@@ -93,10 +100,10 @@ def neighbour_graph(codes: DataFrame, space: Workspace, size: int = 24, rounds:
     A vector that very many others list is introduced to a random share of them, about
     twice size, in each round; so no group grows with the data.
     """
-    total = max(codes.count(), 1)
-    starts = [codes.select(F.xxhash64("part", F.expr(f"pmod(xxhash64(id, {turn}), {total // RANDOM_GROUP + 1})"), F.lit(turn)).alias("pivot"), "id")
-              for turn in range(2)]
-    graph = space.store(_nearest(_introduced(starts[0].union(starts[1]), codes, size // 2), size))
+    alike = codes.select("id", "part", F.posexplode("signs").alias("way", "sign")).select(F.xxhash64("part", "way", "sign").alias("pivot"), "id")
+    crowds = alike.groupBy("pivot").agg(F.count("id").alias("n"))
+    starts = alike.join(crowds, "pivot").select(F.expr(f"xxhash64(pivot, pmod(xxhash64(id, pivot), 1 + n div {FIRST_GROUP}))").alias("pivot"), "id")
+    graph = space.store(_nearest(_introduced(starts, codes, size // 2), size))
     for turn in range(rounds):
         listed = graph.groupBy("other").agg(F.count("id").alias("n"))
         back = graph.join(listed, "other").where(F.expr(f"pmod(xxhash64(id, other, {turn}), n) < {size}")).selectExpr("other AS pivot", "id")
@@ -111,7 +118,7 @@ def _dot(one: str, other: str):
     return F.aggregate(F.zip_with(one, other, lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
 
 
-def nearest_vectors(embeddings: DataFrame, queries: str, count: int = 5, beam: int = 160, step: int = 40) -> DataFrame:
+def nearest_vectors(embeddings: DataFrame, queries: str, count: int = 5, beam: int = 320, step: int = 80) -> DataFrame:
     """The count nearest other vectors by cosine for the rows of embeddings that the condition queries selects.
 
     Takes vec_id (unique) and embedding; other columns only serve the condition. Returns
