@@ -4,6 +4,7 @@ from curata.functions.columns import (
     day_of_ts,
     epoch_seconds,
     id_list_to_json,
+    is_id_list,
     parse_id_list,
     split_genres,
     strip,
@@ -13,6 +14,7 @@ __all__ = [
     "day_of_ts",
     "epoch_seconds",
     "id_list_to_json",
+    "is_id_list",
     "parse_id_list",
     "split_genres",
     "strip",

@@ -30,6 +30,16 @@ def split_genres(c: Column | str) -> Column:
     return F.coalesce(F.filter(parts, lambda x: x != ""), F.array().cast("array<string>"))
 
 
+#: A JSON array of whole numbers and nothing after it.
+_ID_LIST = r"^\s*\[\s*(?:-?\d+\s*(?:,\s*-?\d+\s*)*+)?\]\s*$"
+
+
+def is_id_list(c: Column | str) -> Column:
+    """Whether the text is a JSON array of whole numbers, the empty array included."""
+    arr = F.from_json(_col(c), "array<bigint>")
+    return F.coalesce(_col(c).rlike(_ID_LIST) & arr.isNotNull() & ~F.exists(arr, lambda x: x.isNull()), F.lit(False))
+
+
 def parse_id_list(c: Column | str) -> Column:
     """JSON text of a ranked id list -> array<bigint>.
 
@@ -37,9 +47,7 @@ def parse_id_list(c: Column | str) -> Column:
     objects and lists holding any other element (quoted numbers, fractions,
     nulls) give an empty array.
     """
-    arr = F.from_json(_col(c), "array<bigint>")
-    ok = arr.isNotNull() & ~F.exists(arr, lambda x: x.isNull())
-    return F.when(ok, arr).otherwise(F.array().cast("array<bigint>"))
+    return F.when(is_id_list(c), F.from_json(_col(c), "array<bigint>")).otherwise(F.array().cast("array<bigint>"))
 
 
 def id_list_to_json(c: Column | str) -> Column:

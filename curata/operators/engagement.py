@@ -39,10 +39,11 @@ def validate_engagements(events: DataFrame) -> DataFrame:
 def admit_engagements(events: DataFrame, impressions: DataFrame, titles: DataFrame) -> DataFrame:
     """Events plus `status`, with defaults applied: NULL platform is 'web', NULL ts the arrival second.
 
-    Impression owners are looked up once per recset_id (the impression table is
-    made distinct first), and titles by id, so the lookups never multiply events.
+    Impression owners are looked up once per recset_id (the impression table is cut to
+    the events' lists and made distinct first), and titles by id, so the lookups never multiply events.
     """
-    owners = impressions.groupBy("recset_id").agg(F.min("user_id").alias("owner_id"))
+    lists = events.select("recset_id").distinct()
+    owners = impressions.join(lists, "recset_id", "left_semi").groupBy("recset_id").agg(F.min("user_id").alias("owner_id"))
     known = titles.select(F.col("id").alias("item_id")).distinct().withColumn("item_known", F.lit(True))
     checked = (validate_engagements(events)
                .join(owners, "recset_id", "left")

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curata.functions import day_of_ts, parse_id_list
+from curata.functions import day_of_ts, is_id_list, parse_id_list
 from curata.schemas import DEFAULT_ACTIONS, DEFAULT_K, DEFAULT_WINDOW_HOURS, MAX_K, MAX_WINDOW_HOURS
 
 NO_DELAY = 2 ** 62
@@ -175,7 +175,8 @@ def pac_summary(impressions: DataFrame, engagements: DataFrame, now: int, start_
     start, end = report_range(now, start_ts, end_ts)
     actions = parse_actions(action_types)
     selected = filter_impressions(impressions, now, start, end, platform, engine)
-    per = pac_per_impression(selected, engagements, k, window_hours, ",".join(actions))
+    in_reach = engagements.where(F.col("ts").between(start, end + window_hours * 3600))
+    per = pac_per_impression(selected, in_reach, k, window_hours, ",".join(actions))
     return per.agg(*pac_measures()).select(
         "pac_mean", "pac_micro", "impressions", "total_hits", "total_recommended",
         F.lit(start).cast("long").alias("start_ts"), F.lit(end).cast("long").alias("end_ts"),
@@ -189,7 +190,8 @@ def pac_by_segment(impressions: DataFrame, engagements: DataFrame, now: int, sta
     """PaC per combination of the `by` columns plus subtotals (NULL = all), in one pass."""
     start, end = report_range(now, start_ts, end_ts)
     selected = filter_impressions(impressions, now, start, end)
-    per = pac_per_impression(selected, engagements, k, window_hours, action_types)
+    in_reach = engagements.where(F.col("ts").between(start, end + window_hours * 3600))
+    per = pac_per_impression(selected, in_reach, k, window_hours, action_types)
     return per.cube(*by).agg(*pac_measures()).select(
         *by, "impressions", "total_hits", "total_recommended", "pac_mean", "pac_micro")
 
@@ -330,8 +332,11 @@ def pac_by_rank(impressions: DataFrame, engagements: DataFrame, k: int = DEFAULT
 
 
 def catalog_coverage(impressions: DataFrame, titles: DataFrame, k: int = DEFAULT_K) -> DataFrame:
-    """Per engine: impressions, served slots, distinct titles served, catalog coverage and top-title share."""
-    lists = served_lists(impressions, k)
+    """Per engine: impressions, served slots, distinct titles served, catalog coverage and top-title share.
+
+    Only impressions with a valid list count, empty lists included.
+    """
+    lists = served_lists(impressions.where(is_id_list("item_ids_json")), k)
     per_engine = lists.groupBy("engine").agg(F.count(F.lit(1)).alias("impressions"))
     served = (lists.select("engine", F.explode("top").alias("item_id"))
               .groupBy("engine", "item_id").agg(F.count(F.lit(1)).alias("n")))

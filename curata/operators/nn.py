@@ -17,6 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -135,8 +136,10 @@ def model_status(spark: SparkSession, path: str) -> tuple[Model | None, str]:
         user_emb = spark.read.schema(EMB_SCHEMA).parquet(f"{base}/user_emb")
         item_emb = spark.read.schema(EMB_SCHEMA).parquet(f"{base}/item_emb")
         layers = spark.read.schema(LAYER_SCHEMA).parquet(f"{base}/layers")
-    except Exception as exc:
-        return None, f"model tables missing: {type(exc).__name__}"
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None, "model tables missing"
     if len(meta_rows) != 1:
         return None, "meta must hold one row"
     meta = meta_rows[0]

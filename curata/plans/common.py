@@ -18,12 +18,15 @@ INCOMING = {
 
 
 class Tables:
-    """The stored and incoming tables of one folder."""
+    """The stored and incoming tables of one folder.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    With out_dir, the stored tables are those that earlier jobs left there, if any did.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, out_dir: str | None = None):
         self.spark = spark
         self.folder = folder
-        self.store = Store.at(spark, folder)
+        self.store = Store.continued(spark, folder, out_dir) if out_dir else Store.at(spark, folder)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in schemas.STORED_TABLES:

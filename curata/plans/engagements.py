@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from curata.operators import engagement
 from curata.plans.common import Tables, output_dir
-from curata.sources.store import Store, table_path
+from curata.sources.store import new_part, table_path
 
 _VALID = """coalesce(recset_id IS NOT NULL AND length(recset_id) >= 8 AND user_id IS NOT NULL AND user_id >= 1
    AND item_id IS NOT NULL AND item_id >= 1 AND action_type IS NOT NULL AND length(action_type) BETWEEN 1 AND 32
@@ -61,11 +61,20 @@ def next_id(df: DataFrame, column: str = "id") -> int:
     return int(df.agg(F.coalesce(F.max(column), F.lit(0))).first()[0]) + 1
 
 
-def log_engagements_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows the admitted events add to the engagement log, with defaults and new ids."""
-    t = Tables(spark, tables_dir)
-    rows = engagement.engagement_rows(_admitted(t), next_id(t.engagements))
-    return rows.drop("created_at")
+def _append_admitted(t: Tables, admitted: DataFrame, out: str) -> DataFrame:
+    """Append the admitted events to the engagement log and record the store; returns the new rows as written."""
+    path = new_part(out, "logged_events")
+    engagement.engagement_rows(admitted, next_id(t.engagements)).write.parquet(path)
+    rows = t.spark.read.parquet(path)
+    t.store.append("engagements", rows, out).record(out)
+    return rows
+
+
+def log_engagements_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Append the admitted events to the engagement log, with defaults and new ids; returns the new rows."""
+    out = output_dir(spark, "log_engagements", out_dir)
+    t = Tables(spark, tables_dir, out)
+    return _append_admitted(t, _admitted(t), out).drop("created_at")
 
 
 def engagement_reject_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,17 +85,17 @@ def engagement_reject_summary_job(spark: SparkSession, tables_dir: str) -> DataF
 def log_engagement_batch_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Admit a batch of events, append accepted ones to the log and keep rejects with a reason.
 
-    Writes `engagements.parquet` (the new log part) and `engagement_rejects.parquet`
-    under out_dir, and returns every event with its status, read back from the
-    written output so the result does not recompute the batch.
+    Continues the store that earlier jobs recorded in out_dir, so clicks on lists
+    served there are known and later batches add to the log. Rejects are added to
+    `engagement_rejects.parquet`. Returns every event of the batch with its status,
+    read back from the written output so the result does not recompute the batch.
     """
     out = output_dir(spark, "log_engagement_batch", out_dir)
-    t = Tables(spark, tables_dir)
-    admitted_path = f"{out.rstrip('/')}/admitted_events.parquet"
-    _admitted(t).write.mode("overwrite").parquet(admitted_path)
+    t = Tables(spark, tables_dir, out)
+    admitted_path = new_part(out, "admitted_events")
+    _admitted(t).write.parquet(admitted_path)
     admitted = spark.read.parquet(admitted_path)
-    Store.at(spark, tables_dir).append("engagements", engagement.engagement_rows(admitted, next_id(t.engagements)),
-                                       out)
+    _append_admitted(t, admitted, out)
     (admitted.where(F.col("status") != "ok")
-     .write.mode("overwrite").parquet(table_path(out, "engagement_rejects")))
+     .write.mode("append").parquet(table_path(out, "engagement_rejects")))
     return admitted.select("event_id", "recset_id", "user_id", "item_id", "action_type", "platform", "ts", "status")

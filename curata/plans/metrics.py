@@ -105,8 +105,10 @@ FROM slots s LEFT JOIN att a ON a.recset_id = s.recset_id AND a.item_id = s.item
 GROUP BY ALL
 """
 
+_VALID_LIST = r"regexp_full_match(item_ids_json, '\s*\[\s*(-?\d+\s*(,\s*-?\d+\s*)*)?\]\s*')"
+
 CATALOG_COVERAGE_SQL = f"""
-WITH lists AS ({lists_sql()}),
+WITH lists AS ({lists_sql(_VALID_LIST)}),
 slots AS (SELECT engine, unnest(top) AS item_id FROM lists),
 per AS (SELECT engine, item_id, count(*) AS n FROM slots GROUP BY ALL),
 cat AS (SELECT count(*) AS c FROM titles)

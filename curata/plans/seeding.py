@@ -29,20 +29,26 @@ def load_genres_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dump.load_genres(Tables(spark, tables_dir).genre_lines)
 
 
-def load_users_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Viewer rows parsed from the dump, the last line per id winning."""
-    return dump.load_users(Tables(spark, tables_dir).dump_lines).rows
+def _with_rejects(parsed: dump.Parsed, spark: SparkSession, job: str, out_dir: str | None) -> DataFrame:
+    """The parsed rows; rejected lines go to `rejected_lines.parquet` under out_dir, with line_no and reason."""
+    _write_rejects([parsed.rejected], output_dir(spark, job, out_dir))
+    return parsed.rows
 
 
-def load_items_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Title rows parsed from the dump, with genre names decoded from the flags."""
+def load_users_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Viewer rows parsed from the dump, the last line per id winning; rejected lines are written."""
+    return _with_rejects(dump.load_users(Tables(spark, tables_dir).dump_lines), spark, "load_users", out_dir)
+
+
+def load_items_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Title rows parsed from the dump, with genre names decoded from the flags; rejected lines are written."""
     t = Tables(spark, tables_dir)
-    return dump.load_items(t.dump_lines, dump.load_genres(t.genre_lines)).rows
+    return _with_rejects(dump.load_items(t.dump_lines, dump.load_genres(t.genre_lines)), spark, "load_items", out_dir)
 
 
-def load_ratings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Interaction rows parsed from the dump's rating lines."""
-    return dump.load_ratings(Tables(spark, tables_dir).dump_lines).rows
+def load_ratings_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Interaction rows parsed from the dump's rating lines; rejected lines are written."""
+    return _with_rejects(dump.load_ratings(Tables(spark, tables_dir).dump_lines), spark, "load_ratings", out_dir)
 
 
 def decode_genre_flags_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -119,19 +125,20 @@ def seed_catalog_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """Load the dump into the store without reset; one row per stored table with its row count.
 
     Viewers and titles are upserted, ratings appended (repeats of stored
-    ratings are appended again), impressions and engagements untouched.
+    ratings are appended again), impressions and engagements untouched. The store is
+    recorded in out_dir, which any job can then open.
     """
     out = output_dir(spark, "seed_catalog", out_dir)
-    t = Tables(spark, tables_dir)
+    t = Tables(spark, tables_dir, out)
     created_at = _now_literal()
     users, items = incoming_viewers(t, created_at), incoming_titles(t, created_at)
     ratings = dump.load_ratings(t.dump_lines, platform)
     store = t.store
-    store = store.replace("viewers", upsert(t.viewers, users[0]), out)
-    store = store.replace("titles", upsert(t.titles, items[0]), out)
+    store = store.rewrite("viewers", upsert(t.viewers, users[0]), out)
+    store = store.rewrite("titles", upsert(t.titles, items[0]), out)
     store = store.append("interactions", rating_rows(ratings.rows, t.interactions, created_at), out)
     _write_rejects([users[1], items[1], ratings.rejected], out)
-    return store.row_counts()
+    return store.record(out).row_counts()
 
 
 def reseed_with_reset_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
@@ -144,11 +151,11 @@ def reseed_with_reset_job(spark: SparkSession, tables_dir: str, out_dir: str | N
     store = store.empty("engagements", out).empty("rec_impressions", out)
     users, items = incoming_viewers(t, created_at), incoming_titles(t, created_at)
     ratings = dump.load_ratings(t.dump_lines, platform)
-    store = store.replace("viewers", users[0], out)
-    store = store.replace("titles", items[0], out)
-    store = store.replace("interactions", rating_rows(ratings.rows, store.table("interactions"), created_at), out)
+    store = store.rewrite("viewers", users[0], out)
+    store = store.rewrite("titles", items[0], out)
+    store = store.rewrite("interactions", rating_rows(ratings.rows, store.table("interactions"), created_at), out)
     _write_rejects([users[1], items[1], ratings.rejected], out)
-    return store.row_counts()
+    return store.record(out).row_counts()
 
 
 def open_store_job(spark: SparkSession, tables_dir: str) -> DataFrame:

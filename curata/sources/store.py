@@ -1,14 +1,16 @@
 """The stored tables as a folder of Parquet tables, with versioned writes.
 
-A store maps each table name to the Parquet paths that make it up. Replacing a
+A store maps each table name to the Parquet paths that make it up. Rewriting a
 table writes a whole new version to a new folder; appending writes only the new
 rows to a new part, and the table becomes the union of its parts. A write never
 targets a path that the store is reading from, so a failed or retried job
-cannot destroy the table it reads.
+cannot destroy the table it reads. record() notes the paths in a folder, and the
+next job that opens that folder sees every table as it was left.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -28,6 +30,11 @@ def read_parquet(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def record_path(folder: str) -> str:
+    """Where a folder keeps the parts of its store's tables, one set of rows per version."""
+    return table_path(folder, "store_parts")
+
+
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.createDataFrame([], STORED_TABLES[name])
 
@@ -45,6 +52,11 @@ def _same_type(a: T.DataType, b: T.DataType) -> bool:
     return a == b
 
 
+def new_part(folder: str, name: str) -> str:
+    """A path in folder that no earlier write has used."""
+    return f"{folder.rstrip('/')}/parts/{name}-{uuid.uuid4().hex}.parquet"
+
+
 def schema_problems(actual: T.StructType, name: str) -> list[str]:
     """Differences between a table's schema and the fixed one (empty when they agree)."""
     expected = STORED_TABLES[name]
@@ -74,7 +86,28 @@ class Store:
 
     @classmethod
     def at(cls, spark: SparkSession, folder: str) -> "Store":
-        return cls(spark, {name: (table_path(folder, name),) for name in STORED_TABLES})
+        """The store recorded in folder, or else the tables that lie in it under their own names."""
+        if not exists(spark, record_path(folder)):
+            return cls(spark, {name: (table_path(folder, name),) for name in STORED_TABLES})
+        parts = spark.read.parquet(record_path(folder))
+        latest = parts.join(parts.agg(F.max("version").alias("version")), "version").orderBy("place").collect()
+        return cls(spark, {name: tuple(r.path for r in latest if r.table_name == name) for name in STORED_TABLES})
+
+    @classmethod
+    def continued(cls, spark: SparkSession, folder: str, out_dir: str) -> "Store":
+        """The store that earlier jobs recorded in out_dir, or the one in folder when this is the first."""
+        return cls.at(spark, out_dir if exists(spark, record_path(out_dir)) else folder)
+
+    def record(self, folder: str) -> "Store":
+        """Note the tables' parts in folder as its newest version."""
+        target = record_path(folder)
+        version = 1
+        if exists(self.spark, target):
+            version += self.spark.read.parquet(target).agg(F.max("version")).first()[0]
+        rows = [(version, place, name, path) for name, parts in self.paths.items() for place, path in enumerate(parts)]
+        (self.spark.createDataFrame(rows, "version long, place int, table_name string, path string")
+         .coalesce(1).write.mode("append").parquet(target))
+        return self
 
     def table(self, name: str) -> DataFrame:
         """The current rows of a stored table, in its fixed column order."""
@@ -98,14 +131,19 @@ class Store:
 
     def append(self, name: str, df: DataFrame, folder: str) -> "Store":
         """Write new rows of a table as a new part in folder; the table is the union of its parts."""
-        target = table_path(folder, name)
-        self._check_target(target)
-        conform(df, name).write.mode("overwrite").parquet(target)
+        target = new_part(folder, name)
+        conform(df, name).write.parquet(target)
         return Store(self.spark, {**self.paths, name: self.paths.get(name, ()) + (target,)})
 
+    def rewrite(self, name: str, df: DataFrame, folder: str) -> "Store":
+        """Write a whole new version of a table as a new part in folder, whatever the store reads there."""
+        target = new_part(folder, name)
+        conform(df, name).write.parquet(target)
+        return Store(self.spark, {**self.paths, name: (target,)})
+
     def empty(self, name: str, folder: str) -> "Store":
         """Make a table empty by pointing it at a new, empty version."""
-        return self.replace(name, empty_table(self.spark, name), folder)
+        return self.rewrite(name, empty_table(self.spark, name), folder)
 
     def row_counts(self) -> DataFrame:
         """One row per stored table with its row count."""

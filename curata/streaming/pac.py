@@ -72,18 +72,23 @@ def pac_stream(impressions: DataFrame, engagements: DataFrame, k: int = 10, wind
 
 
 def stream_pac_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None, close_input: bool = True,
-                   files_per_batch: int | None = None, timeout_s: int | None = 3600) -> DataFrame:
+                   files_per_batch: int | None = None, timeout_s: int | None = None) -> DataFrame:
     """Run streaming PaC over the impression and engagement logs; returns the emitted day rows.
 
     With close_input the end-of-input markers are appended after the available
     input is consumed and the query runs once more, so every day is emitted.
-    A rerun with the same out_dir resumes from its checkpoint.
+    With close_input=False a rerun with the same out_dir resumes from its checkpoint
+    and takes in what has arrived since. A closed run is final: its watermark lies
+    after every real day, so resuming it would lose new days and is an error.
     """
     out = output_dir(spark, "stream_pac", out_dir).rstrip("/")
     ctl_imp, ctl_eng = f"{out}/control/rec_impressions", f"{out}/control/engagements"
     for folder, schema in ((ctl_imp, schemas.REC_IMPRESSIONS), (ctl_eng, schemas.ENGAGEMENTS)):
         spark.createDataFrame([], schema).write.mode("append").parquet(folder)
 
+    if not spark.read.schema(schemas.REC_IMPRESSIONS).parquet(ctl_imp).isEmpty():
+        raise ValueError(f"the run in {out} has closed its input; measure later data in a new out_dir")
+
     def run_once() -> None:
         impressions = stream_of(spark, table_path(tables_dir, "rec_impressions"), schemas.REC_IMPRESSIONS,
                                 files_per_batch).unionByName(_control(spark, ctl_imp, schemas.REC_IMPRESSIONS))
