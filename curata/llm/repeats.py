@@ -46,13 +46,22 @@ def _run_hashes(words: np.ndarray, size: int) -> np.ndarray:
     return _scramble((total[size:] - total[:-size]) * _powers(pow(base, -1, 2**64), len(words) - size + 1))
 
 
+def _over_windows(values: np.ndarray, best) -> np.ndarray:
+    """best (np.minimum or np.maximum) over every WINDOW neighbouring values, by windows of doubled size."""
+    size = 1
+    while 2 * size <= WINDOW:
+        values, size = best(values[:-size], values[size:]), 2 * size
+    return best(values[:len(values) - (WINDOW - size)], values[WINDOW - size:])
+
+
 def suffix_places(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Minimiser positions of a text and the hashes of the runs that begin there."""
     if len(words) < RUN + WINDOW - 1:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
     runs = _run_hashes(words, RUN)
-    windows = np.lib.stride_tricks.sliding_window_view(runs, WINDOW)
-    places = np.unique(windows.argmin(1) + np.arange(len(windows)))
+    # A run is the least of some window if it equals the largest of the minima around it.
+    minima = np.pad(_over_windows(runs, np.minimum), WINDOW - 1)
+    places = np.flatnonzero(_over_windows(minima, np.maximum) == runs)
     return places, runs[places]
 
 
