@@ -15,7 +15,11 @@ def connected_components(edges: DataFrame, space: Workspace) -> DataFrame:
     then its smaller ones, are linked to the least node around it. Only minima are
     aggregated, so a node with very many neighbours is no hot group.
     """
-    current, state = space.store(edges.where("a != b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct()), None
+    def digest(links: DataFrame):
+        return links.agg(F.count("a"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+
+    current = space.store(edges.where("a != b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct())
+    state = digest(current)
     while True:
         both = current.union(current.select("b", "a"))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
@@ -24,7 +28,7 @@ def connected_components(edges: DataFrame, space: Workspace) -> DataFrame:
         joined = large.join(least, "a")
         small = joined.selectExpr("b AS a", "least AS b").union(least.select("a", "least")).where("a != b").distinct()
         following = space.store(small)
-        new_state = following.agg(F.count("a"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        new_state = digest(following)
         space.drop(current)
         current = following
         if new_state == state:

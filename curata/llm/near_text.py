@@ -143,7 +143,7 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     groups = connected_components(all_links, space)
     stars = 1
     while True:
-        stars *= 4
+        stars *= 8
         known = members.join(groups.withColumnRenamed("node", "id"), "id", "left") \
             .withColumn("component", F.coalesce("component", "id"))
         # The next centres of a bucket come from different groups, one of them the smallest that still has any.
