@@ -143,18 +143,19 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     groups = connected_components(all_links, space)
     stars = 1
     while True:
-        stars *= 8
+        stars *= 4
         known = members.join(groups.withColumnRenamed("node", "id"), "id", "left") \
             .withColumn("component", F.coalesce("component", "id"))
-        # The next centres of a bucket come from different groups, one of them the smallest that still has any.
-        sizes = space.store(known.groupBy("bucket", "component").agg(
-            F.count("id").alias("n"), F.min(F.when(~F.col("done"), F.struct("id", "size"))).alias("centre")))
-        buckets = sizes.where("centre IS NOT NULL").groupBy("bucket") \
-            .agg(F.count("n").alias("groups"), F.min(F.struct("n", "component")).alias("least")).where("groups > 1")
+        # A bucket is open while members that were no centre yet are in different groups. Its next centres
+        # are one from the smallest of these groups and a growing random share of all.
+        sizes = known.groupBy("bucket", "component").agg(
+            F.count("id").alias("n"), F.count_if(~F.col("done")).alias("open"), F.min(F.when(~F.col("done"), F.col("id"))).alias("first"))
+        buckets = sizes.where("open > 0").groupBy("bucket") \
+            .agg(F.count("n").alias("groups"), F.sum("open").alias("open"), F.min(F.struct("n", "first")).alias("least")).where("groups > 1")
         centres = space.store(
-            sizes.where("centre IS NOT NULL").join(buckets, "bucket")
-            .where(f"component = least.component OR pmod(xxhash64(component, bucket), groups) < {stars}")
-            .selectExpr("bucket", "component AS own", "centre"))
+            known.where("NOT done").join(buckets, "bucket")
+            .where(f"id = least.first OR pmod(xxhash64(id, bucket), open) < {stars}")
+            .select("bucket", F.col("component").alias("own"), F.struct("id", "size").alias("centre")))
         if centres.isEmpty():
             break
         pairs = known.join(centres, "bucket").where("component != own").where(_sizes_allow(percent, "size", "centre.size")) \
