@@ -24,6 +24,7 @@ from curata.llm.components import connected_components
 
 BINS, ROWS = 256, 6
 BANDS = BINS // ROWS
+SKETCH_LONGS = 16
 #: First hash of each bin, and the path of bins that an empty one looks through.
 _EDGES = (np.arange(BINS, dtype=np.uint64) << np.uint64(56))
 _RANDOM = np.random.default_rng(20)
@@ -75,22 +76,45 @@ def band_keys(shingles: np.ndarray) -> np.ndarray:
     return _scramble((bands * _MIX[:ROWS]).sum(1, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
 
 
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """One bit for each of 1024 hash classes: whether the set holds an odd number of its members.
+
+    Two sets differ in at least as many members as their sketches differ in bits.
+    """
+    odd = np.bincount((shingles % np.uint64(64 * SKETCH_LONGS)).astype(np.int64), minlength=64 * SKETCH_LONGS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _signatures(docs: DataFrame, words: int) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = _WordHashes()
         for batch in batches:
-            sizes, prints, bands = [], [], []
+            sizes, prints, bands, sketches = [], [], [], []
             for text in batch.column(1):
                 shingles = shingle_set(text.as_py(), words, hashes)
                 sizes.append(len(shingles))
                 prints.append(xxhash.xxh3_128_digest(shingles.tobytes()) if len(shingles) else None)
                 bands.append(band_keys(shingles) if len(shingles) else None)
+                sketches.append(parity_sketch(shingles) if len(shingles) else None)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(prints, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "print", "bands"])
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(prints, pa.binary()), pa.array(bands, pa.list_(pa.int64())),
+                 pa.array(sketches, pa.list_(pa.int64()))],
+                ["doc_id", "n_shingles", "print", "bands", "sketch"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        sign, "doc_id long, n_shingles long, print binary, bands array<long>")
+        sign, "doc_id long, n_shingles long, print binary, bands array<long>, sketch array<long>")
+
+
+def _possible(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Leave out the pairs (a, b) whose sketches prove that their sets differ in too many members.
+
+    No link is lost: sets that share percent of their union differ in at most
+    (100 - percent) / (100 + percent) of their sizes together, hence sketches do too.
+    """
+    one, other = (classes.selectExpr(f"id AS {name}", f"size AS size_{name}", f"sketch AS sketch_{name}") for name in "ab")
+    differing = " + ".join(f"bit_count(sketch_a[{i}] ^ sketch_b[{i}])" for i in range(SKETCH_LONGS))
+    return pairs.join(one, "a").join(other, "b") \
+        .where(f"({100 + percent}) * ({differing}) <= {100 - percent} * (size_a + size_b)").select("a", "b")
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -128,7 +152,8 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     space = Workspace(docs.sparkSession, "near-text")
     signed = space.store(_signatures(docs, words))
     classes = space.store(signed.where("doc_id IS NOT NULL AND print IS NOT NULL").groupBy("print")
-                          .agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("size"), F.first("bands").alias("bands")))
+                          .agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("size"), F.first("bands").alias("bands"),
+                               F.first("sketch").alias("sketch")))
     members = classes.select(F.explode("bands").alias("bucket"), "id", "size")
     shared = members.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
     # State of the search: who has been compared with all others of the bucket, and everyone's group so far.
@@ -138,7 +163,7 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     pairs = members.join(centres, "bucket").where("id != centre.id").where(_sizes_allow(percent, "size", "centre.size")) \
         .groupBy("id").agg(F.min("centre.id").alias("a")).selectExpr("a", "id AS b")
     compared = space.store(pairs)
-    links = space.store(_confirmed(compared, docs, words, percent))
+    links = space.store(_confirmed(_possible(compared, classes, percent), docs, words, percent))
     all_links, all_compared = links, compared
     groups = connected_components(all_links, space)
     stars = 1
@@ -167,7 +192,7 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
                               .select("bucket", "id", "size", F.coalesce("now", "done").alias("done")))
         if pairs.isEmpty():
             continue
-        found = space.store(_confirmed(pairs, docs, words, percent))
+        found = space.store(_confirmed(_possible(pairs, classes, percent), docs, words, percent))
         all_compared = all_compared.union(pairs)
         if not found.isEmpty():
             all_links = all_links.union(found)

@@ -1,5 +1,7 @@
 import random
 
+import numpy as np
+
 from curata.llm.near_text import group_near_duplicates
 
 
@@ -47,3 +49,13 @@ def test_odd_rows(spark):
     assert [g[0] for g in got] == [0, 0, 1, 1, 2] and got[2:] == [(1, 1, True), (1, 1, True), (2, 1, False)]
     assert got[:2] == [(0, 0, True)] * 2
     assert group_near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_sketches_never_differ_more_than_the_sets():
+    random = np.random.default_rng(3)
+    for size, changed in ((1, 0), (1, 1), (40, 5), (900, 100), (5000, 4000)):
+        one = np.unique(random.integers(0, 2**63, size).astype(np.uint64))
+        other = np.unique(np.concatenate([one[changed:], random.integers(0, 2**63, changed).astype(np.uint64)]))
+        bits = sum(int(word).bit_count() for word in (near_text.parity_sketch(one) ^ near_text.parity_sketch(other)).view(np.uint64))
+        assert bits <= len(np.setxor1d(one, other))
+        assert bool(bits) == bool(changed)
