@@ -2,7 +2,7 @@ import random
 
 import numpy as np
 
-from curata.llm.near_text import group_near_duplicates
+from curata.llm.near_text import group_near_duplicates, parity_sketch
 
 
 def plain_groups(rows, words, percent):
@@ -56,6 +56,6 @@ def test_sketches_never_differ_more_than_the_sets():
     for size, changed in ((1, 0), (1, 1), (40, 5), (900, 100), (5000, 4000)):
         one = np.unique(random.integers(0, 2**63, size).astype(np.uint64))
         other = np.unique(np.concatenate([one[changed:], random.integers(0, 2**63, changed).astype(np.uint64)]))
-        bits = sum(int(word).bit_count() for word in (near_text.parity_sketch(one) ^ near_text.parity_sketch(other)).view(np.uint64))
+        bits = sum(int(word).bit_count() for word in (parity_sketch(one) ^ parity_sketch(other)).view(np.uint64))
         assert bits <= len(np.setxor1d(one, other))
         assert bool(bits) == bool(changed)
