@@ -9,7 +9,7 @@ platform may differ and duplicates are kept.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curata.functions import epoch_seconds
@@ -19,6 +19,9 @@ MIN_RECSET_LEN = 8
 MAX_ACTION_LEN = 32
 MAX_PLATFORM_LEN = 16
 
+# Rows of the engagement log that one task numbers.
+ROWS_NUMBERED_TOGETHER = 100_000
+
 
 def field_checks_pass() -> Column:
     """True when an event passes the field checks; NULL platform and NULL ts are allowed."""
@@ -61,15 +64,20 @@ def admit_engagements(events: DataFrame, impressions: DataFrame, titles: DataFra
 
 
 def engagement_rows(admitted: DataFrame, first_id: int) -> DataFrame:
-    """Rows for the engagement log from admitted events: new ids from first_id upwards.
+    """Rows for the engagement log from admitted events, numbered from first_id without a gap.
 
-    Ids come from monotonically_increasing_id on the admitted rows; they are
-    unique and fixed once the rows are written.
+    Rows are dealt into groups of about ROWS_NUMBERED_TOGETHER by a hash of their
+    values, each group is numbered by itself and starts where the one before it ends.
     """
-    ok = admitted.where(F.col("status") == "ok")
-    return ok.select(
-        (F.lit(first_id) + F.monotonically_increasing_id()).alias("id"),
-        "event_id", "recset_id", "user_id", "item_id", "action_type", "platform", "ts",
+    columns = ["event_id", "recset_id", "user_id", "item_id", "action_type", "platform", "ts"]
+    ok = admitted.where(F.col("status") == "ok").select(*columns)
+    groups = ok.count() // ROWS_NUMBERED_TOGETHER + 1
+    dealt = ok.withColumn("part", F.pmod(F.xxhash64(*columns), F.lit(groups)))
+    sizes = dealt.groupBy("part").agg(F.count(F.lit(1)).alias("n"))
+    starts = sizes.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("start"))
+    place = F.row_number().over(Window.partitionBy("part").orderBy(*columns))
+    return dealt.withColumn("place", place).join(starts, "part").select(
+        (F.lit(first_id - 1) + F.col("start") + F.col("place")).cast("long").alias("id"), *columns,
         F.current_timestamp().cast("timestamp_ntz").alias("created_at"))
 
 

@@ -34,7 +34,8 @@ class PoolArrays:
     popularity: np.ndarray       # float64 [P]
     rating_score: np.ndarray     # float64 [P]
     base: np.ndarray             # float64 [P]: the user-independent part of the score
-    genre_matrix: np.ndarray     # float64 [G, P]: count of each genre entry per title
+    genre_ids: np.ndarray        # int64 [E]: the genre entries of all titles, in pool order
+    genre_counts: np.ndarray     # int64 [P]: how many of them each title has
 
     @property
     def size(self) -> int:
@@ -60,11 +61,13 @@ def baseline_block(pool: PoolArrays, n: int, seen_rows, seen_pos, g_rows, g_idx,
     p = pool.size
     seen = np.zeros((n, p), dtype=bool)
     seen[seen_rows, seen_pos] = True
-    genres = pool.genre_matrix.shape[0]
-    if genres and len(g_rows):
-        weights = np.zeros((n, genres), dtype=np.float64)
+    if len(pool.genre_ids) and len(g_rows):
+        weights = np.zeros((n, int(pool.genre_ids.max()) + 1), dtype=np.float64)
         np.add.at(weights, (g_rows, g_idx), g_w.astype(np.float64))
-        num = weights @ pool.genre_matrix
+        with_genres = np.flatnonzero(pool.genre_counts)
+        starts = (np.cumsum(pool.genre_counts) - pool.genre_counts)[with_genres]
+        num = np.zeros((n, p), dtype=np.float64)
+        num[:, with_genres] = np.add.reduceat(weights[:, pool.genre_ids], starts, axis=1)
         denom = np.where(total > 0, total, 1).astype(np.float64)[:, None]
         gm = np.clip(num / denom, 0.0, 1.0)
         gm[total <= 0, :] = 0.0
@@ -117,7 +120,7 @@ def profile_inputs(block: pa.RecordBatch):
 def baseline_top_k(batches, pool: PoolArrays, k: int):
     """mapInArrow body: the k best unseen pool titles of each user, with score components."""
     for batch in batches:
-        for block in user_blocks(batch, pool.size):
+        for block in user_blocks(batch, max(pool.size, len(pool.genre_ids))):
             n = block.num_rows
             users = _column(block, "user_id")
             score, gm, seen = baseline_block(pool, n, *profile_inputs(block))
@@ -142,7 +145,7 @@ def baseline_top_k(batches, pool: PoolArrays, k: int):
 def baseline_candidates(batches, pool: PoolArrays):
     """mapInArrow body: every unseen pool title of each user with its genre-match component."""
     for batch in batches:
-        for block in user_blocks(batch, pool.size):
+        for block in user_blocks(batch, max(pool.size, len(pool.genre_ids))):
             n = block.num_rows
             users = _column(block, "user_id")
             _, gm, seen = baseline_block(pool, n, *profile_inputs(block))
@@ -152,3 +155,14 @@ def baseline_candidates(batches, pool: PoolArrays):
                 "item_id": pool.item_id[pos],
                 "genre_match_score": gm[rows, pos],
             })
+
+
+def unseen_titles(batches, item_id: np.ndarray):
+    """mapInArrow body: every pool title that each user has not seen."""
+    for batch in batches:
+        for block in user_blocks(batch, len(item_id)):
+            seen = np.zeros((block.num_rows, len(item_id)), dtype=bool)
+            seen_rows, seen_pos = list_column(block, "seen_pos")
+            seen[seen_rows, seen_pos.astype(np.int64)] = True
+            rows, pos = np.nonzero(~seen)
+            yield pa.RecordBatch.from_pydict({"user_id": _column(block, "user_id")[rows], "item_id": item_id[pos]})

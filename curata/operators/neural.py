@@ -9,10 +9,11 @@ from pyspark.sql import types as T
 
 from curata.functions import split_genres
 from curata.operators import nn
-from curata.operators.features import item_stats, seen_items
-from curata.operators.recommend import MAX_POOL, candidate_pool
+from curata.operators.features import item_stats
+from curata.operators.recommend import (best_of_blocks, candidate_pool, interactions_of, pool_blocks, pool_positions,
+                                        seen_positions)
 from curata.schemas import DEFAULT_CANDIDATES, DEFAULT_K
-from curata.session import spread, task_slots
+from curata.session import spread
 
 SCORED_SCHEMA = T.StructType([
     T.StructField("user_id", T.LongType()), T.StructField("item_id", T.LongType()),
@@ -44,8 +45,7 @@ def score_pairs(pairs: DataFrame, model: nn.Model, keep: tuple[str, ...] = ("use
     dense = spark.sparkContext.broadcast(model.dense())
     schema = T.StructType([pairs.schema[c] for c in keep] + [
         T.StructField("logit", T.DoubleType()), T.StructField("p_like", T.DoubleType())])
-    vectors = (with_vectors(pairs.where(in_model(model)), model).select(*keep, "u", "i")
-               .repartition(task_slots(spark)))
+    vectors = with_vectors(pairs.where(in_model(model)), model).select(*keep, "u", "i")
     cols = list(keep)
     return vectors.mapInArrow(lambda it: nn.score_batches(it, dense.value, cols), schema)
 
@@ -79,14 +79,6 @@ def evaluate_logits(scored: DataFrame) -> DataFrame:
                       F.coalesce(F.avg(correct), F.lit(0.0)).alias("accuracy"))
 
 
-def _pool_rows(titles: DataFrame, interactions: DataFrame, candidates_limit: int):
-    pool = candidate_pool(item_stats(titles, interactions), candidates_limit)
-    rows = pool.orderBy("pool_rank").limit(MAX_POOL + 1).collect()
-    if len(rows) > MAX_POOL:
-        raise ValueError(f"candidate pool exceeds {MAX_POOL} titles")
-    return rows
-
-
 def _item_vectors(model: nn.Model, item_ids: list[int]) -> np.ndarray:
     """Embedding rows of a bounded list of titles (in the given order)."""
     spark = model.item_emb.sparkSession
@@ -100,38 +92,43 @@ def _item_vectors(model: nn.Model, item_ids: list[int]) -> np.ndarray:
     return out
 
 
-def nn_candidates(titles: DataFrame, interactions: DataFrame, model: nn.Model, candidates_limit: int):
-    """The pool cut to titles the model can score, as (NnPool, pool_ids frame)."""
+def nn_candidates(titles: DataFrame, interactions: DataFrame, model: nn.Model,
+                  candidates_limit: int) -> list[tuple[nn.NnPool, DataFrame]]:
+    """The pool cut to titles the model can score: for each block, its arrays and (item_id, pos)."""
     spark = titles.sparkSession
-    rows = [r for r in _pool_rows(titles, interactions, candidates_limit) if 1 <= r["item_id"] <= model.num_items]
-    ids = [r["item_id"] for r in rows]
-    pool = nn.nn_pool(model.dense(), ids, [r["interaction_count"] for r in rows],
-                      [r["avg_rating"] for r in rows], _item_vectors(model, ids))
-    pool_ids = spark.createDataFrame([(int(i), p) for p, i in enumerate(ids)], "item_id bigint, pos int")
-    return pool, pool_ids
+    pool = candidate_pool(item_stats(titles, interactions), candidates_limit)
+    blocks = []
+    for block in pool_blocks(pool, candidates_limit):
+        rows = block.where(F.col("item_id").between(1, model.num_items)).orderBy("pool_rank").collect()
+        ids = [r["item_id"] for r in rows]
+        blocks.append((nn.nn_pool(model.dense(), ids, [r["interaction_count"] for r in rows],
+                                  [r["avg_rating"] for r in rows], _item_vectors(model, ids)),
+                       pool_positions(spark, ids)))
+    return blocks
 
 
 def recommend_nn(viewers: DataFrame, titles: DataFrame, interactions: DataFrame, model: nn.Model,
                  k: int = DEFAULT_K, candidates_limit: int = DEFAULT_CANDIDATES,
-                 users: DataFrame | None = None) -> DataFrame:
-    """Top-k unseen scorable pool titles per viewer by logit; viewers beyond the model get none."""
+                 users: DataFrame | None = None, candidates: list | None = None) -> DataFrame:
+    """Top-k unseen scorable pool titles per viewer by logit; viewers beyond the model get none.
+
+    candidates takes the result of nn_candidates, where the caller has it already.
+    """
     spark = viewers.sparkSession
-    pool, pool_ids = nn_candidates(titles, interactions, model, candidates_limit)
     dense = model.dense()
-    bc = spark.sparkContext.broadcast((dense, pool))
+    own = interactions_of(interactions, users)
     if users is None:
         users = viewers.select(F.col("id").alias("user_id"))
     users = users.where(F.col("user_id").between(1, model.num_users))
-    seen = (seen_items(interactions).join(F.broadcast(pool_ids), "item_id")
-            .groupBy("user_id").agg(F.collect_list("pos").alias("seen_pos")))
     u = model.user_emb.select((F.col("idx") + 1).alias("user_id"), F.col("vec").alias("u"))
-    prepared = spread(users.join(u, "user_id").join(seen, "user_id", "left"), "user_id")
 
-    def run(batches):
-        d, p = bc.value
-        return nn.nn_top_k(batches, d, p, k, use_seen=True)
+    def best(pool: nn.NnPool, pool_ids: DataFrame) -> DataFrame:
+        bc = spark.sparkContext.broadcast((dense, pool))
+        prepared = spread(users.join(u, "user_id").join(seen_positions(own, pool_ids), "user_id", "left"), "user_id")
+        return prepared.mapInArrow(lambda batches: nn.nn_top_k(batches, *bc.value, k, use_seen=True), NN_RECS_SCHEMA)
 
-    return prepared.mapInArrow(run, NN_RECS_SCHEMA)
+    blocks = candidates or nn_candidates(titles, interactions, model, candidates_limit)
+    return best_of_blocks([best(*block) for block in blocks], k, [F.desc("logit")])
 
 
 def scorable_candidates(unseen: DataFrame, model: nn.Model) -> DataFrame:

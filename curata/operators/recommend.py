@@ -6,8 +6,9 @@ avg_rating / 5 clamped to 0..1 and the genre match is the user's affinity summed
 over the title's genre entries, clamped to 0..1.
 
 Plan: title statistics are aggregated (map-side combine) and cut to the pool,
-a top-N of at most `candidates_limit` rows, so the pool has a proven size bound
-and is the only thing broadcast. Each user's seen pool positions and integer
+a top-N of at most `candidates_limit` rows. Blocks of at most POOL_BLOCK of its
+titles are the only thing broadcast; the best titles of several blocks are merged
+per user. Each user's seen pool positions and integer
 genre weights are aggregated by user (bounded by the pool and the genre
 vocabulary), and a vectorized kernel scores blocks of users against the pool
 inside the tasks; the users x pool pairs are never shuffled.
@@ -15,19 +16,21 @@ inside the tasks; the users x pool pairs are never shuffled.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from curata.functions import split_genres
 from curata.operators import kernels
 from curata.operators.features import genre_sums, item_stats
-from curata.session import spread
+from curata.session import new_run_dir, spread
 from curata.schemas import DEFAULT_CANDIDATES, DEFAULT_K, RATING_SCALE, W_POPULARITY, W_RATING
 
-# Largest candidate pool that is collected and broadcast to the scoring tasks.
-MAX_POOL = 100_000
+# Titles of the candidate pool that are collected and broadcast together; a larger pool is scored in blocks.
+POOL_BLOCK = 100_000
 
 RECS_SCHEMA = T.StructType([
     T.StructField("user_id", T.LongType()),
@@ -41,6 +44,8 @@ RECS_SCHEMA = T.StructType([
     T.StructField("avg_rating", T.DoubleType()),
 ])
 
+UNSEEN_SCHEMA = "user_id bigint, item_id bigint"
+
 CANDIDATES_SCHEMA = T.StructType([
     T.StructField("user_id", T.LongType()),
     T.StructField("item_id", T.LongType()),
@@ -49,8 +54,8 @@ CANDIDATES_SCHEMA = T.StructType([
 
 
 def _check_limit(candidates_limit: int) -> None:
-    if not 1 <= candidates_limit <= MAX_POOL:
-        raise ValueError(f"candidates_limit must be in 1..{MAX_POOL}")
+    if candidates_limit < 1:
+        raise ValueError("candidates_limit must be at least 1")
 
 
 def candidate_pool(stats: DataFrame, candidates_limit: int = DEFAULT_CANDIDATES) -> DataFrame:
@@ -77,21 +82,45 @@ def item_scores(pool: DataFrame) -> DataFrame:
         .alias("avg_rating_score"))
 
 
+def pool_blocks(pool: DataFrame, candidates_limit: int) -> list[DataFrame]:
+    """The pool in blocks of at most POOL_BLOCK titles by pool_rank; several blocks read a stored copy of it."""
+    if candidates_limit <= POOL_BLOCK:
+        return [pool]
+    spark = pool.sparkSession
+    path = f"{new_run_dir(spark, 'candidate-pool')}/pool"
+    pool.write.parquet(path)
+    stored = spark.read.schema(pool.schema).parquet(path)
+    return [stored.where(F.col("pool_rank").between(start + 1, start + POOL_BLOCK))
+            for start in range(0, max(stored.count(), 1), POOL_BLOCK)]
+
+
+def best_of_blocks(lists: list[DataFrame], k: int, order: list) -> DataFrame:
+    """Each user's k best rows by order from the ranked lists of all pool blocks."""
+    if len(lists) == 1:
+        return lists[0]
+    ranked = reduce(DataFrame.unionByName, lists).withColumn(
+        "rank", F.row_number().over(Window.partitionBy("user_id").orderBy(*order, F.desc("interaction_count"), "item_id")))
+    return ranked.where(F.col("rank") <= k)
+
+
+def small_side(df: DataFrame, rows: int) -> DataFrame:
+    """df with a broadcast hint if its known number of rows is small enough for one."""
+    return F.broadcast(df) if rows <= POOL_BLOCK else df
+
+
+def pool_positions(spark: SparkSession, item_ids) -> DataFrame:
+    """(item_id, pos) of one pool block's titles, to find the ones that users have seen."""
+    return small_side(spark.createDataFrame([(int(i), p) for p, i in enumerate(item_ids)], "item_id bigint, pos int"),
+                      len(item_ids))
+
+
 def pool_arrays(scored_pool: DataFrame) -> tuple[kernels.PoolArrays, list[str]]:
-    """Collect the bounded pool into NumPy arrays, plus its genre vocabulary."""
+    """Collect one pool block into NumPy arrays, plus its genre vocabulary."""
     rows = (scored_pool.select("pool_rank", "item_id", "interaction_count", "avg_rating",
                                "popularity_score", "avg_rating_score", split_genres("genres").alias("g"))
-            .orderBy("pool_rank").limit(MAX_POOL + 1).collect())
-    if len(rows) > MAX_POOL:
-        raise ValueError(f"candidate pool exceeds {MAX_POOL} titles")
+            .orderBy("pool_rank").collect())
     vocab: dict[str, int] = {}
-    for r in rows:
-        for g in r["g"]:
-            vocab.setdefault(g, len(vocab))
-    matrix = np.zeros((len(vocab), len(rows)), dtype=np.float64)
-    for p, r in enumerate(rows):
-        for g in r["g"]:
-            matrix[vocab[g], p] += 1.0
+    genre_ids = [vocab.setdefault(g, len(vocab)) for r in rows for g in r["g"]]
     pop = np.array([r["popularity_score"] for r in rows], dtype=np.float64)
     rate = np.array([r["avg_rating_score"] for r in rows], dtype=np.float64)
     arrays = kernels.PoolArrays(
@@ -100,41 +129,49 @@ def pool_arrays(scored_pool: DataFrame) -> tuple[kernels.PoolArrays, list[str]]:
         avg_rating=np.array([r["avg_rating"] for r in rows], dtype=np.float64),
         popularity=pop, rating_score=rate,
         base=W_POPULARITY * pop + W_RATING * rate,
-        genre_matrix=matrix)
+        genre_ids=np.array(genre_ids, dtype=np.int64),
+        genre_counts=np.array([len(r["g"]) for r in rows], dtype=np.int64))
     return arrays, list(vocab)
 
 
+def seen_positions(interactions: DataFrame, pool_ids: DataFrame) -> DataFrame:
+    """(user_id, seen_pos): the pool positions of the titles each user has interacted with."""
+    return (interactions.select("user_id", "item_id").join(pool_ids, "item_id")
+            .groupBy("user_id").agg(F.collect_set("pos").alias("seen_pos")))
+
+
 def user_profiles(users: DataFrame, interactions: DataFrame, titles: DataFrame, pool_ids: DataFrame,
                   vocab: DataFrame) -> DataFrame:
-    """One row per user: seen pool positions and integer genre weights over the pool's genres.
-
-    pool_ids (item_id, pos) and vocab (genre, g) have at most MAX_POOL rows and
-    several genres per title, so both are broadcast with a proven bound.
-    """
-    seen = (interactions.select("user_id", "item_id").join(F.broadcast(pool_ids), "item_id")
-            .groupBy("user_id").agg(F.collect_set("pos").alias("seen_pos")))
-    sums = genre_sums(interactions, titles).join(F.broadcast(vocab), "genre", "left")
+    """One row per user: seen pool positions and integer genre weights over the pool's genres."""
+    sums = genre_sums(interactions, titles).join(vocab, "genre", "left")
     in_pool = F.col("g").isNotNull()
     prof = (sums.groupBy("user_id")
             .agg(F.collect_list(F.when(in_pool, F.col("g"))).alias("g_idx"),
                  F.collect_list(F.when(in_pool, F.col("weight"))).alias("g_w"),
                  F.sum("weight").alias("total")))
-    joined = users.join(seen, "user_id", "left").join(prof, "user_id", "left")
+    joined = users.join(seen_positions(interactions, pool_ids), "user_id", "left").join(prof, "user_id", "left")
     return spread(joined, "user_id")
 
 
+def interactions_of(interactions: DataFrame, users: DataFrame | None) -> DataFrame:
+    """The interactions of the given users only, before anything is aggregated (all without users)."""
+    return interactions if users is None else interactions.join(users.select("user_id"), "user_id", "left_semi")
+
+
 def _prepare(viewers: DataFrame, titles: DataFrame, interactions: DataFrame, candidates_limit: int,
              users: DataFrame | None):
+    """For every pool block: its broadcast arrays and the users' profiles."""
     spark = viewers.sparkSession
-    pool = item_scores(candidate_pool(item_stats(titles, interactions), candidates_limit))
-    arrays, vocab = pool_arrays(pool)
-    pool_ids = spark.createDataFrame([(int(i), p) for p, i in enumerate(arrays.item_id)],
-                                     "item_id bigint, pos int")
-    vocab_df = spark.createDataFrame([(g, i) for i, g in enumerate(vocab)], "genre string, g int")
+    scored = item_scores(candidate_pool(item_stats(titles, interactions), candidates_limit))
+    own = interactions_of(interactions, users)
     if users is None:
         users = viewers.select(F.col("id").alias("user_id"))
-    profiles = user_profiles(users, interactions, titles, pool_ids, vocab_df)
-    return spark.sparkContext.broadcast(arrays), profiles
+    for block in pool_blocks(scored, candidates_limit):
+        arrays, vocab = pool_arrays(block)
+        vocab_df = spark.createDataFrame([(g, i) for i, g in enumerate(vocab)], "genre string, g int")
+        profiles = user_profiles(users, own, titles, pool_positions(spark, arrays.item_id),
+                                 small_side(vocab_df, len(vocab)))
+        yield spark.sparkContext.broadcast(arrays), profiles
 
 
 def recommend_baseline(viewers: DataFrame, titles: DataFrame, interactions: DataFrame,
@@ -147,32 +184,36 @@ def recommend_baseline(viewers: DataFrame, titles: DataFrame, interactions: Data
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    bc, profiles = _prepare(viewers, titles, interactions, candidates_limit, users)
-
-    def run(batches):
-        return kernels.baseline_top_k(batches, bc.value, k)
-
-    return profiles.mapInArrow(run, RECS_SCHEMA)
-
 
-def unseen_candidates_with_match(viewers: DataFrame, titles: DataFrame, interactions: DataFrame,
-                                 candidates_limit: int = DEFAULT_CANDIDATES) -> DataFrame:
-    """(user_id, item_id, genre_match_score) for every viewer and unseen pool title."""
-    bc, profiles = _prepare(viewers, titles, interactions, candidates_limit, None)
-
-    def run(batches):
-        return kernels.baseline_candidates(batches, bc.value)
+    def best(arrays, profiles: DataFrame) -> DataFrame:
+        return profiles.mapInArrow(lambda batches: kernels.baseline_top_k(batches, arrays.value, k), RECS_SCHEMA)
 
-    return profiles.mapInArrow(run, CANDIDATES_SCHEMA)
+    lists = [best(*block) for block in _prepare(viewers, titles, interactions, candidates_limit, users)]
+    return best_of_blocks(lists, k, [F.floor(F.col("score") * kernels.SCORE_GRID + 0.5).desc()])
 
 
 def unseen_candidates(viewers: DataFrame, titles: DataFrame, interactions: DataFrame,
                       candidates_limit: int = DEFAULT_CANDIDATES) -> DataFrame:
     """(user_id, item_id): pool titles each viewer has not interacted with."""
-    return unseen_candidates_with_match(viewers, titles, interactions, candidates_limit).select("user_id", "item_id")
+    spark = viewers.sparkSession
+    users = viewers.select(F.col("id").alias("user_id"))
+
+    def unseen(block: DataFrame) -> DataFrame:
+        ids = np.array([r["item_id"] for r in block.select("item_id").collect()], dtype=np.int64)
+        item_id = spark.sparkContext.broadcast(ids)
+        seen = seen_positions(interactions, pool_positions(spark, ids))
+        return spread(users.join(seen, "user_id", "left"), "user_id").mapInArrow(
+            lambda batches: kernels.unseen_titles(batches, item_id.value), UNSEEN_SCHEMA)
+
+    pool = candidate_pool(item_stats(titles, interactions), candidates_limit)
+    return reduce(DataFrame.unionByName, [unseen(block) for block in pool_blocks(pool, candidates_limit)])
 
 
 def genre_match(viewers: DataFrame, titles: DataFrame, interactions: DataFrame,
                 candidates_limit: int = DEFAULT_CANDIDATES) -> DataFrame:
-    """(user_id, item_id, genre_match_score) for every unseen candidate pair."""
-    return unseen_candidates_with_match(viewers, titles, interactions, candidates_limit)
+    """(user_id, item_id, genre_match_score) for every viewer and unseen pool title."""
+    def matches(arrays, profiles: DataFrame) -> DataFrame:
+        return profiles.mapInArrow(lambda batches: kernels.baseline_candidates(batches, arrays.value), CANDIDATES_SCHEMA)
+
+    return reduce(DataFrame.unionByName, [
+        matches(*block) for block in _prepare(viewers, titles, interactions, candidates_limit, None)])

@@ -119,7 +119,7 @@ def test_block_size_does_not_change_rankings(monkeypatch):
     pool = kernels.PoolArrays(
         item_id=np.arange(1, 6, dtype=np.int64), interaction_count=np.array([5, 4, 3, 2, 1], dtype=np.int64),
         avg_rating=np.full(5, 3.0), popularity=pop, rating_score=np.full(5, 0.6), base=0.55 * pop + 0.25 * 0.6,
-        genre_matrix=np.array([[1.0, 0.0, 1.0, 0.0, 1.0], [0.0, 1.0, 1.0, 0.0, 0.0]]))
+        genre_ids=np.array([0, 1, 0, 1, 0]), genre_counts=np.array([1, 1, 2, 0, 1]))
     batch = pa.RecordBatch.from_pydict({
         "user_id": pa.array([1, 2, 3, 4], pa.int64()),
         "seen_pos": pa.array([[0], None, [1, 2], [0, 1, 2, 3, 4]], pa.list_(pa.int32())),
