@@ -168,7 +168,7 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     groups = connected_components(all_links, space)
     stars = 1
     while True:
-        stars *= 4
+        stars *= 16
         known = members.join(groups.withColumnRenamed("node", "id"), "id", "left") \
             .withColumn("component", F.coalesce("component", "id"))
         # A bucket is open while members that were no centre yet are in different groups. Its next centres
