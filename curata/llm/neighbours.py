@@ -21,17 +21,19 @@ from curata.llm.components import connected_components
 
 #: Vectors of a group at the start, at most about, and in how many ways they are grouped.
 FIRST_GROUP, FIRST_WAYS = 48, 6
+#: Vectors that are checked against every other one.
+AUDITED = 512
 
 
 def usable_vectors(embeddings: DataFrame, group: str | None = None) -> DataFrame:
     """id, part and the vector in unit length; without null, zero and partly null or non-finite vectors.
 
-    part is the value of the column group, within which vectors are compared; rows
-    without one are left out.
+    part is the length and the value of the column group, within which vectors are
+    compared; rows without a group are left out.
     """
     value = F.col("embedding").cast("array<double>")
     norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda total, x: total + x * x))
-    rows = embeddings.select(F.col("vec_id").cast("long").alias("id"), (F.col(group).cast("string") if group else F.lit("")).alias("part"), value.alias("v"))
+    rows = embeddings.select(F.col("vec_id").cast("long").alias("id"), F.concat(F.size(value).cast("string"), F.lit(":"), F.col(group).cast("string") if group else F.lit("")).alias("part"), value.alias("v"))
     largest = F.array_max(F.transform("v", F.abs))
     finite = ~F.exists("v", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     rows = rows.where("id IS NOT NULL AND part IS NOT NULL AND v IS NOT NULL").where(F.coalesce(finite, F.lit(False))).where(largest > 0)
@@ -167,6 +169,84 @@ def nearest_vectors(embeddings: DataFrame, queries: str, count: int = 5, beam: i
         "query AS query_id", "place + 1 AS rank", "x.id AS vec_id", "-x.far AS score")
 
 
+def _matrix(rows: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """id, n and v of the rows of a block."""
+    return rows.field("id").to_numpy(), rows.field("n").to_numpy(), np.stack([v.values.to_numpy() for v in rows.field("v")])
+
+
+def _block_pairs(rows: DataFrame, key: str, space: Workspace, block: int) -> DataFrame:
+    """Every two blocks (one, other) of the rows with an equal key, and each block with itself, once."""
+    sizes = rows.groupBy(key).agg(F.count("id").alias("size"))
+    dealt = rows.join(sizes, key).withColumn("block", F.expr(f"pmod(xxhash64(id), 1 + size div {block})"))
+    blocks = space.store(dealt.groupBy(key, "block").agg(F.collect_list(F.struct("id", "n", "v")).alias("rows")))
+    return blocks.selectExpr(key, "block AS first", "rows AS one").join(
+        blocks.selectExpr(key, "block AS second", "rows AS other"), key).where("first <= second").select("one", "other")
+
+
+def _joined(pairs: DataFrame, least: float) -> DataFrame:
+    """Links (a, b) that connect what links of at least that cosine connect in two blocks, one for each vector at most."""
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for one, other in zip(*batch.columns):
+                (mine, _, v), (others, _, w) = _matrix(one.values), _matrix(other.values)
+                ids, both = np.concatenate([mine, others]), np.concatenate([v, w])
+                linked = both @ both.T >= least
+                root, before = np.arange(len(ids)), None
+                while before is None or (root != before).any():
+                    before = root
+                    root = np.minimum(root, np.where(linked, root, len(ids)).min(1))
+                    root = root[root]
+                moved = ids != ids[root]
+                yield pa.RecordBatch.from_arrays([pa.array(ids[moved]), pa.array(ids[root][moved])], ["a", "b"])
+
+    return pairs.mapInArrow(join, "a long, b long")
+
+
+def _links(vectors: DataFrame, codes: DataFrame, space: Workspace, least: float, size: int, block: int) -> DataFrame:
+    """Links (a, b) of at least that cosine, enough to connect all vectors that such links connect.
+
+    A list that is full of links may lack others. Of two linked vectors, one list that
+    is not full tells of the link, so only vectors with full lists meet again, in longer
+    lists, until no list is full or comparing the rest with each other is less work.
+    """
+    links, left = None, codes
+    while True:
+        graph = neighbour_graph(left, space, size=size, rounds=7).where(f"near >= {least - 0.02}")
+        pairs = graph.join(vectors.select("id", "v"), "id").join(vectors.selectExpr("id AS other", "v AS w"), "other")
+        found = pairs.where(_dot("v", "w") >= least).selectExpr("id AS a", "other AS b")
+        links = found if links is None else links.union(found)
+        full = graph.groupBy("id").agg(F.count("other").alias("n")).where(f"n >= {size}")
+        left = space.store(left.join(full, "id", "left_semi"))
+        if left.count() <= 64 * size * size:
+            break
+        size *= 4
+    rest = vectors.join(left.select("id"), "id", "left_semi")
+    return space.store(links.union(_joined(_block_pairs(rest, "part", space, block), least)))
+
+
+def _missed_links(vectors: DataFrame, reached: DataFrame, least: float, turn: int) -> DataFrame:
+    """Links (a, b) between different groups, from comparing AUDITED of the vectors with all others."""
+    placed = vectors.join(reached.withColumnRenamed("node", "id"), "id", "left").select("id", "part", "v", F.coalesce("component", "id").alias("component"))
+    by_part: dict[str, list] = {}
+    for row in placed.orderBy(F.xxhash64("id", F.lit(turn))).limit(AUDITED).collect():
+        by_part.setdefault(row.part, []).append(row)
+    asked = {part: (np.array([r.id for r in rows]), np.array([r.component for r in rows]), np.array([r.v for r in rows])) for part, rows in by_part.items()}
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, components = batch.column(0).to_numpy(), batch.column(3).to_numpy()
+            parts = np.array(batch.column(1).to_pylist(), object)
+            for part, (queries, groups, wanted) in asked.items():
+                at = np.flatnonzero(parts == part)
+                if len(at):
+                    v = np.stack([batch.column(2)[int(i)].values.to_numpy() for i in at])
+                    row, query = np.nonzero((v @ wanted.T >= least) & (components[at][:, None] != groups))
+                    yield pa.RecordBatch.from_arrays([pa.array(ids[at][row]), pa.array(queries[query])], ["a", "b"])
+
+    return placed.mapInArrow(compare, "a long, b long")
+
+
 def group_near_vectors(embeddings: DataFrame, group: str = "label", least: float = 0.98, block: int = 512) -> DataFrame:
     """Groups of vectors that links of at least that cosine connect, within equal values of the column group.
 
@@ -175,38 +255,42 @@ def group_near_vectors(embeddings: DataFrame, group: str = "label", least: float
     (whether that is its own). Vectors that are null, zero, partly null or non-finite, or
     have no group, are linked with nothing.
 
-    The neighbour graph finds which vectors belong together. Where a list is full of links
-    it is saturated, so every group found is then compared as a whole in blocks, and only
-    counts leave the blocks.
+    Equal vectors are searched for as one. The neighbour graph finds which vectors belong
+    together, and is made anew with longer lists as long as a comparison of some vectors
+    with all others finds a link that it missed. Every group found is then compared as a
+    whole in blocks, and only counts leave the blocks.
     """
     space = Workspace(embeddings.sparkSession, "near-vectors")
-    vectors = space.store(usable_vectors(embeddings, group))
+    usable = space.store(usable_vectors(embeddings, group))
+    vectors = space.store(usable.groupBy("part", "v").agg(F.min("id").alias("id"), F.count("id").alias("n")).select("id", "part", "v", "n"))
     codes = space.store(_short(vectors))
-    graph = neighbour_graph(codes, space, size=12, rounds=7).where(f"near >= {least - 0.02}")
-    pairs = graph.join(vectors.select("id", "v"), "id").join(vectors.selectExpr("id AS other", "v AS w"), "other")
-    linked = space.store(pairs.where(_dot("v", "w") >= least).selectExpr("id AS a", "other AS b"))
-    reached = space.store(connected_components(linked, space))
-    sizes = reached.groupBy("component").agg(F.count("node").alias("n"))
-    members = (reached.join(sizes, "component").join(vectors.selectExpr("id AS node", "v"), "node")
-               .withColumn("part", F.expr(f"pmod(xxhash64(node), 1 + n div {block})")))
-    blocks = space.store(members.groupBy("component", "part").agg(F.collect_list(F.struct("node", "v")).alias("rows")))
+    linked, size, turn = _links(vectors, codes, space, least, 12, block), 12, 0
+    while True:
+        reached = space.store(connected_components(linked, space))
+        missed = space.store(_missed_links(vectors, reached, least, turn))
+        if missed.isEmpty():
+            break
+        size, turn = 2 * size, turn + 1
+        linked = linked.union(missed).union(_links(vectors, codes, space, least, size, block))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def matrix(rows: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
-            ids, values = rows.field("node").to_numpy(), rows.field("v")
-            return ids, np.stack([v.values.to_numpy() for v in values])
-
         for batch in batches:
             ids, links = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
             for one, other in zip(*batch.columns):
-                (mine, v), (others, w) = matrix(one.values), matrix(other.values)
+                (mine, n, v), (others, m, w) = _matrix(one.values), _matrix(other.values)
+                near = (v @ w.T >= least) & (mine[:, None] != others)
                 ids.append(mine)
-                links.append(((v @ w.T >= least) & (mine[:, None] != others)).sum(1))
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(ids)), pa.array(np.concatenate(links))], ["id", "n"])
-
-    met = blocks.select("component", F.col("rows").alias("one")).join(blocks.select("component", F.col("rows").alias("other")), "component")
-    counts = met.select("one", "other").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n_links"))
-    result = counts.join(reached.withColumnRenamed("node", "id"), "id")
+                links.append(near @ m)
+                if mine[0] != others[0]:  # two blocks, which meet only once
+                    ids.append(others)
+                    links.append(n @ near)
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(ids)), pa.array(np.concatenate(links))], ["first", "links"])
+
+    members = vectors.join(reached.withColumnRenamed("node", "id"), "id")
+    counts = _block_pairs(members, "component", space, block).mapInArrow(count, "first long, links long").groupBy("first").agg(F.sum("links").alias("links"))
+    result = (usable.join(vectors.withColumnRenamed("id", "first"), ["part", "v"]).select("id", "first", "n")
+              .join(counts, "first", "left").join(reached.withColumnRenamed("node", "first"), "first", "left")
+              .select("id", F.expr("n - 1 + coalesce(links, 0)").alias("n_links"), F.coalesce("component", "first").alias("component_id")))
     return embeddings.select(F.col("vec_id").cast("long").alias("vec_id")).join(result, F.col("vec_id") == F.col("id"), "left").select(
-        "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component", "vec_id").alias("component_id")) \
+        "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id")) \
         .withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True)))

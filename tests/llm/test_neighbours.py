@@ -47,6 +47,21 @@ def test_groups_equal_comparing_all_pairs(table):
     assert all(got[i] == (0, i, True) for i in range(9001, 9007))
 
 
+def test_crowds_of_copies_are_linked_with_each_other(spark):
+    rng = np.random.default_rng(5)
+    unit = lambda v: v / np.linalg.norm(v, axis=-1, keepdims=True)
+    rows = []
+    for label, noise in ((1, 0.0), (2, 1e-4)):  # equal copies, and copies that differ a little
+        one = unit(rng.normal(size=32))
+        aside = rng.normal(size=32)
+        aside = unit(aside - (aside @ one) * one)
+        for centre in (one, 0.985 * one + (1 - 0.985**2) ** 0.5 * aside):
+            rows += [(len(rows) + i, (centre + noise * rng.normal(size=32)).tolist(), label, "x") for i in range(60)]
+    got = group_near_vectors(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {(r.vec_id // 120, r.n_links, r.component_id) for r in got} == {(0, 119, 0), (1, 119, 120)}
+    assert sorted(r.vec_id for r in got if r.kept) == [0, 120]
+
+
 def test_tiny_tables(spark):
     few = spark.createDataFrame([(0, [1.0, 0.0], 1, "x"), (1, [1.0, 1.0], 1, "x")], SCHEMA)
     assert [(r.query_id, r.vec_id) for r in nearest_vectors(few, "vec_id = 0").collect()] == [(0, 1)]
