@@ -2,9 +2,11 @@
 
 Only the suffixes at minimiser positions are kept: places whose run of RUN words
 has the least hash of WINDOW neighbouring runs, so that two copies of a passage of
-RUN + WINDOW - 1 words or more keep the same places. Suffixes that begin alike are
-sorted by what follows, each is compared with its neighbour in that order, and the
-match is extended to the left and right on the whole texts.
+RUN + WINDOW - 1 words or more keep the same places. Places with the same run are
+brought together by the words around them: first those where all words that a
+shortest passage could reach are equal, then one of each such kind with others by
+every shortest passage that holds the run. Each place meets one of another document,
+and the match is extended to the left and right on the whole texts.
 """
 
 from __future__ import annotations
@@ -14,15 +16,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curata.llm.common import Workspace
 from curata.llm.near_text import _scramble, _WordHashes
 
 RUN, WINDOW = 20, 31
-#: Suffixes that begin alike are sorted in groups of about this size.
-GROUP = 2000
 
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -39,11 +39,17 @@ def _powers(base: int, size: int) -> np.ndarray:
     return np.cumprod(factors, dtype=np.uint64)
 
 
-def _run_hashes(words: np.ndarray, size: int) -> np.ndarray:
-    """Hashes of all runs of so many words: differences of one weighted running sum, shifted back to the text's start."""
+def _sums(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A weighted running sum of the words, and the factors that shift a part of it back to the text's start."""
     base = 0x9E3779B97F4A7C15
     total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * _powers(base, len(words)), dtype=np.uint64)])
-    return _scramble((total[size:] - total[:-size]) * _powers(pow(base, -1, 2**64), len(words) - size + 1))
+    return total, _powers(pow(base, -1, 2**64), len(words) + 1)
+
+
+def _span_hashes(sums: tuple[np.ndarray, np.ndarray], starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the words in the ranges [start, end)."""
+    total, back = sums
+    return _scramble((total[ends] - total[starts]) * back[starts])
 
 
 def _over_windows(values: np.ndarray, best) -> np.ndarray:
@@ -54,15 +60,37 @@ def _over_windows(values: np.ndarray, best) -> np.ndarray:
     return best(values[:len(values) - (WINDOW - size)], values[WINDOW - size:])
 
 
-def suffix_places(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Minimiser positions of a text and the hashes of the runs that begin there."""
-    if len(words) < RUN + WINDOW - 1:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    runs = _run_hashes(words, RUN)
+def suffix_places(words: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Minimiser positions of a text, the hashes of the runs that begin there, and of all words that a passage of min_words around could hold."""
+    if len(words) < min_words:
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint64)
+    sums = total, back = _sums(words)
+    runs = _scramble((total[RUN:] - total[:-RUN]) * back[:len(words) - RUN + 1])
     # A run is the least of some window if it equals the largest of the minima around it.
     minima = np.pad(_over_windows(runs, np.minimum), WINDOW - 1)
     places = np.flatnonzero(_over_windows(minima, np.maximum) == runs)
-    return places, runs[places]
+    starts = np.maximum(places + RUN - min_words, 0)
+    around = _span_hashes(sums, starts, np.minimum(places + min_words, len(words)))
+    return places, runs[places], _scramble(around + (places - starts).astype(np.uint64))
+
+
+def passages_around(words: np.ndarray, places: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all passages of min_words that hold the run at one of the places, and that place."""
+    starts = (places[:, None] + np.arange(RUN - min_words, 1)).ravel()
+    fits = (starts >= 0) & (starts + min_words <= len(words))
+    starts, held = starts[fits], np.repeat(places, min_words - RUN + 1)[fits]
+    # The place within the passage counts, as a run may occur in it twice.
+    return _scramble(_span_hashes(_sums(words), starts, starts + min_words) + (held - starts).astype(np.uint64)), held
+
+
+def _ends(rows: DataFrame, *keys: str) -> DataFrame:
+    """For equal keys, the places (id, place) of the smallest and the largest id."""
+    return rows.groupBy(*keys).agg(F.min(F.struct("id", "place")).alias("low"), F.max(F.struct("id", "place")).alias("high"))
+
+
+def _partners(rows: DataFrame, ends: DataFrame, *keys: str) -> DataFrame:
+    """Each place of rows with one of another document that has equal keys, if there is any."""
+    return rows.join(ends.where("low.id < high.id"), list(keys)).select("id", "place", F.expr("IF(id = low.id, high, low)").alias("other"))
 
 
 def shared_spans(one: np.ndarray, other: np.ndarray, seeds: list[tuple[int, int]], min_words: int) -> list[tuple[int, int]]:
@@ -108,28 +136,32 @@ def find_shared_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = _WordHashes()
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                words = word_hashes(text.as_py(), hashes)
-                by_run: dict[int, list[int]] = {}
-                for place, run in zip(*(x.tolist() for x in suffix_places(words))):
-                    by_run.setdefault(run, []).append(place)
-                for run, places in by_run.items():
-                    after = words[places[0] + RUN:places[0] + 2 * RUN]
-                    rows.append((run - 2**63, int(after[0] >> np.uint64(1)) if len(after) else 0,
-                                 int(_scramble(after).sum(dtype=np.uint64) >> np.uint64(1)), doc_id, places))
-            columns = list(zip(*rows)) or [[]] * 5
-            kinds = [pa.int64()] * 4 + [pa.list_(pa.int32())]
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["run", "following", "later", "id", "places"])
-
-    found = space.store(texts.mapInArrow(suffixes, "run long, following long, later long, id long, places array<int>"))
-    shared = found.groupBy("run").agg(F.count("id").alias("n"), F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    alike = found.join(shared.select("run", "n"), "run").withColumn("part", F.expr(f"pmod(xxhash64(id), 1 + n div {GROUP})"))
-    order = Window.partitionBy("run", "part").orderBy("following", "later", "id")
-    neighbour = alike.select("id", "places", F.lag(F.struct("id", "places")).over(order).alias("other")).where("id != other.id")
-    pairs = space.store(neighbour.selectExpr("least(id, other.id) AS a", "greatest(id, other.id) AS b",
-                                             "IF(id < other.id, places, other.places) AS at_a", "IF(id < other.id, other.places, places) AS at_b")
-                        .groupBy("a", "b").agg(F.collect_list(F.struct("at_a", "at_b")).alias("seeds")))
+            found = [suffix_places(word_hashes(text.as_py(), hashes), min_words) for text in batch.column(1)]
+            if found:
+                places, runs, around = map(np.concatenate, zip(*found))
+                ids = np.repeat(batch.column(0).to_numpy(), [len(x[0]) for x in found])
+                yield pa.RecordBatch.from_arrays([pa.array(runs.view(np.int64)), pa.array(around.view(np.int64)), pa.array(ids), pa.array(places.astype(np.int32))],
+                                                 ["run", "around", "id", "place"])
+
+    def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = _WordHashes()
+        for batch in batches:
+            for doc_id, places, text in zip(*batch.columns):
+                passage, held = passages_around(word_hashes(text.as_py(), hashes), places.values.to_numpy().astype(np.int64), min_words)
+                yield pa.RecordBatch.from_arrays([pa.array(passage.view(np.int64)), pa.array(np.full(len(held), doc_id.as_py(), np.int64)), pa.array(held.astype(np.int32))],
+                                                 ["passage", "id", "place"])
+
+    found = space.store(texts.mapInArrow(suffixes, "run long, around long, id long, place int"))
+    kinds = space.store(_ends(found, "run", "around"))
+    # Runs that several documents hold amid different words: one place of each kind, or two of different documents.
+    mixed = kinds.groupBy("run").agg(F.count("low").alias("n"), F.min("low.id").alias("least"), F.max("high.id").alias("most")).where("n > 1 AND least < most")
+    chosen = kinds.join(mixed, "run", "left_semi").select(F.explode(F.array("low", "high")).alias("x")).select("x.*")
+    chosen = chosen.groupBy("id").agg(F.collect_set("place").alias("places")).join(texts, "id").select("id", "places", "text")
+    held = space.store(chosen.mapInArrow(passages, "passage long, id long, place int"))
+    met = _partners(found, kinds, "run", "around").union(_partners(held, _ends(held, "passage"), "passage"))
+    pairs = space.store(met.selectExpr("least(id, other.id) AS a", "greatest(id, other.id) AS b",
+                                       "IF(id < other.id, place, other.place) AS at_a", "IF(id < other.id, other.place, place) AS at_b")
+                        .groupBy("a", "b").agg(F.collect_set(F.struct("at_a", "at_b")).alias("seeds")))
     both = (pairs.join(texts.withColumnsRenamed({"id": "a", "text": "text_a"}), "a")
             .join(texts.withColumnsRenamed({"id": "b", "text": "text_b"}), "b").select("a", "b", "text_a", "text_b", "seeds"))
 
@@ -140,11 +172,9 @@ def find_shared_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
             for a, b, text_a, text_b, seeds in zip(*batch.columns):
                 ids, sides = (a.as_py(), b.as_py()), (text_a.as_py(), text_b.as_py())
                 words = [word_hashes(text, hashes) for text in sides]
-                # Each place of one text meets the first of the other: enough to cover all copies in both.
                 places = [(s["at_a"], s["at_b"]) for s in seeds.as_py()]
                 for me in (0, 1):
-                    starts = [(p, pair[1 - me][0]) for pair in places for p in pair[me]]
-                    spans = shared_spans(words[me], words[1 - me], starts, min_words)
+                    spans = shared_spans(words[me], words[1 - me], [(pair[me], pair[1 - me]) for pair in places], min_words)
                     if spans:
                         chars = [m.span() for m in _WORD.finditer(sides[me])]
                         rows += [(ids[me], chars[s][0], chars[e - 1][1], e - s, ids[1 - me]) for s, e in spans]

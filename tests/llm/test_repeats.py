@@ -24,3 +24,13 @@ def test_finds_every_copy_of_long_passages_only(spark):
         assert r.doc_id != r.other_doc_id
     assert got == want
     assert find_shared_passages(docs.limit(0)).count() == 0
+
+
+def test_passages_around_a_common_notice(spark):
+    rng = random.Random(4)
+    fresh = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    notice, before = fresh(40), [fresh(10) for _ in range(8)]
+    texts = [fresh(60) + (before[i % 1500] if i % 1500 < 8 else fresh(10)) + notice + fresh(60) for i in range(3000)]
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id long, text string")
+    want = {(i, i + 1500, 50) for i in range(8)} | {(i + 1500, i, 50) for i in range(8)}
+    assert {(r.doc_id, r.other_doc_id, r.n_words) for r in find_shared_passages(docs).collect()} == want
