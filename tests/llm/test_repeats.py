@@ -34,3 +34,17 @@ def test_passages_around_a_common_notice(spark):
     docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id long, text string")
     want = {(i, i + 1500, 50) for i in range(8)} | {(i + 1500, i, 50) for i in range(8)}
     assert {(r.doc_id, r.other_doc_id, r.n_words) for r in find_shared_passages(docs).collect()} == want
+
+
+def test_passages_around_the_second_place_of_a_run(spark):
+    rng = random.Random(6)
+    fresh = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    rows, want = [], set()
+    for pair in range(8):
+        phrase, left, right = fresh(44), fresh(3), fresh(3)
+        for doc_id in (2 * pair, 2 * pair + 1):
+            before = " ".join(fresh(40) + phrase + fresh(40)) + " "
+            rows.append((doc_id, before + " ".join(left + phrase + right + fresh(40))))
+            want.add((doc_id, len(before), 50))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {(r.doc_id, r.start_char, r.n_words) for r in find_shared_passages(docs).collect()} == want
