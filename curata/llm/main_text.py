@@ -1,7 +1,8 @@
 """Main text of web pages by the distribution of their text over blocks.
 
 A page becomes lines, one for each block of text. Blocks inside menus, footers,
-adverts and the like weigh nothing, nor do links. The weights, summed over a
+adverts and the like weigh nothing, nor do links. What an article or main element
+holds besides is kept whole. On pages without one, the weights, summed over a
 sliding window of lines, surge where the article begins and dive to nothing
 where it ends; the text between is kept.
 """
@@ -25,10 +26,11 @@ MAIN_SHARE = 0.2
 
 #: Elements that never hold article text.
 NOISE_ELEMENTS = {"nav", "footer", "aside", "form", "button", "select", "noscript", "iframe", "template", "svg", "dialog", "menu", "head"}
-#: Words in class, id or role that mark such elements.
+#: Names in class, id or role that mark such elements, alone or joined with each other and with words for a place.
 NOISE_WORDS = {"ad", "ads", "advert", "advertisement", "sponsored", "promo", "banner", "cookie", "cookies", "consent", "notice", "alert",
                "popup", "modal", "newsletter", "subscribe", "menu", "nav", "navbar", "navigation", "breadcrumb", "breadcrumbs", "sidebar",
                "footer", "complementary", "contentinfo", "comment", "comments", "share", "sharing", "social", "related", "widget"}
+PLACE_WORDS = {"site", "page", "main", "top", "bottom", "left", "right", "box", "bar", "block", "container", "wrapper", "area", "section", "list"}
 #: Elements that do not end a block.
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label",
           "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
@@ -43,28 +45,61 @@ _LABELS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"
 _WORD = re.compile(r"[a-z]+")
 
 
-def _is_noise(name: str, attributes: str, in_article: bool) -> bool:
-    if name in NOISE_ELEMENTS or name == "header" and not in_article:
-        return True
-    if not attributes or name in ("html", "body", "article", "main"):
+def _is_marked(name: str, attributes: str) -> bool:
+    """Whether class, id or role say that the element holds no article text."""
+    if not attributes or name in VOID or name in ("html", "body", "article", "main"):
         return False
-    return any(NOISE_WORDS.intersection(_WORD.findall("".join(label).lower())) for label in _LABELS.findall(attributes))
-
-
-def text_blocks(page: str) -> list[tuple[str, int]]:
-    """The page's blocks in order as (text, weight); text that is no article text is an empty block of weight 0."""
-    blocks: list[tuple[str, int]] = []
+    for label in _LABELS.findall(attributes):
+        for token in "".join(label).lower().split():
+            words = set(_WORD.findall(token))
+            if words & NOISE_WORDS and words <= NOISE_WORDS | PLACE_WORDS:
+                return True
+    return False
+
+
+def _large_elements(page: str) -> set[int]:
+    """Where marked elements begin that hold more than half of the page's text outside links and menus."""
+    opened: dict[str, list[tuple[int, int]]] = {}  # by name: where a marked element begins (or -1), and the text before it
+    held: list[tuple[int, int]] = []
+    total = at = hidden = 0
+    for found in _MARKUP.finditer(page):
+        if not hidden:
+            total += len(page[at:found.start()].strip())
+        at = found.end()
+        name = (found["name"] or "").lower()
+        if not name or name in VOID:
+            continue
+        if name == "a" or name in NOISE_ELEMENTS:
+            hidden = max(hidden + (-1 if found["end"] else 1), 0)
+        elif not found["end"]:
+            opened.setdefault(name, []).append((found.start() if _is_marked(name, found["attributes"]) else -1, total))
+        elif opened.get(name):
+            start, before = opened[name].pop()
+            if start >= 0:
+                held.append((start, total - before))
+    held += [(start, total - before) for rest in opened.values() for start, before in rest if start >= 0]
+    return {start for start, size in held if 2 * size > total}
+
+
+def text_blocks(page: str) -> list[tuple[str, int, bool]]:
+    """The page's blocks in order as (text, weight, whether in an article or main element).
+
+    Text that is no article text is an empty block of weight 0.
+    """
+    blocks: list[tuple[str, int, bool]] = []
+    large = _large_elements(page)
     parts: list[str] = []
     linked = 0  # characters of links in the block
     noise, depth = "", 0  # the outermost element that holds no article text, and how many of its name are open
-    in_article = in_link = False
+    articles = 0  # article and main elements that are open
+    in_link = marked = False
 
     def close() -> None:
         nonlocal linked
         if parts:
             text = " ".join(html.unescape("".join(parts)).split())
             if text:
-                blocks.append((text, max(len(text) - linked, 0)))
+                blocks.append((text, max(len(text) - linked, 0), articles > 0))
             parts.clear()
         linked = 0
 
@@ -77,25 +112,26 @@ def text_blocks(page: str) -> list[tuple[str, int]]:
         name = (found["name"] or "").lower()
         if not name:
             continue
-        if name in ("article", "main"):
+        if name in ("article", "main") and not (noise and marked):
             close()
-            in_article, noise = not found["end"], ""
+            articles, noise = max(articles + (-1 if found["end"] else 1), 0), ""
         elif noise:
             if name == noise:
                 depth += -1 if found["end"] else 1
                 if not depth:
                     noise = ""
-                    blocks.append(("", 0))
-        elif not found["end"] and name not in VOID and _is_noise(name, found["attributes"], in_article):
+                    blocks.append(("", 0, False))
+        elif not found["end"] and (name in NOISE_ELEMENTS or name == "header" and not articles
+                                   or found.start() not in large and _is_marked(name, found["attributes"])):
             close()
-            noise, depth = name, 1
+            noise, depth, marked = name, 1, name not in NOISE_ELEMENTS
         elif name == "a":
             in_link = not found["end"]
         elif name == "br":
             parts.append(" ")
         elif name not in INLINE:
             close()
-            blocks += [("", 0)] if name == "hr" else []
+            blocks += [("", 0, False)] if name == "hr" else []
     if not noise and at < len(page):
         parts.append(page[at:])
     close()
@@ -105,9 +141,11 @@ def text_blocks(page: str) -> list[tuple[str, int]]:
 def main_text(page: str | None) -> str:
     """The article of a page, its blocks joined by an empty line; an empty text where there is none."""
     blocks = text_blocks(page or "")
+    if any(inside and text for text, _, inside in blocks):
+        return "\n\n".join(text for text, _, inside in blocks if inside and text)
     stretches: list[list[int]] = []  # weight, first and last line
     last = -WINDOW - 1  # the last line with a weight
-    for line, (_, weight) in enumerate(blocks):
+    for line, (_, weight, _) in enumerate(blocks):
         if weight:
             if line - last > WINDOW:  # the windows between them sum to nothing: a dive, then a surge
                 stretches.append([0, line, line])
@@ -115,7 +153,7 @@ def main_text(page: str | None) -> str:
             stretches[-1][2] = last = line
     heaviest = max((weight for weight, *_ in stretches), default=0)
     kept = [text for weight, first, end in stretches if weight >= MAIN_SHARE * heaviest
-            for text, _ in blocks[first:end + 1] if text]
+            for text, *_ in blocks[first:end + 1] if text]
     return "\n\n".join(kept)
 
 

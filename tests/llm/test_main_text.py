@@ -20,6 +20,14 @@ def test_far_and_light_stretches_are_left_out():
     assert main_text(f"<div>Hello</div>{far}{body}{far}<div>Imprint</div>") == ("Long text of the page. " * 20).strip()
 
 
+def test_names_that_only_contain_a_noise_word():
+    text = "Long text of the page. " * 20
+    want = text.strip()
+    assert main_text(f'<div class="layout with-sidebar"><p>{text}</p><div class="sidebar">Read also</div></div>') == want
+    assert main_text(f'<div class="sidebar"><p>{text}</p><div class="site-footer">Imprint</div></div>') == want
+    assert main_text('<article><section id="related-work"><p>One</p></section><div class="social-science">Two</div></article>') == "One\n\nTwo"
+
+
 def test_odd_pages():
     assert main_text(None) == main_text("") == main_text("<nav><p>x</p></nav>") == main_text("<p> &nbsp; </p>") == ""
     assert main_text("plain text, 1 < 2") == "plain text, 1 < 2"
