@@ -28,6 +28,13 @@ def test_names_that_only_contain_a_noise_word():
     assert main_text('<article><section id="related-work"><p>One</p></section><div class="social-science">Two</div></article>') == "One\n\nTwo"
 
 
+def test_an_article_is_kept_whole():
+    links = "".join(f"<li><a href='/{i}'>Source {i}</a></li>" for i in range(4))
+    page = f"<article><h1><a href='/'>Headline</a></h1><p>{'long ' * 1000}</p><ul>{links}</ul><p>Last section</p></article><p>Imprint</p>"
+    got = main_text(page).split("\n\n")
+    assert got[0] == "Headline" and got[2:] == ["Source 0", "Source 1", "Source 2", "Source 3", "Last section"]
+
+
 def test_odd_pages():
     assert main_text(None) == main_text("") == main_text("<nav><p>x</p></nav>") == main_text("<p> &nbsp; </p>") == ""
     assert main_text("plain text, 1 < 2") == "plain text, 1 < 2"
