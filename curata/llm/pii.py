@@ -21,8 +21,16 @@ from curata.llm.common import map_rows
 
 #: Given names by script and gender. A name's surrogate comes from its own list.
 GIVEN_NAMES = {
-    ("latin", "f"): ["Alice", "Anna", "Clara", "Emily", "Emma", "Eva", "Jane", "Julia", "Laura", "Linda", "Maria", "Mary", "Olivia", "Sarah", "Sofia", "Susan"],
-    ("latin", "m"): ["Carlos", "Daniel", "David", "Hans", "James", "John", "Juan", "Lucas", "Michael", "Paul", "Peter", "Pierre", "Robert", "Thomas", "Walter", "William"],
+    ("latin", "f"): ["Alice", "Anna", "Clara", "Emily", "Emma", "Eva", "Jane", "Julia", "Laura", "Linda", "Maria", "Mary", "Olivia", "Sarah", "Sofia", "Susan",
+                     "Aisha", "Amanda", "Amina", "Ana", "Andrea", "Angela", "Anita", "Anne", "Barbara", "Carmen", "Caroline", "Catherine", "Charlotte", "Chloe",
+                     "Christine", "Deborah", "Elena", "Elizabeth", "Fatima", "Hannah", "Helen", "Ingrid", "Isabella", "Jennifer", "Jessica", "Karen", "Katharina",
+                     "Layla", "Leila", "Lucia", "Margaret", "Marie", "Mei", "Michelle", "Nancy", "Nicole", "Patricia", "Priya", "Rebecca", "Sabine", "Sophie",
+                     "Stephanie", "Ursula", "Victoria", "Yasmin", "Yuki", "Zeynep"],
+    ("latin", "m"): ["Carlos", "Daniel", "David", "Hans", "James", "John", "Juan", "Lucas", "Michael", "Paul", "Peter", "Pierre", "Robert", "Thomas", "Walter", "William",
+                     "Abdullah", "Adam", "Ahmed", "Alexander", "Ali", "Andrew", "Anthony", "Antonio", "Arjun", "Benjamin", "Brian", "Charles", "Christopher",
+                     "Diego", "Edward", "Fernando", "François", "George", "Hassan", "Henry", "Hiroshi", "Ibrahim", "Jean", "Jorge", "Joseph", "José", "Jürgen",
+                     "Kevin", "Klaus", "Luis", "Matthew", "Mehmet", "Miguel", "Mohamed", "Mohammed", "Muhammad", "Omar", "Patrick", "Pedro", "Rajesh", "Richard",
+                     "Samuel", "Stefan", "Steven", "Timothy", "Wei", "Wolfgang", "Yusuf"],
     ("cyrillic", "f"): ["Анна", "Екатерина", "Елена", "Ирина", "Мария", "Наталья", "Ольга", "Татьяна"],
     ("cyrillic", "m"): ["Александр", "Алексей", "Андрей", "Дмитрий", "Иван", "Михаил", "Николай", "Сергей"],
 }
@@ -34,7 +42,17 @@ ALPHABETS = ["0123456789", "abcdefghijklmnopqrstuvwxyz", "àáâãäåæçèéê
 SOUNDS = ["aeiou", "bcdfghjklmnpqrstvwxyz", "àáâãäåæèéêëìíîïòóôõöøùúûüý", "çñ", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "йъь"]
 HEX = ["0123456789abcdef"]
 
+#: Titles before a surname, and words before or after a full name, that tell of a person.
+TITLES = r"(?:Mrs?|Ms|Dr|Prof|Herr|Frau|Señora?|Monsieur|Madame)\b\.?"
+BEFORE = r"(?:[Nn]ame(?:[ ]is|:)|[Nn]amed|[Cc]ontact|[Dd]ear|[Rr]egards,|[Ss]incerely,|[Ss]igned)"
+AFTER = r"(?:said|says|wrote|writes|told|asked|replied|called|phoned|emailed|added|explained)\b"
+#: Words that begin sentences, and so are no surname after a full stop, nor the start of a name.
+STARTS = (r"(?:The|Then|There|These|They|This|That|Those|It|Its|He|She|We|You|If|In|On|At|As|An|And|But|For|From|So|To|When|Where|What|Who|How|Why|My|Our|Your|His|Her"
+          r"|Sir|Madam|Der|Die|Das|Ein|Eine|Es|Er|Sie|Wir|Und|Aber|Le|La|Les|Un|Une|Il|Elle|El|Los|Las|Una|Он|Она|Это|Мы|Но|На|По)\b")
+
 _GIVEN = "|".join(name for names in GIVEN_NAMES.values() for name in names)
+_CAPITAL = rf"(?!{STARTS})[^\W\d_a-zа-яß-ÿ][^\W\d_]+(?:-[^\W\d_]+)?"
+_INITIAL = r"[A-ZА-Я]\."
 _ENTITY = re.compile(rf"""
     (?<![\w.%+-])(?P<email>[\w.%+-]{{1,64}}@\w[\w-]*(?:\.\w[\w-]*)+)
   | \b(?i:token|secret|password|passwd|pwd|api[_ -]?key|access[_ -]?key|private[_ -]?key)["']?\s*[:=]\s*["']?
@@ -45,10 +63,16 @@ _ENTITY = re.compile(rf"""
   | (?<!\w)(?P<iban>[A-Z]{{2}}\d{{2}}(?:[ ]?[A-Z0-9]{{4}}){{3,7}}(?:[ ]?[A-Z0-9]{{1,3}})?)(?!\w)
   | (?<!\w)(?P<card>\d(?:[ -]?\d){{12,18}})(?!\w)
   | (?<![\w-])(?P<ssn>\d{{3}}-\d{{2}}-\d{{4}})(?![\w-])
-  | \b(?P<name>(?:{_GIVEN})(?:[ ][^\W\d_a-zа-я][^\W\d_]+(?:-[^\W\d_]+)?)?)\b
+  | \b(?=[^\W\d_a-zа-я])(?:
+        (?P<name>(?:{_GIVEN})\b(?:(?:[ ](?:{_INITIAL}|(?:{_GIVEN})\b)){{0,3}}[ ]{_CAPITAL})?)\b
+      | {TITLES}[ ](?P<name_titled>(?:{_INITIAL}[ ]?){{0,3}}{_CAPITAL}(?:[ ]{_CAPITAL})?)\b
+      | (?P<name_initials>(?:{_INITIAL}(?:[ ]?{_INITIAL}){{1,2}}|(?<=[a-zа-я,;:(][ ]){_INITIAL})[ ]{_CAPITAL})\b
+      | (?P<name_acting>(?:{_CAPITAL}[ ](?:{_INITIAL}[ ])?|{_INITIAL}[ ]){_CAPITAL})(?=[ ]{AFTER}))
+  | \b{BEFORE}[ ](?P<name_told>{_CAPITAL}[ ](?:{_INITIAL}[ ])?{_CAPITAL})\b
 """, re.VERBOSE)
 #: A text without any of these holds no entity.
-_HINT = re.compile(rf"[0-9@]|\b(?:{_GIVEN})\b")
+_HINT = re.compile(rf"[0-9@]|\b(?=[^\W\d_a-zа-я])(?:(?:{_GIVEN})\b|{TITLES}|{_INITIAL}[ ])|\b(?:{BEFORE}|{AFTER})".replace("[ ]", " "))
+_NAME_PART = re.compile(r"[^\W\d_]+(?:-[^\W\d_]+)?")
 
 
 class Surrogates:
@@ -116,12 +140,20 @@ class Surrogates:
         return ".".join(str(x) for half in halves for x in divmod(half, 256))
 
     def _name(self, text: str) -> str:
-        given, space, family = text.partition(" ")
-        names = _LIST_OF[given.lower()]
-        shift = 1 + self._number("given", 0, len(names), len(names) - 1)
-        new = names[(names.index(given) + shift) % len(names)]
-        ending = next((e for e in ("ская", "ский", "ова", "ева", "ина") if family.endswith(e)), "")
-        return new + space + self.permute("family" + ending, family[:len(family) - len(ending)], SOUNDS) + ending
+        """Each part by itself, so that a surname has the same surrogate wherever it stands."""
+        return _NAME_PART.sub(lambda part: self._name_part(part[0]), text)
+
+    def _name_part(self, part: str) -> str:
+        names = _LIST_OF.get(part.lower(), ())
+        if part in names:
+            return names[(names.index(part) + 1 + self._number("given", 0, len(names), len(names) - 1)) % len(names)]
+        ending = next((e for e in ("ская", "ский", "ова", "ева", "ина") if part.endswith(e)), "")
+        start = new = part[:len(part) - len(ending)]
+        for _ in range(9):  # a part is hardly ever its own surrogate that often
+            new = self.permute("family" + ending, new, SOUNDS)
+            if new != start:
+                break
+        return new + ending
 
     def of(self, kind: str, text: str) -> str:
         """The surrogate of an entity; an entity is never its own surrogate."""
@@ -147,11 +179,21 @@ def replace_entities(text: str, surrogates: Surrogates) -> tuple[str, list[dict]
     """The text with surrogates, and where they stand in it: kind, start and end.
 
     Should a surrogate equal another entity that the same text mentions, it is
-    made anew from itself until it stands for one entity only.
+    made anew from itself until it stands for one entity only. A part of a name
+    that was found is replaced wherever else the text mentions it.
     """
     if not _HINT.search(text):
         return text, []
-    found = [(m.lastgroup, *m.span(m.lastgroup)) for m in _ENTITY.finditer(text)]
+    found = [(m.lastgroup.partition("_")[0], *m.span(m.lastgroup)) for m in _ENTITY.finditer(text)]
+    parts = {part for kind, start, end in found if kind == "name" for part in _NAME_PART.findall(text[start:end]) if len(part) > 1}
+    if parts:
+        taken, mentions = 0, []
+        for m in _NAME_PART.finditer(text):
+            while taken < len(found) and found[taken][2] <= m.start():
+                taken += 1
+            if m[0] in parts and (taken == len(found) or m.end() <= found[taken][1]):
+                mentions.append(("name", *m.span()))
+        found = sorted(found + mentions, key=lambda x: x[1])
     originals = {text[start:end].lower() for _, start, end in found}
     out, spans, at, size = [], [], 0, 0
     for kind, start, end in found:
@@ -169,8 +211,9 @@ def replace_personal_data(docs: DataFrame, key: str = "surrogates") -> DataFrame
     """All columns of docs with surrogates in text, and replaced, an array of (kind, start, end) in the new text.
 
     Finds e-mail addresses, phone, card, bank account and social security numbers,
-    IP addresses, passwords and access tokens, and names that begin with a listed
-    given name. Keep key secret where the surrogates must not be reversed. Null and
+    IP addresses, passwords and access tokens, and names of persons: by a listed given
+    name, a title, initials, or words around that tell of a person, and then wherever
+    the text mentions a part of them again. Keep key secret where the surrogates must not be reversed. Null and
     empty texts stay as they are, with an empty array.
     """
 

@@ -28,6 +28,17 @@ def test_every_kind_is_found_and_keeps_its_form():
                 assert kind == "secret" or form(made.pop()) == form(entity)
 
 
+def test_names_are_found_by_several_cues_and_in_later_mentions():
+    for text, gone in (("we met Fatima Khan there", "Fatima Khan"), ("see John A. Smith, please", "John A. Smith"), ("ask Dr. Okonkwo today", "Okonkwo"),
+                       ("written by J. R. Okafor", "Okafor"), ("and J. Okafor", "Okafor"), ("J. Okafor wrote", "Okafor"), ("Zanele Mokoena said no", "Zanele Mokoena"), ("my name is Zanele Mokoena", "Zanele Mokoena")):
+        new, spans = replace_entities(text, Surrogates("k"))
+        assert spans and not any(part in new for part in gone.split() if len(part) > 2), new
+    new, spans = replace_entities("Anna Smith called. Smith said", Surrogates("k"))
+    family = new.split()[1]
+    assert family != "Smith" and new.split()[3] == family and len(spans) == 2
+    assert replace_entities("It was plan B. Then we left for New York. E. Otherwise not.", Surrogates("k"))[1] == []
+
+
 def test_clean_texts_stay():
     for text in CLEAN:
         assert replace_entities(text, Surrogates("k")) == (text, [])
