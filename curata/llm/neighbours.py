@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curata.llm.common import Workspace
@@ -92,8 +92,8 @@ def _introduced(groups: DataFrame, codes: DataFrame, best: int) -> DataFrame:
 
 def _nearest(edges: DataFrame, size: int) -> DataFrame:
     best = edges.groupBy("id", "other").agg(F.max("near").alias("near"))
-    lists = best.groupBy("id").agg(F.slice(F.sort_array(F.collect_list(F.struct("near", "other")), asc=False), 1, size).alias("list"))
-    return lists.select("id", F.inline("list")).select("id", "other", "near")
+    lists = best.groupBy("id").agg(F.slice(F.sort_array(F.collect_list(F.struct((-F.col("near")).alias("far"), "other"))), 1, size).alias("list"))
+    return lists.select("id", F.inline("list")).selectExpr("id", "other", "-far AS near")
 
 
 def neighbour_graph(codes: DataFrame, space: Workspace, size: int = 24, rounds: int = 6) -> DataFrame:
@@ -127,42 +127,48 @@ def nearest_vectors(embeddings: DataFrame, queries: str, count: int = 5, beam: i
     query_id, rank (from 1), vec_id and score, the exact cosine in double precision, ties
     to the smaller vec_id. Null, zero, and partly null or non-finite vectors take no part.
     The search goes on until the nearest beam vectors found have all been asked for their
-    neighbours, step of them in each round.
+    neighbours, step of them in each round. Equal vectors are searched for as one, of
+    which the smallest ids are ranked.
     """
     space = Workspace(embeddings.sparkSession, "neighbours")
-    vectors = space.store(usable_vectors(embeddings))
+    usable = space.store(usable_vectors(embeddings))
+    equal = Window.partitionBy("part", "v").orderBy("id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    copies = space.store(usable.select("*", F.row_number().over(equal).alias("place"), F.min("id").over(equal).alias("first")).where(f"place <= {count + 1}"))
+    vectors = copies.where("place = 1").select("id", "part", "v")
     codes = space.store(_short(vectors))
     graph = neighbour_graph(codes, space)
     both = graph.select("id", "other").union(
         graph.join(graph.groupBy("other").agg(F.count("id").alias("n")), "other").where("pmod(xxhash64(id, other), n) < 48").selectExpr("other AS id", "id AS other"))
     links = space.store(both.groupBy("id").agg(F.collect_set("other").alias("next")))
     asked = space.store(embeddings.where(queries).select(F.col("vec_id").cast("long").alias("query")).distinct()
-                        .join(codes.select(F.col("id").alias("query"), F.col("code").alias("wanted")), "query"))
+                        .join(usable.withColumnRenamed("id", "query"), "query").join(vectors.withColumnRenamed("id", "start"), ["part", "v"])
+                        .join(codes.select(F.col("id").alias("start"), F.col("code").alias("wanted")), "start").select("query", "start", "wanted"))
 
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 value = np.einsum("ij,ij->i", _unit(batch.column(2).to_pylist()), _unit(batch.column(3).to_pylist()))
-                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(value, pa.float32())], ["query", "id", "near"])
+                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(-value, pa.float32())], ["query", "id", "far"])
 
     # A beam is the nearest vectors found so far, and whether each was asked for its neighbours.
-    beams = space.store(asked.select("query", F.array(F.struct(F.lit(2.0).cast("float").alias("near"), F.col("query").alias("id"), F.lit(False).alias("done"))).alias("beam")))
+    beams = space.store(asked.select("query", F.array(F.struct(F.lit(-2.0).cast("float").alias("far"), F.col("start").alias("id"), F.lit(False).alias("done"))).alias("beam")))
     while True:
         ahead = beams.select("query", F.explode(F.slice(F.filter("beam", lambda x: ~x["done"]), 1, step)).alias("x")).selectExpr("query", "x.id AS id")
         met = ahead.join(links, "id").groupBy("query").agg(F.array_distinct(F.flatten(F.collect_list("next"))).alias("met"))
         fresh = (met.join(beams, "query").join(asked, "query")
                  .select("query", "wanted", F.explode(F.array_except("met", "beam.id")).alias("id")).join(codes.select("id", "code"), "id")
-                 .select("query", "id", "wanted", "code").mapInArrow(near, "query long, id long, near float"))
-        found = fresh.groupBy("query").agg(F.collect_list(F.struct("near", "id", F.lit(False).alias("done"))).alias("found"))
+                 .select("query", "id", "wanted", "code").mapInArrow(near, "query long, id long, far float"))
+        found = fresh.groupBy("query").agg(F.collect_list(F.struct("far", "id", F.lit(False).alias("done"))).alias("found"))
         gone = F.slice(F.filter("beam", lambda x: ~x["done"]), 1, step)["id"]
         marked = beams.withColumn("gone", gone).withColumn("beam", F.transform("beam", lambda x: F.struct(
-            x["near"].alias("near"), x["id"].alias("id"), (x["done"] | F.array_contains("gone", x["id"])).alias("done"))))
+            x["far"].alias("far"), x["id"].alias("id"), (x["done"] | F.array_contains("gone", x["id"])).alias("done"))))
         beams = space.store(marked.join(found, "query", "left").select("query", F.slice(F.sort_array(
-            F.concat("beam", F.coalesce("found", F.slice("beam", 1, 0))), asc=False), 1, beam).alias("beam")))
+            F.concat("beam", F.coalesce("found", F.slice("beam", 1, 0)))), 1, beam).alias("beam")))
         if beams.where(F.exists("beam", lambda x: ~x["done"])).isEmpty():
             break
-    exact = (beams.select("query", F.explode(F.slice("beam.id", 1, 1 + 8 * count)).alias("id")).where("id != query")
-             .join(vectors.select("id", "v"), "id").join(vectors.selectExpr("id AS query", "v AS wanted"), "query")
+    last = F.element_at("beam", F.least(F.size("beam"), F.lit(1 + 8 * count)))["far"]  # all that tie with it are ranked
+    exact = (beams.withColumn("last", last).select("query", "last", F.explode("beam").alias("x")).where("x.far <= last").selectExpr("query", "x.id AS first")
+             .join(copies.select("first", "id", "v"), "first").where("id != query").join(usable.selectExpr("id AS query", "v AS wanted"), "query")
              .select("query", "id", _dot("v", "wanted").alias("score")))
     ranked = exact.groupBy("query").agg(F.slice(F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("far"), "id"))), 1, count).alias("best"))
     return ranked.select("query", F.posexplode("best").alias("place", "x")).selectExpr(

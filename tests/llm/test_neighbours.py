@@ -32,6 +32,12 @@ def test_search_finds_the_nearest(table):
     assert hits >= 0.95 * len(got)
 
 
+def test_smallest_ids_of_many_copies(spark):
+    rows = [(i, [1.0, 2.0, 3.0], 1, "x") for i in range(400)] + [(400 + i, [1.0, -float(i), 1.0], 1, "x") for i in range(20)]
+    got = nearest_vectors(spark.createDataFrame(rows, SCHEMA), "vec_id IN (2, 399)").collect()
+    assert {(r.query_id, r["rank"], r.vec_id) for r in got} == {(2, i + 1, v) for i, v in enumerate((0, 1, 3, 4, 5))} | {(399, i + 1, i) for i in range(5)}
+
+
 def test_groups_equal_comparing_all_pairs(table):
     vectors, labels, frame = table
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
