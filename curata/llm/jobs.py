@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curata.llm import bpe, lines, main_text, near_text, neighbours, packing, pii, quality, repeats
+from curata.llm import bpe, contamination, lines, main_text, near_text, neighbours, packing, pii, quality, repeats
 from curata.sources.store import read_parquet
 
 #: Documents whose labels no model learns from: a fifth, by a hash of doc_id.
@@ -81,3 +81,20 @@ def nearest_vectors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_vectors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of vectors of the same label with a cosine of 0.98 or more."""
     return neighbours.group_near_vectors(read_parquet(spark, tables_dir, "embeddings"))
+
+
+def contamination_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document lies in passages of ten words that benchmark items hold too, and in which items."""
+    found, item_sets = contamination.find_benchmark_passages(
+        read_parquet(spark, tables_dir, "documents"), read_parquet(spark, tables_dir, "benchmark"))
+
+    def digest(names):
+        return F.sha2(F.array_join(F.array_sort(names), ",").cast("binary"), 256)
+
+    names = F.col("item_ids").cast("array<string>")
+    items = item_sets.select("item_set", F.size("item_ids").cast("long").alias("n_items"), digest(names).alias("items_sha256"))
+    n_hit = F.coalesce(F.aggregate("spans", F.lit(0).cast("long"), lambda n, span: n + span["length"]), F.lit(0))
+    return found.join(items, "item_set", "left").select(
+        "doc_id", "n_words", n_hit.alias("n_hit"), F.coalesce("n_items", F.lit(0)).alias("n_items"),
+        F.coalesce("items_sha256", F.sha2(F.lit("").cast("binary"), 256)).alias("items_sha256"),
+        (n_hit > 0).alias("contaminated"))
