@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curata.llm import bpe, contamination, lines, main_text, near_text, neighbours, packing, pii, quality, repeats
+from curata.llm import bpe, contamination, lines, main_text, near_text, neighbours, packing, pii, quality, ranked_search, repeats
 from curata.sources.store import read_parquet
 
 #: Documents whose labels no model learns from: a fifth, by a hash of doc_id.
@@ -98,3 +98,8 @@ def contamination_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "n_words", n_hit.alias("n_hit"), F.coalesce("n_items", F.lit(0)).alias("n_items"),
         F.coalesce("items_sha256", F.sha2(F.lit("").cast("binary"), 256)).alias("items_sha256"),
         (n_hit > 0).alias("contaminated"))
+
+
+def ranked_search_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty documents that fit each benchmark item best by its words."""
+    return ranked_search.rank_documents(read_parquet(spark, tables_dir, "documents"), read_parquet(spark, tables_dir, "benchmark"))
