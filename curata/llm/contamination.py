@@ -162,7 +162,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
     spans = space.store(_spans(hits).withColumn("item_set", F.md5(F.array_join(F.col("items_keys").cast("array<string>"), ","))))
 
     key_items = windows.select("items_key", "item_ids").dropDuplicates(["items_key"])
-    item_sets = (spans.select("item_set", "items_keys").dropDuplicates(["item_set"])
+    item_sets = space.store(spans.select("item_set", "items_keys").dropDuplicates(["item_set"])
                  .select("item_set", F.explode("items_keys").alias("items_key")).join(key_items, "items_key")
                  .groupBy("item_set").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids")))
     first = (F.col("length").isNull() | (F.col("length") == lengths[0])) & (F.coalesce("start", F.lit(0)) == 0)
