@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from curata.operators import engagement
 from curata.plans.common import Tables, output_dir
-from curata.sources.store import new_part, table_path
+from curata.sources.store import Store, new_part, table_path
 
 _VALID = """coalesce(recset_id IS NOT NULL AND length(recset_id) >= 8 AND user_id IS NOT NULL AND user_id >= 1
    AND item_id IS NOT NULL AND item_id >= 1 AND action_type IS NOT NULL AND length(action_type) BETWEEN 1 AND 32
@@ -56,25 +56,24 @@ def admit_engagements_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _admitted(Tables(spark, tables_dir)).select("event_id", "received_at", "status")
 
 
-def next_id(df: DataFrame, column: str = "id") -> int:
-    """One more than the largest stored id (1 for an empty table)."""
-    return int(df.agg(F.coalesce(F.max(column), F.lit(0))).first()[0]) + 1
+def append_admitted(spark: SparkSession, tables_dir: str, admitted: DataFrame, out: str,
+                    batch: tuple[str, int] | None = None) -> DataFrame:
+    """Append the admitted events to the engagement log recorded in out; returns the new rows as written.
 
+    batch names the stream and micro-batch that they come from, if any.
+    """
+    def append(store: Store) -> Store:
+        rows = engagement.engagement_rows(admitted, store.next_id("engagements"))
+        store = store.append("engagements", rows, out, extra=("event_id",))
+        return store.with_batch(*batch) if batch else store
 
-def _append_admitted(t: Tables, admitted: DataFrame, out: str) -> DataFrame:
-    """Append the admitted events to the engagement log and record the store; returns the new rows as written."""
-    path = new_part(out, "logged_events")
-    engagement.engagement_rows(admitted, next_id(t.engagements)).write.parquet(path)
-    rows = t.spark.read.parquet(path)
-    t.store.append("engagements", rows, out).record(out)
-    return rows
+    return Store.update(spark, tables_dir, out, append).newest_part("engagements")
 
 
 def log_engagements_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append the admitted events to the engagement log, with defaults and new ids; returns the new rows."""
     out = output_dir(spark, "log_engagements", out_dir)
-    t = Tables(spark, tables_dir, out)
-    return _append_admitted(t, _admitted(t), out).drop("created_at")
+    return append_admitted(spark, tables_dir, _admitted(Tables(spark, tables_dir, out)), out).drop("created_at")
 
 
 def engagement_reject_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,11 +90,10 @@ def log_engagement_batch_job(spark: SparkSession, tables_dir: str, out_dir: str
     read back from the written output so the result does not recompute the batch.
     """
     out = output_dir(spark, "log_engagement_batch", out_dir)
-    t = Tables(spark, tables_dir, out)
     admitted_path = new_part(out, "admitted_events")
-    _admitted(t).write.parquet(admitted_path)
+    _admitted(Tables(spark, tables_dir, out)).write.parquet(admitted_path)
     admitted = spark.read.parquet(admitted_path)
-    _append_admitted(t, admitted, out)
+    append_admitted(spark, tables_dir, admitted, out)
     (admitted.where(F.col("status") != "ok")
      .write.mode("append").parquet(table_path(out, "engagement_rejects")))
     return admitted.select("event_id", "recset_id", "user_id", "item_id", "action_type", "platform", "ts", "status")

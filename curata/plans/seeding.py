@@ -57,16 +57,15 @@ def decode_genre_flags_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dump.decode_genre_flags(t.dump_lines, dump.load_genres(t.genre_lines))
 
 
-def rating_rows(parsed: DataFrame, stored: DataFrame, created_at) -> DataFrame:
-    """Parsed ratings as stored interactions: ids above every stored id, in line_no order.
+def rating_rows(parsed: DataFrame, first_id: int, created_at) -> DataFrame:
+    """Parsed ratings as stored interactions with ids from first_id, in line_no order.
 
-    id = largest stored id + 1 + (line_no - smallest line_no): unique (line_no
-    is unique within a dump), ordered like line_no and the same on a retry.
+    id = first_id + (line_no - smallest line_no): unique (line_no is unique
+    within a dump), ordered like line_no and the same on a retry.
     """
-    top = stored.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
     low = parsed.agg(F.min("line_no")).first()[0] or 0
     return parsed.select(
-        (F.lit(int(top) + 1 - int(low)) + F.col("line_no")).alias("id"),
+        (F.lit(first_id - int(low)) + F.col("line_no")).alias("id"),
         "user_id", "item_id", "event_type", "rating", "weight", "platform", "ts",
         created_at.alias("created_at"))
 
@@ -74,7 +73,7 @@ def rating_rows(parsed: DataFrame, stored: DataFrame, created_at) -> DataFrame:
 def conform_dump_ratings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parsed dump ratings as rows of the stored interaction schema, with fresh ids."""
     t = Tables(spark, tables_dir)
-    return rating_rows(dump.load_ratings(t.dump_lines).rows, t.interactions, _now_literal())
+    return rating_rows(dump.load_ratings(t.dump_lines).rows, t.store.next_id("interactions"), _now_literal())
 
 
 def upsert(current: DataFrame, incoming: DataFrame, key: str = "id") -> DataFrame:
@@ -129,16 +128,19 @@ def seed_catalog_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
     recorded in out_dir, which any job can then open.
     """
     out = output_dir(spark, "seed_catalog", out_dir)
-    t = Tables(spark, tables_dir, out)
+    t = Tables(spark, tables_dir)
     created_at = _now_literal()
     users, items = incoming_viewers(t, created_at), incoming_titles(t, created_at)
     ratings = dump.load_ratings(t.dump_lines, platform)
-    store = t.store
-    store = store.rewrite("viewers", upsert(t.viewers, users[0]), out)
-    store = store.rewrite("titles", upsert(t.titles, items[0]), out)
-    store = store.append("interactions", rating_rows(ratings.rows, t.interactions, created_at), out)
+
+    def load(store: Store) -> Store:
+        store = store.rewrite("viewers", upsert(store.table("viewers"), users[0]), out)
+        store = store.rewrite("titles", upsert(store.table("titles"), items[0]), out)
+        return store.append("interactions", rating_rows(ratings.rows, store.next_id("interactions"), created_at), out)
+
+    store = Store.update(spark, tables_dir, out, load)
     _write_rejects([users[1], items[1], ratings.rejected], out)
-    return store.record(out).row_counts()
+    return store.row_counts()
 
 
 def reseed_with_reset_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
@@ -147,15 +149,17 @@ def reseed_with_reset_job(spark: SparkSession, tables_dir: str, out_dir: str | N
     out = output_dir(spark, "reseed_with_reset", out_dir)
     t = Tables(spark, tables_dir)
     created_at = _now_literal()
-    store = Store(spark, {})
-    store = store.empty("engagements", out).empty("rec_impressions", out)
     users, items = incoming_viewers(t, created_at), incoming_titles(t, created_at)
     ratings = dump.load_ratings(t.dump_lines, platform)
-    store = store.rewrite("viewers", users[0], out)
-    store = store.rewrite("titles", items[0], out)
-    store = store.rewrite("interactions", rating_rows(ratings.rows, store.table("interactions"), created_at), out)
+
+    def load(old: Store) -> Store:
+        store = Store(spark, batches=old.batches).empty("engagements", out).empty("rec_impressions", out)
+        store = store.rewrite("viewers", users[0], out).rewrite("titles", items[0], out)
+        return store.rewrite("interactions", rating_rows(ratings.rows, 1, created_at), out)
+
+    store = Store.update(spark, tables_dir, out, load)
     _write_rejects([users[1], items[1], ratings.rejected], out)
-    return store.record(out).row_counts()
+    return store.row_counts()
 
 
 def open_store_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -73,6 +73,20 @@ STORED_TABLES: dict[str, T.StructType] = {
     "engagements": ENGAGEMENTS,
 }
 
+# Tables that a store keeps about its own rows: which engagements were folded into the interactions,
+# and per title what each part of the interactions adds to its statistics.
+FOLDED_ENGAGEMENTS = T.StructType([T.StructField("id", T.LongType(), False)])
+TITLE_COUNTS = T.StructType([
+    T.StructField("item_id", T.LongType(), False),
+    T.StructField("interactions", T.LongType(), False),
+    T.StructField("rating_sum", T.LongType(), False),
+    T.StructField("ratings", T.LongType(), False),
+])
+ALL_TABLES = STORED_TABLES | {"folded_engagements": FOLDED_ENGAGEMENTS, "title_counts": TITLE_COUNTS}
+
+# Tables whose ids are numbers given out when rows are appended.
+NUMBERED_TABLES = ("interactions", "engagements")
+
 # Primary keys of the stored tables.
 PRIMARY_KEYS = {
     "viewers": "id",

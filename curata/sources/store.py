@@ -4,21 +4,28 @@ A store maps each table name to the Parquet paths that make it up. Rewriting a
 table writes a whole new version to a new folder; appending writes only the new
 rows to a new part, and the table becomes the union of its parts. A write never
 targets a path that the store is reading from, so a failed or retried job
-cannot destroy the table it reads. record() notes the paths in a folder, and the
-next job that opens that folder sees every table as it was left.
+cannot destroy the table it reads.
+
+Store.update() notes the paths in the folder's log, and the next job that opens that
+folder sees every table as it was left. Each version is one log file that only one
+job can create: of two jobs that change a store at once, the later one finds its
+version taken and applies its change again, to the store as the other left it.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
-from dataclasses import dataclass, field
+from collections.abc import Callable
+from dataclasses import dataclass, field, replace
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from curata.schemas import STORED_TABLES
+from curata.schemas import ALL_TABLES, NUMBERED_TABLES, STORED_TABLES
 
 
 def table_path(folder: str, name: str) -> str:
@@ -30,19 +37,59 @@ def read_parquet(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def record_path(folder: str) -> str:
-    """Where a folder keeps the parts of its store's tables, one set of rows per version."""
-    return table_path(folder, "store_parts")
+def _file(spark: SparkSession, path: str):
+    """A path and its file system, as Spark's own readers find it."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target, target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def create_once(spark: SparkSession, path: str, text: str) -> bool:
+    """Write a small text file whole, unless there is one at path already; says whether it did.
+
+    The file is renamed into place, which fails if another writer was first. HDFS and stores
+    with an atomic rename guarantee that; others need a committer of their own.
+    """
+    target, files = _file(spark, path)
+    draft, _ = _file(spark, f"{path}.{uuid.uuid4().hex}.draft")
+    out = files.create(draft)
+    out.write(bytearray(text.encode()))
+    out.close()
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    context = hadoop.FileContext.getFileContext(draft.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    try:
+        context.rename(draft, target, spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 0))
+        return True
+    except Py4JJavaError as error:
+        files.delete(draft, False)
+        if "FileAlreadyExistsException" not in error.java_exception.getClass().getName():
+            raise
+        return False
+
+
+def log_path(folder: str, version: int) -> str:
+    return f"{folder.rstrip('/')}/store_log/{version:012d}.json"
+
+
+def newest_version(spark: SparkSession, folder: str) -> int:
+    """The newest version in a folder's log, 0 without one."""
+    log, files = _file(spark, f"{folder.rstrip('/')}/store_log")
+    if not files.exists(log):
+        return 0
+    names = [status.getPath().getName() for status in files.listStatus(log)]
+    return max((int(name[:-len(".json")]) for name in names if name.endswith(".json")), default=0)
 
 
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
-    return spark.createDataFrame([], STORED_TABLES[name])
+    return spark.createDataFrame([], ALL_TABLES[name])
+
+
+def _conformed(name: str) -> list[Column]:
+    return [F.col(f.name).cast(f.dataType).alias(f.name) for f in ALL_TABLES[name].fields]
 
 
 def conform(df: DataFrame, name: str) -> DataFrame:
     """Cast to the fixed schema of a stored table, in its column order."""
-    schema = STORED_TABLES[name]
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return df.select(*_conformed(name))
 
 
 def _same_type(a: T.DataType, b: T.DataType) -> bool:
@@ -79,35 +126,65 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 @dataclass(frozen=True)
 class Store:
-    """The five stored tables, each a list of Parquet paths."""
+    """The stored tables, each a list of Parquet paths, as one version of a folder's log names them.
+
+    top_ids holds the largest id of tables that were appended to, so the next append need not
+    look for it; batches holds the last micro-batch that each stream has added.
+    """
 
     spark: SparkSession
     paths: dict[str, tuple[str, ...]] = field(default_factory=dict)
+    version: int = 0
+    top_ids: dict[str, int] = field(default_factory=dict)
+    batches: dict[str, int] = field(default_factory=dict)
 
     @classmethod
     def at(cls, spark: SparkSession, folder: str) -> "Store":
-        """The store recorded in folder, or else the tables that lie in it under their own names."""
-        if not exists(spark, record_path(folder)):
+        """The newest store in folder's log, or else the tables that lie in it under their own names."""
+        version = newest_version(spark, folder)
+        if not version:
             return cls(spark, {name: (table_path(folder, name),) for name in STORED_TABLES})
-        parts = spark.read.parquet(record_path(folder))
-        latest = parts.join(parts.agg(F.max("version").alias("version")), "version").orderBy("place").collect()
-        return cls(spark, {name: tuple(r.path for r in latest if r.table_name == name) for name in STORED_TABLES})
+        state = json.loads(spark.read.text(log_path(folder, version), wholetext=True).first()[0])
+        return cls(spark, {name: tuple(parts) for name, parts in state["paths"].items()}, version,
+                   state["top_ids"], state["batches"])
 
     @classmethod
     def continued(cls, spark: SparkSession, folder: str, out_dir: str) -> "Store":
         """The store that earlier jobs recorded in out_dir, or the one in folder when this is the first."""
-        return cls.at(spark, out_dir if exists(spark, record_path(out_dir)) else folder)
-
-    def record(self, folder: str) -> "Store":
-        """Note the tables' parts in folder as its newest version."""
-        target = record_path(folder)
-        version = 1
-        if exists(self.spark, target):
-            version += self.spark.read.parquet(target).agg(F.max("version")).first()[0]
-        rows = [(version, place, name, path) for name, parts in self.paths.items() for place, path in enumerate(parts)]
-        (self.spark.createDataFrame(rows, "version long, place int, table_name string, path string")
-         .coalesce(1).write.mode("append").parquet(target))
-        return self
+        if newest_version(spark, out_dir):
+            return cls.at(spark, out_dir)
+        return replace(cls.at(spark, folder), version=0)
+
+    @classmethod
+    def update(cls, spark: SparkSession, folder: str, out_dir: str, change: Callable[["Store"], "Store"]) -> "Store":
+        """Record in out_dir what change makes of its newest store (of the one in folder at first).
+
+        When another job records a version in the meantime, change runs again on that version, so
+        it must derive everything that depends on stored rows, such as new ids, from the store it
+        is given. A change that returns its store as it is records nothing.
+        """
+        while True:
+            store = cls.continued(spark, folder, out_dir)
+            changed = change(store)
+            if changed is store:
+                return store
+            changed = replace(changed, version=store.version + 1)
+            state = {"paths": changed.paths, "top_ids": changed.top_ids, "batches": changed.batches}
+            if create_once(spark, log_path(out_dir, changed.version), json.dumps(state)):
+                return changed
+
+    def with_batch(self, stream: str, batch_id: int) -> "Store":
+        """The same store, noting that a stream's micro-batch is part of it."""
+        return replace(self, batches={**self.batches, stream: batch_id})
+
+    def has_batch(self, stream: str, batch_id: int) -> bool:
+        return self.batches.get(stream, -1) >= batch_id
+
+    def next_id(self, name: str) -> int:
+        """One more than the largest id of a table (1 for an empty one)."""
+        if name not in self.top_ids:
+            self.top_ids[name] = int(self.table(name).agg(F.coalesce(F.max("id"), F.lit(0))).first()[0])
+        return self.top_ids[name] + 1
 
     def table(self, name: str) -> DataFrame:
         """The current rows of a stored table, in its fixed column order."""
@@ -115,31 +192,46 @@ class Store:
         if not parts:
             return empty_table(self.spark, name)
         df = self.spark.read.parquet(*parts)
-        return df.select([f.name for f in STORED_TABLES[name].fields])
+        return df.select([f.name for f in ALL_TABLES[name].fields])
 
     def _check_target(self, target: str) -> None:
         for parts in self.paths.values():
             if target in parts:
                 raise ValueError(f"refusing to write {target}: the store reads from it")
 
+    def _pointed(self, name: str, parts: tuple[str, ...], **top_id: int) -> "Store":
+        others = {n: top for n, top in self.top_ids.items() if n != name}
+        return replace(self, paths={**self.paths, name: parts}, top_ids=others | top_id)
+
     def replace(self, name: str, df: DataFrame, folder: str) -> "Store":
         """Write a whole new version of a table to folder and point the store at it."""
         target = table_path(folder, name)
         self._check_target(target)
         conform(df, name).write.mode("overwrite").parquet(target)
-        return Store(self.spark, {**self.paths, name: (target,)})
+        return self._pointed(name, (target,))
+
+    def append(self, name: str, df: DataFrame, folder: str, extra: tuple[str, ...] = ()) -> "Store":
+        """Write new rows of a table as a new part in folder; the table is the union of its parts.
 
-    def append(self, name: str, df: DataFrame, folder: str) -> "Store":
-        """Write new rows of a table as a new part in folder; the table is the union of its parts."""
+        The part keeps the columns named by extra too, for readers of the part itself.
+        """
         target = new_part(folder, name)
-        conform(df, name).write.parquet(target)
-        return Store(self.spark, {**self.paths, name: self.paths.get(name, ()) + (target,)})
+        df.select(*_conformed(name), *extra).write.parquet(target)
+        top_id = {}
+        if name in NUMBERED_TABLES:
+            top = self.spark.read.parquet(target).agg(F.max("id")).first()[0]
+            top_id = {name: max(self.next_id(name) - 1, top or 0)}
+        return self._pointed(name, self.paths.get(name, ()) + (target,), **top_id)
+
+    def newest_part(self, name: str) -> DataFrame:
+        """The rows that were appended last, with their extra columns."""
+        return self.spark.read.parquet(self.paths[name][-1])
 
     def rewrite(self, name: str, df: DataFrame, folder: str) -> "Store":
         """Write a whole new version of a table as a new part in folder, whatever the store reads there."""
         target = new_part(folder, name)
         conform(df, name).write.parquet(target)
-        return Store(self.spark, {**self.paths, name: (target,)})
+        return self._pointed(name, (target,))
 
     def empty(self, name: str, folder: str) -> "Store":
         """Make a table empty by pointing it at a new, empty version."""

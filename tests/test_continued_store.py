@@ -43,6 +43,30 @@ def test_served_lists_get_their_clicks_and_nothing_is_lost(spark, sf001, scratch
     assert metrics.pac_per_impression(lists, log).agg(F.sum("hits")).first()[0] == 6
 
 
+def test_overlapping_appends_both_stay(spark, sf001, scratch):
+    """Each append starts before the other one is recorded."""
+    rows = Store.at(spark, sf001).table("engagements").drop("id").limit(10)
+    turns = []
+
+    def append(store):
+        turns.append(store.version)
+        if len(turns) == 1:
+            Store.update(spark, sf001, scratch, append)
+        numbered = rows.withColumn("id", F.monotonically_increasing_id() % 1000 + store.next_id("engagements"))
+        return store.append("engagements", numbered.coalesce(1), scratch)
+
+    Store.update(spark, sf001, scratch, append)
+    stored = Store.at(spark, sf001).table("engagements").count()
+    log = Store.at(spark, scratch).table("engagements")
+    assert turns == [0, 0, 1]
+    assert log.count() == stored + 20 == log.select("id").distinct().count()
+
+
+def test_unchanged_store_records_nothing(spark, sf001, scratch):
+    assert Store.update(spark, sf001, scratch, lambda store: store).version == 0
+    assert not Store.at(spark, scratch).version
+
+
 def test_seeded_folder_opens_as_a_full_store(spark, sf001, scratch):
     counts = {r.table_name: r.row_count for r in seeding.seed_catalog_job(spark, sf001, scratch).collect()}
     assert {r.table_name: r.row_count for r in Store.at(spark, scratch).row_counts().collect()} == counts

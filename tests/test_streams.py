@@ -1,13 +1,16 @@
 """Streams equal their batch jobs, also across batch boundaries and restarts."""
 
+import datetime
 import os
 import shutil
 
 import pyarrow.parquet as pq
 
+from curata import schemas
 from curata.plans import engagements, serving
 from curata.streaming import jobs, pac
 from curata.plans.metrics import STREAM_PAC_SQL
+from curata.sources.store import Store
 from tests.helpers import assert_same
 
 STATIC = ["viewers", "titles", "interactions", "rec_impressions", "engagements"]
@@ -46,9 +49,9 @@ def test_stream_recommendations_equals_batch_and_survives_restart(spark, sf001,
     batch = serving.serve_recommendations_job(spark, tables, os.path.join(scratch, "batch"))
     assert streamed.count() == streamed.select("request_id").distinct().count()
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
-    logged = spark.read.parquet(os.path.join(out, "rec_impressions"))
-    assert logged.count() == logged.select("recset_id").distinct().count()
-    assert logged.count() == batch.where("status = 'ok'").count()
+    served = streamed.where("status = 'ok'").select("recset_id")
+    logged = Store.at(spark, out).table("rec_impressions").join(served, "recset_id")
+    assert logged.count() == served.count() == batch.where("status = 'ok'").count()
 
 
 def test_stream_engagements_equals_batch_and_survives_restart(spark, sf001, scratch):
@@ -61,9 +64,9 @@ def test_stream_engagements_equals_batch_and_survives_restart(spark, sf001, scra
     write_part(folder, 2, chunks[2])
     streamed = jobs.stream_engagements_job(spark, tables, out, files_per_batch=1)
     assert_same(streamed, tables, engagements.LOG_ENGAGEMENT_BATCH_SQL)
-    logged = spark.read.parquet(os.path.join(out, "engagements"))
+    logged, stored = (Store.at(spark, folder).table("engagements") for folder in (out, tables))
     ok = streamed.where("status = 'ok'").count()
-    assert logged.count() == ok == logged.select("id").distinct().count()
+    assert logged.count() == ok + stored.count() == logged.select("id").distinct().count()
     assert spark.read.parquet(os.path.join(out, "rejects")).count() == streamed.count() - ok
 
 
@@ -76,3 +79,20 @@ def test_stream_pac_equals_batch_and_survives_restart(spark, sf001, scratch):
     write_part(folder, 1, chunks[1])
     days = pac.stream_pac_job(spark, tables, out, close_input=True)
     assert_same(days, tables, STREAM_PAC_SQL)
+
+
+def test_clicks_on_streamed_lists_are_known_and_a_replayed_batch_adds_nothing(spark, sf001, scratch):
+    tables, out = os.path.join(scratch, "tables"), os.path.join(scratch, "out")
+    folder, chunks = make_tables(sf001, tables, "rec_requests", 1)
+    write_part(folder, 0, chunks[0])
+    served = jobs.stream_recommendations_job(spark, tables, out).where("size(items) > 0").first()
+    click = (1, served.recset_id, served.user_id, served["items"][0].item_id, "click", "web", 1, datetime.datetime(2024, 3, 1))
+    clicks = spark.createDataFrame([click], schemas.ENGAGEMENT_EVENTS)  # made up for the test
+    before = Store.at(spark, out)
+    jobs.admit_batch(spark, tables, out, clicks, 0)
+    jobs.admit_batch(spark, tables, out, clicks, 0)
+    jobs.serve_batch(spark, tables, out, spark.read.parquet(folder), 0)
+    after = Store.at(spark, out)
+    assert [r.status for r in spark.read.parquet(os.path.join(out, "admitted")).collect()] == ["ok"]
+    assert after.table("engagements").count() == before.table("engagements").count() + 1
+    assert after.version == before.version + 1
