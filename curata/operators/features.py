@@ -30,19 +30,38 @@ def seen_items(interactions: DataFrame) -> DataFrame:
     return interactions.select("user_id", "item_id").distinct()
 
 
+def title_counts(interactions: DataFrame) -> DataFrame:
+    """What interactions add to each title's statistics: (item_id, interactions, rating_sum, ratings).
+
+    Counts of several sets of interactions can be added up, so the counts of stored rows are kept
+    and only new rows are counted.
+    """
+    return interactions.groupBy("item_id").agg(
+        F.count(F.lit(1)).alias("interactions"), F.coalesce(F.sum("rating"), F.lit(0)).cast("long").alias("rating_sum"),
+        F.count("rating").alias("ratings"))
+
+
+def add_title_counts(counts: DataFrame) -> DataFrame:
+    """One row of counts per title from the counts of several sets of interactions."""
+    return counts.groupBy("item_id").agg(*[F.sum(c).alias(c) for c in ("interactions", "rating_sum", "ratings")])
+
+
+def stats_from_counts(titles: DataFrame, counts: DataFrame) -> DataFrame:
+    """item_stats from one row of counts per title."""
+    return (titles.select(F.col("id").alias("item_id"), "title", "genres")
+            .join(counts, "item_id", "left")
+            .select("item_id", "title", "genres",
+                    F.coalesce("interactions", F.lit(0)).cast("long").alias("interaction_count"),
+                    F.coalesce(F.try_divide(F.col("rating_sum").cast("double"), F.col("ratings")), F.lit(0.0)).alias("avg_rating")))
+
+
 def item_stats(titles: DataFrame, interactions: DataFrame) -> DataFrame:
     """(item_id, title, genres, interaction_count, avg_rating) for every title.
 
     Rows of any kind count; the mean ignores NULL ratings and is 0.0 when a
     title has none. Interactions of unknown titles are ignored.
     """
-    stats = (interactions.groupBy("item_id")
-             .agg(F.count(F.lit(1)).alias("interaction_count"), F.avg("rating").alias("avg_rating")))
-    return (titles.select(F.col("id").alias("item_id"), "title", "genres")
-            .join(stats, "item_id", "left")
-            .select("item_id", "title", "genres",
-                    F.coalesce("interaction_count", F.lit(0)).cast("long").alias("interaction_count"),
-                    F.coalesce("avg_rating", F.lit(0.0)).cast("double").alias("avg_rating")))
+    return stats_from_counts(titles, title_counts(interactions))
 
 
 def item_genres(titles: DataFrame) -> DataFrame:

@@ -93,10 +93,10 @@ def _item_vectors(model: nn.Model, item_ids: list[int]) -> np.ndarray:
 
 
 def nn_candidates(titles: DataFrame, interactions: DataFrame, model: nn.Model,
-                  candidates_limit: int) -> list[tuple[nn.NnPool, DataFrame]]:
+                  candidates_limit: int, stats: DataFrame | None = None) -> list[tuple[nn.NnPool, DataFrame]]:
     """The pool cut to titles the model can score: for each block, its arrays and (item_id, pos)."""
     spark = titles.sparkSession
-    pool = candidate_pool(item_stats(titles, interactions), candidates_limit)
+    pool = candidate_pool(stats or item_stats(titles, interactions), candidates_limit)
     blocks = []
     for block in pool_blocks(pool, candidates_limit):
         rows = block.where(F.col("item_id").between(1, model.num_items)).orderBy("pool_rank").collect()

@@ -159,10 +159,10 @@ def interactions_of(interactions: DataFrame, users: DataFrame | None) -> DataFra
 
 
 def _prepare(viewers: DataFrame, titles: DataFrame, interactions: DataFrame, candidates_limit: int,
-             users: DataFrame | None):
+             users: DataFrame | None, stats: DataFrame | None = None):
     """For every pool block: its broadcast arrays and the users' profiles."""
     spark = viewers.sparkSession
-    scored = item_scores(candidate_pool(item_stats(titles, interactions), candidates_limit))
+    scored = item_scores(candidate_pool(stats or item_stats(titles, interactions), candidates_limit))
     own = interactions_of(interactions, users)
     if users is None:
         users = viewers.select(F.col("id").alias("user_id"))
@@ -176,9 +176,11 @@ def _prepare(viewers: DataFrame, titles: DataFrame, interactions: DataFrame, can
 
 def recommend_baseline(viewers: DataFrame, titles: DataFrame, interactions: DataFrame,
                        k: int = DEFAULT_K, candidates_limit: int = DEFAULT_CANDIDATES,
-                       users: DataFrame | None = None) -> DataFrame:
+                       users: DataFrame | None = None, stats: DataFrame | None = None) -> DataFrame:
     """Top-k unseen pool titles for every viewer (or for the given `users(user_id)`).
 
+    stats takes the result of item_stats, where the caller keeps it up to date.
+
     Ties on score (within 1e-9) are broken by interaction_count desc, then
     item_id asc. A user who has seen most of the pool gets fewer than k rows.
     """
@@ -188,7 +190,7 @@ def recommend_baseline(viewers: DataFrame, titles: DataFrame, interactions: Data
     def best(arrays, profiles: DataFrame) -> DataFrame:
         return profiles.mapInArrow(lambda batches: kernels.baseline_top_k(batches, arrays.value, k), RECS_SCHEMA)
 
-    lists = [best(*block) for block in _prepare(viewers, titles, interactions, candidates_limit, users)]
+    lists = [best(*block) for block in _prepare(viewers, titles, interactions, candidates_limit, users, stats)]
     return best_of_blocks(lists, k, [F.floor(F.col("score") * kernels.SCORE_GRID + 0.5).desc()])
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curata.plans.common import Tables, output_dir
+from curata.plans.interactions import add_interactions
 from curata.sources import dump
 from curata.sources.store import Store, open_store, table_path
 
@@ -136,7 +137,7 @@ def seed_catalog_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
     def load(store: Store) -> Store:
         store = store.rewrite("viewers", upsert(store.table("viewers"), users[0]), out)
         store = store.rewrite("titles", upsert(store.table("titles"), items[0]), out)
-        return store.append("interactions", rating_rows(ratings.rows, store.next_id("interactions"), created_at), out)
+        return add_interactions(store, rating_rows(ratings.rows, store.next_id("interactions"), created_at), out)
 
     store = Store.update(spark, tables_dir, out, load)
     _write_rejects([users[1], items[1], ratings.rejected], out)

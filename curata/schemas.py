@@ -84,6 +84,9 @@ TITLE_COUNTS = T.StructType([
 ])
 ALL_TABLES = STORED_TABLES | {"folded_engagements": FOLDED_ENGAGEMENTS, "title_counts": TITLE_COUNTS}
 
+# Tables that are made from the rows of another one, and are dropped when that one is rewritten.
+DERIVED_TABLES = {"interactions": ("title_counts",)}
+
 # Tables whose ids are numbers given out when rows are appended.
 NUMBERED_TABLES = ("interactions", "engagements")
 

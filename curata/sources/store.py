@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from curata.schemas import ALL_TABLES, NUMBERED_TABLES, STORED_TABLES
+from curata.schemas import ALL_TABLES, DERIVED_TABLES, NUMBERED_TABLES, STORED_TABLES
 
 
 def table_path(folder: str, name: str) -> str:
@@ -203,12 +203,15 @@ class Store:
         others = {n: top for n, top in self.top_ids.items() if n != name}
         return replace(self, paths={**self.paths, name: parts}, top_ids=others | top_id)
 
+    def _without_derived(self, name: str) -> "Store":
+        return replace(self, paths={n: parts for n, parts in self.paths.items() if n not in DERIVED_TABLES.get(name, ())})
+
     def replace(self, name: str, df: DataFrame, folder: str) -> "Store":
         """Write a whole new version of a table to folder and point the store at it."""
         target = table_path(folder, name)
         self._check_target(target)
         conform(df, name).write.mode("overwrite").parquet(target)
-        return self._pointed(name, (target,))
+        return self._without_derived(name)._pointed(name, (target,))
 
     def append(self, name: str, df: DataFrame, folder: str, extra: tuple[str, ...] = ()) -> "Store":
         """Write new rows of a table as a new part in folder; the table is the union of its parts.
@@ -231,7 +234,7 @@ class Store:
         """Write a whole new version of a table as a new part in folder, whatever the store reads there."""
         target = new_part(folder, name)
         conform(df, name).write.parquet(target)
-        return self._pointed(name, (target,))
+        return self._without_derived(name)._pointed(name, (target,))
 
     def empty(self, name: str, folder: str) -> "Store":
         """Make a table empty by pointing it at a new, empty version."""

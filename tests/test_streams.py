@@ -19,7 +19,7 @@ STATIC = ["viewers", "titles", "interactions", "rec_impressions", "engagements"]
 def make_tables(src, dst, stream_table, parts):
     """Copy the small tables and split one table into a folder of several files, written one by one."""
     os.makedirs(dst, exist_ok=True)
-    for name in STATIC + ["rec_requests", "engagement_events"]:
+    for name in STATIC + ["rec_requests", "engagement_events", "dump_lines"]:
         if name != stream_table:
             shutil.copy(os.path.join(src, f"{name}.parquet"), os.path.join(dst, f"{name}.parquet"))
     table = pq.read_table(os.path.join(src, f"{stream_table}.parquet"))
