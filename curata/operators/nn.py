@@ -144,7 +144,7 @@ def model_status(spark: SparkSession, path: str) -> tuple[Model | None, str]:
         return None, "meta must hold one row"
     meta = meta_rows[0]
     dim = meta["embed_dim"]
-    if dim != EMBED_DIM or meta["num_users"] is None or meta["num_items"] is None:
+    if not dim or dim < 1 or meta["num_users"] is None or meta["num_items"] is None:
         return None, "unexpected embedding width or sizes"
     shape = lambda emb, n: emb.agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("idx").alias("ids"),

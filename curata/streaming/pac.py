@@ -24,7 +24,7 @@ from curata import schemas
 from curata.functions import day_of_ts, parse_id_list
 from curata.operators.metrics import parse_actions
 from curata.plans.common import output_dir
-from curata.sources.store import table_path
+from curata.sources.store import exists, table_path
 from curata.streaming.sources import stream_of
 
 # Event time of the end-of-input marker rows (9999-12-30 00:00:00 UTC).
@@ -78,15 +78,21 @@ def stream_pac_job(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     With close_input the end-of-input markers are appended after the available
     input is consumed and the query runs once more, so every day is emitted.
     With close_input=False a rerun with the same out_dir resumes from its checkpoint
-    and takes in what has arrived since. A closed run is final: its watermark lies
-    after every real day, so resuming it would lose new days and is an error.
+    and takes in what has arrived since. Closing is final: a rerun ends a closing that was
+    stopped half-way and gives the same days, but refuses input that has arrived since,
+    because the watermark lies after every real day and the new days would be lost.
     """
     out = output_dir(spark, "stream_pac", out_dir).rstrip("/")
     ctl_imp, ctl_eng = f"{out}/control/rec_impressions", f"{out}/control/engagements"
     for folder, schema in ((ctl_imp, schemas.REC_IMPRESSIONS), (ctl_eng, schemas.ENGAGEMENTS)):
         spark.createDataFrame([], schema).write.mode("append").parquet(folder)
 
-    if not spark.read.schema(schemas.REC_IMPRESSIONS).parquet(ctl_imp).isEmpty():
+    def input_files() -> DataFrame:
+        files = [f for name in ("rec_impressions", "engagements") for f in spark.read.parquet(table_path(tables_dir, name)).inputFiles()]
+        return spark.createDataFrame([(f,) for f in files], "file string")
+
+    closing = f"{out}/closing"
+    if exists(spark, closing) and not input_files().exceptAll(spark.read.parquet(closing)).isEmpty():
         raise ValueError(f"the run in {out} has closed its input; measure later data in a new out_dir")
 
     def run_once() -> None:
@@ -104,12 +110,16 @@ def stream_pac_job(spark: SparkSession, tables_dir: str, out_dir: str | None = N
         if query.exception() is not None:
             raise query.exception()
 
-    run_once()
-    if close_input:
+    if not exists(spark, closing):
+        run_once()
+    if close_input or exists(spark, closing):
+        if not exists(spark, closing):
+            input_files().coalesce(1).write.parquet(closing)
         stamp = datetime.datetime(2000, 1, 1)
-        spark.createDataFrame([(END_OF_INPUT_ID, 0, "web", END_OF_INPUT_TS, 0, "baseline", "[]", stamp)],
-                              schemas.REC_IMPRESSIONS).write.mode("append").parquet(ctl_imp)
-        spark.createDataFrame([(0, END_OF_INPUT_ID, 0, 0, "click", "web", END_OF_INPUT_TS, stamp)],
-                              schemas.ENGAGEMENTS).write.mode("append").parquet(ctl_eng)
+        ends = ((ctl_imp, schemas.REC_IMPRESSIONS, (END_OF_INPUT_ID, 0, "web", END_OF_INPUT_TS, 0, "baseline", "[]", stamp)),
+                (ctl_eng, schemas.ENGAGEMENTS, (0, END_OF_INPUT_ID, 0, 0, "click", "web", END_OF_INPUT_TS, stamp)))
+        for folder, schema, end in ends:
+            if spark.read.schema(schema).parquet(folder).isEmpty():
+                spark.createDataFrame([end], schema).write.mode("append").parquet(folder)
         run_once()
     return spark.read.parquet(f"{out}/days")

@@ -93,10 +93,26 @@ def test_report_reads_engagements_of_its_range_only(spark, sf001):
     assert scans and all("GreaterThanOrEqual(ts," in line and "LessThanOrEqual(ts," in line for line in scans)
 
 
-def test_closed_stream_run_refuses_later_input(spark, sf001, scratch):
-    folder = f"{scratch}/tables"
+def test_closed_stream_run_ends_its_closing_and_refuses_later_input(spark, sf001, scratch, monkeypatch):
+    folder, out = f"{scratch}/tables", f"{scratch}/run"
     for name in ("rec_impressions", "engagements"):
         spark.read.parquet(table_path(sf001, name)).write.parquet(table_path(folder, name))
-    assert pac.stream_pac_job(spark, folder, f"{scratch}/run").count() > 0
+    want = pac.stream_pac_job(spark, folder, f"{scratch}/straight")
+    runs = []
+
+    def stopped(*args):
+        runs.append(args)
+        if len(runs) == 2:
+            raise RuntimeError("stopped while closing")
+        return whole(*args)
+
+    whole = pac.pac_stream
+    monkeypatch.setattr(pac, "pac_stream", stopped)
+    with pytest.raises(RuntimeError, match="while closing"):
+        pac.stream_pac_job(spark, folder, out)
+    days = pac.stream_pac_job(spark, folder, out)
+    assert days.count() > 0 and days.exceptAll(want).isEmpty() and want.exceptAll(days).isEmpty()
+    assert pac.stream_pac_job(spark, folder, out).count() == days.count()
+    Store.at(spark, sf001).table("engagements").limit(1).write.mode("append").parquet(table_path(folder, "engagements"))
     with pytest.raises(ValueError, match="closed"):
-        pac.stream_pac_job(spark, folder, f"{scratch}/run")
+        pac.stream_pac_job(spark, folder, out)
