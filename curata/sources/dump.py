@@ -19,9 +19,6 @@ from curata.functions import strip
 
 WHOLE = r"^[+-]?[0-9]+$"
 
-# Largest genre dictionary that is turned into a constant array for flag decoding.
-MAX_GENRES = 10_000
-
 
 def _whole(c: Column, kind: str = "bigint") -> Column:
     """The integer value of a whole-number text, else NULL."""
@@ -80,14 +77,6 @@ def load_genres(genre_lines: DataFrame) -> DataFrame:
             .select(F.col("genre_id").cast("int"), "genre"))
 
 
-def genre_names(genres: DataFrame) -> list[str]:
-    """Genre names in id order, for decoding flag fields (the dictionary is small and checked)."""
-    rows = genres.orderBy("genre_id").limit(MAX_GENRES + 1).collect()
-    if len(rows) > MAX_GENRES:
-        raise ValueError(f"genre dictionary has more than {MAX_GENRES} entries")
-    return [r["genre"] for r in rows]
-
-
 def _split_pipes(text: DataFrame) -> DataFrame:
     return text.select("line_no", "file", F.split("text", r"\|", -1).alias("p"))
 
@@ -112,34 +101,40 @@ def load_users(dump_lines: DataFrame) -> Parsed:
     return Parsed(rows, _rejects(f, reason))
 
 
-def _flag_genres(flags: Column, names: list[str]) -> Column:
-    """Names whose flag text is exactly '1', in id order, without the 'unknown' genre."""
-    lit_names = F.array(*[F.lit(n) for n in names]).cast("array<string>") if names \
-        else F.array().cast("array<string>")
-    return F.filter(lit_names, lambda n, i: (F.get(flags, i) == "1") & (F.lower(n) != "unknown"))
+def flagged_genres(fields: DataFrame, genres: DataFrame) -> DataFrame:
+    """(line_no, genre_list): names whose flag text is exactly '1', in id order, without the 'unknown' genre.
+
+    The flags that are set are joined to the dictionary by their place, so it may have any size.
+    """
+    flags = F.slice("p", 6, F.greatest(F.size("p") - 5, F.lit(1)))
+    places = fields.select("line_no", F.posexplode(flags).alias("genre_id", "flag")).where(F.col("flag") == "1")
+    known = genres.where(F.lower("genre") != "unknown")
+    names = places.join(known, "genre_id").groupBy("line_no").agg(
+        F.array_sort(F.collect_list(F.struct("genre_id", "genre"))).alias("flagged"))
+    return names.select("line_no", F.transform("flagged", lambda x: x["genre"]).alias("genre_list"))
 
 
-def item_fields(dump_lines: DataFrame, names: list[str]) -> DataFrame:
+def item_fields(dump_lines: DataFrame, genres: DataFrame) -> DataFrame:
     """Every title line with at least 5 fields: line_no, file, id text, fields and genre names."""
     parts = _split_pipes(dump_text(dump_lines, "u.item")).where(F.size("p") >= 5)
-    return parts.select(
+    return parts.join(flagged_genres(parts, genres), "line_no", "left").select(
         "line_no", "file",
         strip(F.get("p", 0)).alias("id_t"),
         F.get("p", 1).alias("title"),
         F.get("p", 2).alias("release_date"),
         F.get("p", 4).alias("imdb_url"),
-        _flag_genres(F.slice("p", 6, F.greatest(F.size("p") - 5, F.lit(1))), names).alias("genre_list"))
+        F.coalesce("genre_list", F.array().cast("array<string>")).alias("genre_list"))
 
 
 def decode_genre_flags(dump_lines: DataFrame, genres: DataFrame) -> DataFrame:
     """For every title line: (line_no, item_id text, genres selected by its flags)."""
-    f = item_fields(dump_lines, genre_names(genres))
+    f = item_fields(dump_lines, genres)
     return f.select("line_no", F.col("id_t").alias("item_id"), F.col("genre_list").alias("genres"))
 
 
 def load_items(dump_lines: DataFrame, genres: DataFrame) -> Parsed:
     """Title lines -> (id, title, release_date, imdb_url, genres), one row per id."""
-    f = item_fields(dump_lines, genre_names(genres))
+    f = item_fields(dump_lines, genres)
     f = f.withColumn("id", _whole(F.col("id_t")))
     reason = F.when(F.col("id").isNull(), F.lit("id is not a whole number"))
     good = f.where(reason.isNull()).select(

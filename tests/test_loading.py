@@ -166,3 +166,13 @@ def test_store_never_overwrites_what_it_reads(spark, scratch):
     store = Store.at(spark, scratch)
     with pytest.raises(ValueError):
         store.replace("viewers", store.table("viewers"), scratch)
+
+
+def test_dictionary_of_any_size(spark):
+    """A made-up dictionary with more genres than a constant array should hold."""
+    genres = spark.range(12_000).select(F.col("id").cast("int").alias("genre_id"), F.concat(F.lit("g"), "id").alias("genre"))
+    flags = ["0"] * 12_000
+    flags[3] = flags[11_999] = "1"
+    lines = [(1, "u.item", "|".join(["7", "Title", "", "", "", *flags]).encode()), (2, "u.item", b"8|Other||| |0|1")]
+    got = dump.decode_genre_flags(spark.createDataFrame(lines, "line_no long, file string, raw binary"), genres)
+    assert {r.item_id: r.genres for r in got.collect()} == {"7": ["g3", "g11999"], "8": ["g1"]}
