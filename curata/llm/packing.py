@@ -29,15 +29,19 @@ SENTENCE_CUT, WORD_CUT = 4, 16
 #: Sequences may end inside a sentence at multiples of this many tokens.
 WORD_CUT_STEP = 16
 END_OF_DOCUMENT = 2
-#: Words that a Python worker remembers before it starts afresh.
-MEMO_WORDS = 700_000
+#: Words, with the marks written to them, that a Python worker remembers before it starts afresh.
+MEMO_WORDS = 1_200_000
 
 #: The vocabulary's own split pattern.
 _SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 
 
 class WordTokenizer:
-    """A word-wise tokenizer that asks the library once for each word and remembers its ids."""
+    """A word-wise tokenizer that remembers the ids of whatever stands between blanks.
+
+    No token reaches over a blank, so only what is new is split into words, and the
+    library is asked once for each of them.
+    """
 
     def __init__(self, path: str, memo_words: int = MEMO_WORDS):
         with open(path, encoding="utf-8") as source:
@@ -70,17 +74,26 @@ class WordTokenizer:
             # The library lower-cases letter by letter; only a capital sigma makes a difference.
             plain = unicodedata.normalize("NFC", piece).lower() if "Σ" not in piece else \
                 self.library.normalizer.normalize_str(piece)
-            words = _SPLIT.findall(plain)
-            if new := set(words).difference(self.memo):
+            parts = plain.replace("\n", " ").split(" ")
+            if new := set(parts).difference(self.memo):
                 if len(self.memo) + len(new) > self.memo_words:
                     self.memo.clear()
-                    new = set(words)
-                for word in new:
-                    ids = self.words.encode(word, add_special_tokens=False).ids
-                    self.memo[word] = struct.pack(f"<{len(ids)}I", *ids)
-            out.append(b"".join(map(self.memo.__getitem__, words)))
+                    new = set(parts)
+                for part in new:
+                    if part.isalpha():
+                        self._word_ids(part)
+                    else:
+                        self.memo[part] = b"".join(map(self._word_ids, _SPLIT.findall(part)))
+            out.append(b"".join(map(self.memo.__getitem__, parts)))
         return b"".join(out)
 
+    def _word_ids(self, word: str) -> bytes:
+        if word in self.memo:
+            return self.memo[word]
+        ids = self.words.encode(word, add_special_tokens=False).ids
+        self.memo[word] = known = struct.pack(f"<{len(ids)}I", *ids)
+        return known
+
 
 def choose_cuts(places: np.ndarray, penalties: np.ndarray, length: int) -> list[int]:
     """Places at which sequences end, with the least padding plus penalties; at most length tokens stay after the last.
