@@ -43,16 +43,15 @@ def main_text_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
-def learnable_labels(spark: SparkSession, tables_dir: str, docs: DataFrame) -> DataFrame:
-    """Texts and quality labels of the four fifths of doc_ids that a model may learn from."""
-    labels = read_parquet(spark, tables_dir, "labels").where(f"NOT {HELD_OUT}").select("doc_id", "quality")
-    return docs.select("doc_id", "text").join(labels, "doc_id")
+def learnable_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality labels of the four fifths of doc_ids that a model may learn from."""
+    return read_parquet(spark, tables_dir, "labels").where(f"NOT {HELD_OUT}").select("doc_id", "quality")
 
 
 def quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Learn the quality labels from four fifths of the doc_ids and score every document."""
     docs = read_parquet(spark, tables_dir, "documents")
-    model = quality.train_quality_model(learnable_labels(spark, tables_dir, docs))
+    model = quality.train_quality_model(docs, learnable_labels(spark, tables_dir))
     return quality.score_quality(docs.select("doc_id", "text"), model).select(
         "doc_id", F.expr(HELD_OUT).alias("held_out"), "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
 

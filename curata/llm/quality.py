@@ -13,8 +13,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from curata.llm.common import map_rows
 
@@ -75,30 +76,41 @@ class TextNetwork:
         hidden = np.maximum(self.pooled(text) + self.weights["offsets"], 0)
         return float(1 / (1 + np.exp(-np.clip(hidden @ self.weights["output"] + self.weights["bias"][0], -30, 30))))
 
-    def _gradients(self, texts: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray) -> dict[str, np.ndarray]:
-        total = {name: np.zeros_like(value) for name, value in self.weights.items()}
-        for (data, repeats), label in zip(texts, labels.tolist()):
+    def _strongest(self, blocks: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each filter, its largest answer over all blocks, and the bytes and repeats of the chunk that gives it."""
+        value, seen, repeated = np.full(FILTERS, -np.inf, np.float32), np.zeros((FILTERS, CHUNK), np.uint8), np.zeros((FILTERS, MAX_LAG + 1), np.float32)
+        for data, repeats in blocks:
             answers = self._answers(data, repeats)
-            at = answers.argmax(0)  # only the chunks with the largest answers learn
-            value = answers[at, np.arange(FILTERS)] + self.weights["offsets"]
+            at = answers.argmax(0)
+            own = answers[at, np.arange(FILTERS)]
+            better = own > value
+            value[better] = own[better]
+            seen[better] = data[at[better, None] * STEP + np.arange(CHUNK)]
+            repeated[better] = repeats[at[better]]
+        return value, seen, repeated
+
+    def _gradients(self, texts: list[list[tuple[np.ndarray, np.ndarray]]], labels: np.ndarray) -> dict[str, np.ndarray]:
+        total = {name: np.zeros_like(value) for name, value in self.weights.items()}
+        for blocks, label in zip(texts, labels.tolist()):
+            value, data, repeats = self._strongest(blocks)  # only the chunks with the largest answers learn
+            value += self.weights["offsets"]
             hidden = np.maximum(value, 0)
             error = 1 / (1 + np.exp(-np.clip(hidden @ self.weights["output"] + self.weights["bias"][0], -30, 30))) - label
             total["output"] += error * hidden
             total["bias"] += error
             back = error * self.weights["output"] * (value > 0)
             total["offsets"] += back
-            places = at[:, None] * STEP + np.arange(CHUNK)
-            seen = self.weights["embedding"][data[places]].reshape(FILTERS, -1)
-            total["filters"] += np.concatenate([seen, repeats[at]], axis=1).T * back
-            np.add.at(total["embedding"], data[places],
+            seen = self.weights["embedding"][data].reshape(FILTERS, -1)
+            total["filters"] += np.concatenate([seen, repeats], axis=1).T * back
+            np.add.at(total["embedding"], data,
                       (self.weights["filters"][:CHUNK * EMBEDDING].T * back[:, None]).reshape(FILTERS, CHUNK, EMBEDDING))
         return {name: value / len(texts) for name, value in total.items()}
 
     def fit(self, texts: list[bytes], labels: np.ndarray, steps: int = 500, batch: int = 32, rate: float = 0.01,
             seed: int = 0) -> None:
-        """Learn from texts of at most BLOCK bytes each."""
+        """Learn from whole texts."""
         rng = np.random.default_rng(seed)
-        blocks = [next(self._blocks(text)) for text in texts]
+        blocks = [list(self._blocks(text)) for text in texts]
         moments = {name: (np.zeros_like(v), np.zeros_like(v)) for name, v in self.weights.items()}
         step, passes = 0, -(-steps * batch // len(texts))
         for _ in range(passes):
@@ -113,29 +125,45 @@ class TextNetwork:
                     self.weights[name] -= now * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-7)
 
 
-def train_quality_model(labelled: DataFrame, max_rows: int = 3000, max_bytes: int = 30_000, seed: int = 0) -> TextNetwork:
-    """Fit the network on labelled texts (columns text and quality, 0 or 1).
+def _sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> list[Row]:
+    """Labelled texts, at most max_rows / 2 from each class and max_bytes / 2 bytes of them.
 
-    The sample is bounded: at most max_rows texts of up to max_bytes bytes, half of
-    them from each class, chosen by a hash of the text. The output is then set to
-    the class shares of all labelled rows. Rows without a label are ignored and a
-    null text is an empty one. With no rows of one class the model always answers
-    with the other's label; with none at all, 0.5.
+    The ids are chosen first, by a hash, so only the chosen texts leave the documents.
+    """
+    spark = docs.sparkSession
+    chosen = [tuple(row) for label in (0, 1) for row in labels.where(F.col("quality") == label).select("doc_id", "quality")
+              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows // 2).collect()]
+    ids = spark.createDataFrame(chosen, "doc_id long, quality int")
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+    found = texts.join(F.broadcast(ids), "doc_id").withColumn("size", F.length("text"))
+    order = Window.partitionBy("quality").orderBy(F.xxhash64("doc_id"), "doc_id", "size")
+    sizes = found.select("doc_id", "quality", "size").withColumn("before", F.sum("size").over(order) - F.col("size"))
+    fitting = sizes.where((F.col("before") + F.col("size") <= max_bytes // 2) | (F.col("before") == 0)).select("doc_id").distinct()
+    return found.join(F.broadcast(fitting), "doc_id").orderBy("doc_id", "text").collect()
+
+
+def train_quality_model(docs: DataFrame, labels: DataFrame, max_rows: int = 3000, max_bytes: int = 24_000_000,
+                        seed: int = 0) -> TextNetwork:
+    """Fit the network on the texts of docs (doc_id, text) that labels (doc_id, quality, 0 or 1) mark.
+
+    The sample is bounded: at most max_rows whole texts of max_bytes together, half of
+    each from either class, chosen by a hash of doc_id. Texts of any length take part; the
+    first of a class does even if it is longer. The output is then set to the class shares
+    of all labels. Rows without a label are ignored and a null text is an empty one. With
+    no labels of one class the model always answers with the other's label; with none at all, 0.5.
     """
-    rows = labelled.where("quality IN (0, 1)").select("quality", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    counts = {r.quality: r["count"] for r in rows.groupBy("quality").count().collect()}
+    labels = labels.where("quality IN (0, 1) AND doc_id IS NOT NULL")
+    counts = {r.quality: r["count"] for r in labels.groupBy("quality").count().collect()}
     model = TextNetwork(seed)
     if len(counts) < 2:
         model.weights["output"][:] = 0
         model.weights["bias"][:] = {0: -30.0, 1: 30.0}.get(next(iter(counts), None), 0.0)
         return model
-    sample = [row for label in (0, 1) for row in
-              rows.where((F.col("quality") == label) & (F.length("text") <= max_bytes))
-              .orderBy(F.xxhash64("text"), "text").limit(max_rows // 2).collect()]
-    labels = np.array([row.quality for row in sample], np.float32)
-    if 0 < labels.sum() < len(labels):
-        model.fit([bytes(row.text) for row in sample], labels, seed=seed)
-        seen = labels.sum() / (len(labels) - labels.sum())
+    sample = _sample(docs, labels, max_rows, max_bytes)
+    marks = np.array([row.quality for row in sample], np.float32)
+    if 0 < marks.sum() < len(marks):
+        model.fit([bytes(row.text) for row in sample], marks, seed=seed)
+        seen = marks.sum() / (len(marks) - marks.sum())
         model.weights["bias"] += np.float32(np.log(counts[1] / counts[0] / seen))
     return model
 
