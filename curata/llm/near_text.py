@@ -105,16 +105,15 @@ def _signatures(docs: DataFrame, words: int) -> DataFrame:
         sign, "doc_id long, n_shingles long, print binary, bands array<long>, sketch array<long>")
 
 
-def _possible(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """Leave out the pairs (a, b) whose sketches prove that their sets differ in too many members.
+def _may_link(percent: int, one: str, other: str) -> str:
+    """SQL condition on two columns or structs with size and sketch: the sets may share percent of their union.
 
-    No link is lost: sets that share percent of their union differ in at most
-    (100 - percent) / (100 + percent) of their sizes together, hence sketches do too.
+    No link is lost: the smaller of two such sets has at least percent of the larger one's size, and they
+    differ in at most (100 - percent) / (100 + percent) of their sizes together, hence sketches do too.
     """
-    one, other = (classes.selectExpr(f"id AS {name}", f"size AS size_{name}", f"sketch AS sketch_{name}") for name in "ab")
-    differing = " + ".join(f"bit_count(sketch_a[{i}] ^ sketch_b[{i}])" for i in range(SKETCH_LONGS))
-    return pairs.join(one, "a").join(other, "b") \
-        .where(f"({100 + percent}) * ({differing}) <= {100 - percent} * (size_a + size_b)").select("a", "b")
+    differing = " + ".join(f"bit_count({one}.sketch[{i}] ^ {other}.sketch[{i}])" for i in range(SKETCH_LONGS))
+    return (f"100 * least({one}.size, {other}.size) >= {percent} * greatest({one}.size, {other}.size) "
+            f"AND {100 + percent} * ({differing}) <= {100 - percent} * ({one}.size + {other}.size)")
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -156,21 +155,27 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
                                F.first("sketch").alias("sketch")))
     members = classes.select(F.explode("bands").alias("bucket"), "id", "size")
     shared = members.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    # State of the search: who has been compared with all others of the bucket, and everyone's group so far.
-    members = space.store(members.join(shared.select("bucket"), "bucket").selectExpr("bucket", "id", "size", "false AS done"))
+    members = space.store(members.join(shared.select("bucket"), "bucket"))
     # At first each document meets the smallest one of all its buckets only, which settles most groups.
     centres = members.groupBy("bucket").agg(F.min(F.struct("id", "size")).alias("centre"))
     pairs = members.join(centres, "bucket").where("id != centre.id").where(_sizes_allow(percent, "size", "centre.size")) \
         .groupBy("id").agg(F.min("centre.id").alias("a")).selectExpr("a", "id AS b")
-    compared = space.store(pairs)
-    links = space.store(_confirmed(_possible(compared, classes, percent), docs, words, percent))
-    all_links, all_compared = links, compared
+    prints = classes.select("id", F.struct("size", "sketch").alias("set"))
+    compared = space.store(pairs.join(prints.withColumnsRenamed({"id": "a", "set": "set_a"}), "a")
+                           .join(prints.withColumnsRenamed({"id": "b", "set": "set_b"}), "b")
+                           .where(_may_link(percent, "set_a", "set_b")).select("a", "b"))
+    all_links, all_compared = space.store(_confirmed(compared, docs, words, percent)), compared
     groups = connected_components(all_links, space)
-    stars = 1
+    # State of the search, for buckets that still hold several groups: who has been compared with all others there.
+    several = _with_groups(members, groups).groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
+        .where("low < high")
+    started = space.store(members.join(several.select("bucket"), "bucket", "left_semi").join(prints, "id")
+                          .select("bucket", "id", "set", F.lit(False).alias("done")))
+    space.drop(members)
+    members, stars = started, 1
     while True:
         stars *= 16
-        known = members.join(groups.withColumnRenamed("node", "id"), "id", "left") \
-            .withColumn("component", F.coalesce("component", "id"))
+        known = _with_groups(members, groups)
         # A bucket is open while members that were no centre yet are in different groups. Its next centres
         # are one from the smallest of these groups and a growing random share of all.
         sizes = known.groupBy("bucket", "component").agg(
@@ -180,19 +185,22 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
         centres = space.store(
             known.where("NOT done").join(buckets, "bucket")
             .where(f"id = least.first OR pmod(xxhash64(id, bucket), open) < {stars}")
-            .select("bucket", F.col("component").alias("own"), F.struct("id", "size").alias("centre")))
+            .select("bucket", F.col("component").alias("own"), F.col("id").alias("centre"), F.col("set").alias("centre_set")))
         if centres.isEmpty():
             break
-        pairs = known.join(centres, "bucket").where("component != own").where(_sizes_allow(percent, "size", "centre.size")) \
-            .selectExpr("least(id, centre.id) AS a", "greatest(id, centre.id) AS b").distinct()
+        # The join itself tests the sketches, so that only pairs that may be linked become rows.
+        pairs = known.join(centres, "bucket").where("component != own").where(_may_link(percent, "set", "centre_set")) \
+            .selectExpr("least(id, centre) AS a", "greatest(id, centre) AS b").distinct()
         pairs = space.store(pairs.join(all_compared, ["a", "b"], "left_anti"))
-        now_done = centres.selectExpr("bucket", "centre.id AS id", "true AS now")
-        members = space.store(members.join(centres.select("bucket").distinct(), "bucket", "left_semi")
-                              .join(now_done, ["bucket", "id"], "left")
-                              .select("bucket", "id", "size", F.coalesce("now", "done").alias("done")))
+        now_done = centres.selectExpr("bucket", "centre AS id", "true AS now")
+        following = space.store(members.join(centres.select("bucket").distinct(), "bucket", "left_semi")
+                                .join(now_done, ["bucket", "id"], "left")
+                                .select("bucket", "id", "set", F.coalesce("now", "done").alias("done")))
+        space.drop(members, centres)
+        members = following
         if pairs.isEmpty():
             continue
-        found = space.store(_confirmed(_possible(pairs, classes, percent), docs, words, percent))
+        found = space.store(_confirmed(pairs, docs, words, percent))
         all_compared = all_compared.union(pairs)
         if not found.isEmpty():
             all_links = all_links.union(found)
@@ -204,6 +212,11 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
         .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
 
 
+def _with_groups(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """members with the component of each id, its own id if it has no link yet."""
+    return members.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+
+
 def _sizes_allow(percent: int, one: str, other: str) -> str:
     """Sets can only share so much of their union if the smaller one has at least that share of the larger one."""
     return f"100 * least({one}, {other}) >= {percent} * greatest({one}, {other})"
