@@ -3,16 +3,17 @@
 Only the suffixes at minimiser positions are kept: places whose run of RUN words
 has the least hash of WINDOW neighbouring runs, so that two copies of a passage of
 RUN + WINDOW - 1 words or more keep the same places. Places with the same run are
-brought together by the words around them: first those where all words that a
-shortest passage could reach are equal, then one of each such kind with others by
-every shortest passage that holds the run. Each place meets one of another document,
-and the match is extended to the left and right on the whole texts.
+sorted by the words after it, and again by the words before it. No other document
+reaches further to that side than a neighbour in that order does. Where the two
+neighbours leave a possible passage open, hashes of just those passages decide. Each
+match is extended to the left and right on the whole texts.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import batched, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,8 @@ from curata.llm.common import Workspace
 from curata.llm.near_text import _scramble, _WordHashes
 
 RUN, WINDOW = 20, 31
+#: Bytes of each word's hash by which the words around a run are sorted and compared.
+WORD_BYTES = 4
 
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -74,11 +77,52 @@ def suffix_places(words: np.ndarray, min_words: int) -> tuple[np.ndarray, np.nda
     return places, runs[places], _scramble(around + (places - starts).astype(np.uint64))
 
 
-def passages_around(words: np.ndarray, places: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all passages of min_words that hold the run at one of the places, and that place."""
-    starts = (places[:, None] + np.arange(RUN - min_words, 1)).ravel()
+def contexts(words: np.ndarray, places: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each place, the size words before its run, nearest first, and those after it, as WORD_BYTES bytes each."""
+    short = _scramble(words).astype(">u8").view(np.uint8).reshape(-1, 8)[:, :WORD_BYTES]
+    padded = np.pad(short, ((size, size), (0, 0)))
+    steps = np.arange(size)
+    before, after = padded[places[:, None] + size - 1 - steps], padded[places[:, None] + size + RUN + steps]
+    return before.reshape(len(places), -1), after.reshape(len(places), -1)
+
+
+def _common_words(one: bytes, other: bytes) -> int:
+    """How many words two contexts have in common from their start on."""
+    differing = int.from_bytes(one) ^ int.from_bytes(other)
+    return (len(one) - (differing.bit_length() + 7) // 8) // WORD_BYTES
+
+
+def sorted_neighbours(rows: Iterator[tuple]) -> Iterator[tuple]:
+    """For sorted rows (side, run, near, far, id, place), the best neighbour of another document.
+
+    Yields side, run, id, place, the words in common on the near and on the far side, and
+    the neighbour's id and place; -1 stands for none. At either end of the rows a neighbour
+    may lie elsewhere, so there the near side counts as equal and the neighbour as none.
+    """
+    def matches(segment: list[tuple], before: tuple | None, after: tuple | None, edge: bool) -> Iterator[tuple]:
+        around = [row for row in (before, after) if row and row[:2] == segment[0][:2]]
+        for side, run, near, far, doc_id, place in segment:
+            best = max(((_common_words(near, o[2]), _common_words(far, o[3]), o[4], o[5]) for o in around), default=(-1, -1, -1, -1))
+            yield side, run, doc_id, place, *((len(near) // WORD_BYTES, -1, -1, -1) if edge else best)
+
+    before, segment, first = None, [], True
+    for _, group in groupby(rows, key=lambda row: (row[0], row[1], row[4])):
+        following = list(group)  # the places of one run in one document
+        if segment:
+            yield from matches(segment, before, following[0], first)
+            before, first = segment[-1], False
+        segment = following
+    if segment:
+        yield from matches(segment, before, None, True)
+
+
+def passages_around(words: np.ndarray, places: np.ndarray, least: np.ndarray, most: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the passages of min_words that begin least to most words before one of the places, and that place."""
+    counts = most - least + 1
+    held = np.repeat(places, counts)
+    starts = held - np.repeat(least, counts) - (np.arange(len(held)) - np.repeat(np.cumsum(counts) - counts, counts))
     fits = (starts >= 0) & (starts + min_words <= len(words))
-    starts, held = starts[fits], np.repeat(places, min_words - RUN + 1)[fits]
+    starts, held = starts[fits], held[fits]
     # The place within the passage counts, as a run may occur in it twice.
     return _scramble(_span_hashes(_sums(words), starts, starts + min_words) + (held - starts).astype(np.uint64)), held
 
@@ -109,13 +153,11 @@ def shared_spans(one: np.ndarray, other: np.ndarray, seeds: list[tuple[int, int]
         reached[a - b] = end
         if end - start >= min_words:
             spans.add((start, end))
-    merged: list[tuple[int, int]] = []
-    for start, end in sorted(spans):
-        if merged and start <= merged[-1][1]:
-            merged[-1] = (merged[-1][0], max(end, merged[-1][1]))
-        else:
-            merged.append((start, end))
-    return merged
+    whole: list[tuple[int, int]] = []  # those that lie in no other one
+    for start, end in sorted(spans, key=lambda span: (span[0], -span[1])):
+        if not whole or end > whole[-1][1]:
+            whole.append((start, end))
+    return whole
 
 
 def find_shared_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
@@ -143,25 +185,70 @@ def find_shared_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(runs.view(np.int64)), pa.array(around.view(np.int64)), pa.array(ids), pa.array(places.astype(np.int32))],
                                                  ["run", "around", "id", "place"])
 
+    def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = _WordHashes()
+        for batch in batches:
+            for doc_id, held, text in zip(*batch.columns):
+                places = held.values.field("place").to_numpy().astype(np.int64)
+                sides = contexts(word_hashes(text.as_py(), hashes), places, reach)
+                before, after = ([row.tobytes() for row in side] for side in sides)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.repeat([0, 1], len(places)).astype(np.int32)), pa.concat_arrays([held.values.field("run")] * 2),
+                     pa.array(after + before, pa.binary()), pa.array(before + after, pa.binary()),
+                     pa.array(np.full(2 * len(places), doc_id.as_py(), np.int64)), pa.concat_arrays([held.values.field("place")] * 2)],
+                    ["side", "run", "near", "far", "id", "place"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        for part in batched(sorted_neighbours(rows), 10_000):
+            yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*part), met_types)], met_names)
+
     def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = _WordHashes()
         for batch in batches:
-            for doc_id, places, text in zip(*batch.columns):
-                passage, held = passages_around(word_hashes(text.as_py(), hashes), places.values.to_numpy().astype(np.int64), min_words)
-                yield pa.RecordBatch.from_arrays([pa.array(passage.view(np.int64)), pa.array(np.full(len(held), doc_id.as_py(), np.int64)), pa.array(held.astype(np.int32))],
+            for doc_id, held, text in zip(*batch.columns):
+                places, least, most = (held.values.field(name).to_numpy().astype(np.int64) for name in ("place", "least", "most"))
+                passage, at = passages_around(word_hashes(text.as_py(), hashes), places, least, most, min_words)
+                yield pa.RecordBatch.from_arrays([pa.array(passage.view(np.int64)), pa.array(np.full(len(at), doc_id.as_py(), np.int64)), pa.array(at.astype(np.int32))],
                                                  ["passage", "id", "place"])
 
-    found = space.store(texts.mapInArrow(suffixes, "run long, around long, id long, place int"))
+    reach = min_words - RUN
+    met_names = ["side", "run", "id", "place", "near", "far", "other_id", "other_place"]
+    met_types = [pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.int32()]
+    every = space.store(texts.mapInArrow(suffixes, "run long, around long, id long, place int"))
+    repeated = every.groupBy("run").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most")
+    found = space.store(every.join(repeated.select("run"), "run"))
+    space.drop(every)
+    # Places amid the same words as one of another document are settled by it. The others are sorted, with two of each settled kind.
     kinds = space.store(_ends(found, "run", "around"))
-    # Runs that several documents hold amid different words: one place of each kind, or two of different documents.
-    mixed = kinds.groupBy("run").agg(F.count("low").alias("n"), F.min("low.id").alias("least"), F.max("high.id").alias("most")).where("n > 1 AND least < most")
-    chosen = kinds.join(mixed, "run", "left_semi").select(F.explode(F.array("low", "high")).alias("x")).select("x.*")
-    chosen = chosen.groupBy("id").agg(F.collect_set("place").alias("places")).join(texts, "id").select("id", "places", "text")
-    held = space.store(chosen.mapInArrow(passages, "passage long, id long, place int"))
-    met = _partners(found, kinds, "run", "around").union(_partners(held, _ends(held, "passage"), "passage"))
+    alone = kinds.where("low.id = high.id").select("run", "around")
+    open_runs = alone.select("run").distinct()
+    chosen = found.join(alone, ["run", "around"], "left_semi").selectExpr("run", "id", "place", "false AS settled").union(
+        kinds.where("low.id < high.id").join(open_runs, "run", "left_semi")
+        .select("run", F.explode(F.array("low", "high")).alias("x")).selectExpr("run", "x.id", "x.place", "true AS settled"))
+    chosen = space.store(chosen.distinct())
+    suffix_rows = chosen.groupBy("id").agg(F.collect_list(F.struct("run", "place")).alias("held")).join(texts, "id").select("id", "held", "text") \
+        .mapInArrow(surroundings, "side int, run long, near binary, far binary, id long, place int")
+    order = ["side", "run", "near", "far", "id", "place"]
+    met = space.store(suffix_rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
+        compare, "side int, run long, id long, place int, near int, far int, other_id long, other_place int"))
+    # Passages that begin `least` to `most` words before the run may be shared; the neighbours hold them all
+    # unless some begin further back than the one after reaches and end further on than the one before does.
+    sides = met.groupBy("run", "id", "place").agg(*[F.max(F.when(F.col("side") == side, F.col(value))).alias(f"{value}_{name}")
+                                                    for side, name in enumerate(("after", "before")) for value in ("near", "far")])
+    sides = space.store(sides.join(chosen, ["run", "id", "place"]).selectExpr(
+        "run", "id", "place", f"greatest({reach} - near_after, 0) AS least", "near_before AS most",
+        f"NOT settled AND greatest(far_after + 1, {reach} - near_after) <= least(near_before, {reach} - far_before - 1) AS unsure"))
+    unsure = sides.where("unsure").select("run").distinct()
+    held = sides.where("least <= most").join(unsure, "run", "left_semi").groupBy("id") \
+        .agg(F.collect_list(F.struct("place", "least", "most")).alias("held")).join(texts, "id").select("id", "held", "text")
+    held = space.store(held.mapInArrow(passages, "passage long, id long, place int"))
+    met = met.where(f"other_id >= 0 AND near + far >= {reach}").selectExpr("id", "place", "struct(other_id AS id, other_place AS place) AS other")
+    met = met.union(_partners(found, kinds, "run", "around")).union(_partners(held, _ends(held, "passage"), "passage"))
     pairs = space.store(met.selectExpr("least(id, other.id) AS a", "greatest(id, other.id) AS b",
                                        "IF(id < other.id, place, other.place) AS at_a", "IF(id < other.id, other.place, place) AS at_b")
                         .groupBy("a", "b").agg(F.collect_set(F.struct("at_a", "at_b")).alias("seeds")))
+    space.drop(found, kinds, chosen, sides, held)
     both = (pairs.join(texts.withColumnsRenamed({"id": "a", "text": "text_a"}), "a")
             .join(texts.withColumnsRenamed({"id": "b", "text": "text_b"}), "b").select("a", "b", "text_a", "text_b", "seeds"))
 

@@ -48,3 +48,28 @@ def test_passages_around_the_second_place_of_a_run(spark):
             want.add((doc_id, len(before), 50))
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     assert {(r.doc_id, r.start_char, r.n_words) for r in find_shared_passages(docs).collect()} == want
+
+
+def test_covers_what_comparing_all_passages_finds(spark):
+    rng = random.Random(12)
+    fresh = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    bases, docs = [fresh(400) for _ in range(3)], []
+    for i in range(120):
+        words = list(bases[i % 3])
+        for _ in range(rng.randrange(1, 12)):  # edits, which part the copies at other places in each document
+            at = rng.randrange(len(words))
+            words[at:at + rng.randrange(2)] = fresh(rng.randrange(3))
+        docs.append(words + (words[100:260] if i % 10 == 0 else []))
+    holders = {}
+    for i, words in enumerate(docs):
+        for at in range(len(words) - 49):
+            holders.setdefault(tuple(words[at:at + 50]), set()).add(i)
+    want = {(i, at + k) for i, words in enumerate(docs) for at in range(len(words) - 49) if len(holders[tuple(words[at:at + 50])]) > 1 for k in range(50)}
+    table = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(docs)], "doc_id long, text string")
+    got = set()
+    for r in find_shared_passages(table).collect():
+        text = " ".join(docs[r.doc_id])
+        first = text[:r.start_char].count(" ")
+        assert text[r.start_char:r.end_char] in " ".join(docs[r.other_doc_id]) and r.n_words >= 50
+        got |= {(r.doc_id, first + k) for k in range(r.n_words)}
+    assert got == want
