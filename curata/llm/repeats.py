@@ -80,7 +80,8 @@ def suffix_places(words: np.ndarray, min_words: int) -> tuple[np.ndarray, np.nda
 def contexts(words: np.ndarray, places: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """For each place, the size words before its run, nearest first, and those after it, as WORD_BYTES bytes each."""
     short = _scramble(words).astype(">u8").view(np.uint8).reshape(-1, 8)[:, :WORD_BYTES]
-    padded = np.pad(short, ((size, size), (0, 0)))
+    # Rows with the same doc_id may hold a shorter text than the one a place was found in.
+    padded = np.pad(short, ((size, size + max(int(places.max()) + RUN - len(words), 0)), (0, 0)))
     steps = np.arange(size)
     before, after = padded[places[:, None] + size - 1 - steps], padded[places[:, None] + size + RUN + steps]
     return before.reshape(len(places), -1), after.reshape(len(places), -1)
@@ -142,7 +143,7 @@ def shared_spans(one: np.ndarray, other: np.ndarray, seeds: list[tuple[int, int]
     spans: set[tuple[int, int]] = set()
     reached: dict[int, int] = {}  # by the distance between the two places: where the last match ended
     for a, b in sorted(seeds):
-        if reached.get(a - b, -1) > a:
+        if reached.get(a - b, -1) > a or a >= len(one) or b >= len(other):
             continue
         size = min(len(one) - a, len(other) - b)
         differs = np.flatnonzero(one[a:a + size] != other[b:b + size])
@@ -227,8 +228,8 @@ def find_shared_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
         kinds.where("low.id < high.id").join(open_runs, "run", "left_semi")
         .select("run", F.explode(F.array("low", "high")).alias("x")).selectExpr("run", "x.id", "x.place", "true AS settled"))
     chosen = space.store(chosen.distinct())
-    suffix_rows = chosen.groupBy("id").agg(F.collect_list(F.struct("run", "place")).alias("held")).join(texts, "id").select("id", "held", "text") \
-        .mapInArrow(surroundings, "side int, run long, near binary, far binary, id long, place int")
+    suffix_rows = space.store(chosen.groupBy("id").agg(F.collect_list(F.struct("run", "place")).alias("held")).join(texts, "id").select("id", "held", "text") \
+        .mapInArrow(surroundings, "side int, run long, near binary, far binary, id long, place int"))
     order = ["side", "run", "near", "far", "id", "place"]
     met = space.store(suffix_rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
         compare, "side int, run long, id long, place int, near int, far int, other_id long, other_place int"))
@@ -238,17 +239,20 @@ def find_shared_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
                                                     for side, name in enumerate(("after", "before")) for value in ("near", "far")])
     sides = space.store(sides.join(chosen, ["run", "id", "place"]).selectExpr(
         "run", "id", "place", f"greatest({reach} - near_after, 0) AS least", "near_before AS most",
-        f"NOT settled AND greatest(far_after + 1, {reach} - near_after) <= least(near_before, {reach} - far_before - 1) AS unsure"))
+        f"NOT settled AND greatest(far_after + 1, {reach} - near_after) <= least(near_before, {reach} - far_before - 1) AS unsure",
+        # One neighbour may hold all that both do; then the other one is not needed.
+        "CASE WHEN far_after >= near_before THEN 1 WHEN far_before >= near_after THEN 0 ELSE -1 END AS needless"))
     unsure = sides.where("unsure").select("run").distinct()
     held = sides.where("least <= most").join(unsure, "run", "left_semi").groupBy("id") \
         .agg(F.collect_list(F.struct("place", "least", "most")).alias("held")).join(texts, "id").select("id", "held", "text")
     held = space.store(held.mapInArrow(passages, "passage long, id long, place int"))
-    met = met.where(f"other_id >= 0 AND near + far >= {reach}").selectExpr("id", "place", "struct(other_id AS id, other_place AS place) AS other")
+    met = met.where(f"other_id >= 0 AND near + far >= {reach}").join(sides.select("run", "id", "place", "needless"), ["run", "id", "place"]) \
+        .where("side != needless").selectExpr("id", "place", "struct(other_id AS id, other_place AS place) AS other")
     met = met.union(_partners(found, kinds, "run", "around")).union(_partners(held, _ends(held, "passage"), "passage"))
     pairs = space.store(met.selectExpr("least(id, other.id) AS a", "greatest(id, other.id) AS b",
                                        "IF(id < other.id, place, other.place) AS at_a", "IF(id < other.id, other.place, place) AS at_b")
                         .groupBy("a", "b").agg(F.collect_set(F.struct("at_a", "at_b")).alias("seeds")))
-    space.drop(found, kinds, chosen, sides, held)
+    space.drop(found, kinds, chosen, suffix_rows, sides, held)
     both = (pairs.join(texts.withColumnsRenamed({"id": "a", "text": "text_a"}), "a")
             .join(texts.withColumnsRenamed({"id": "b", "text": "text_b"}), "b").select("a", "b", "text_a", "text_b", "seeds"))
 

@@ -73,3 +73,11 @@ def test_covers_what_comparing_all_passages_finds(spark):
         assert text[r.start_char:r.end_char] in " ".join(docs[r.other_doc_id]) and r.n_words >= 50
         got |= {(r.doc_id, first + k) for k in range(r.n_words)}
     assert got == want
+
+
+def test_rows_with_the_same_id(spark):
+    words = [f"w{i}" for i in range(200)]
+    rows = [(1, " ".join(words)), (1, "short"), (1, ""), (2, " ".join(["x"] + words[:150] + ["y"])), (3, " ".join(words[90:] + ["z"]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {(r.doc_id, r.other_doc_id, r.n_words) for r in find_shared_passages(docs).collect()}
+    assert {(1, 2, 150), (2, 1, 150), (1, 3, 110), (3, 1, 110)} <= got
