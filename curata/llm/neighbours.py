@@ -1,8 +1,7 @@
 """Nearest neighbours of vectors by cosine: a neighbour graph by NN-descent, and greedy search in it.
 
-The graph starts with the best neighbours in small groups of vectors with equal signs
-in some dimensions. In each round,
-every vector introduces its neighbours, and those that list it, to each other by
+The graph starts with the best neighbours in small groups of vectors, some with equal
+signs in some dimensions and some at random. In each round, every vector introduces its neighbours, and those that list it, to each other by
 joins, and each keeps the nearest it has met. A search starts at the query's own
 neighbours and always goes on from the nearest vectors that it has found so far.
 """
@@ -21,6 +20,8 @@ from curata.llm.components import connected_components
 
 #: Vectors of a group at the start, at most about, and in how many ways they are grouped.
 FIRST_GROUP, FIRST_WAYS = 48, 6
+#: Shares in which the vectors of a part are counted, so that no task joins a whole part.
+SHARES = 64
 #: Vectors that are checked against every other one.
 AUDITED = 512
 
@@ -32,13 +33,26 @@ def usable_vectors(embeddings: DataFrame, group: str | None = None) -> DataFrame
     compared; rows without a group are left out.
     """
     value = F.col("embedding").cast("array<double>")
-    norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda total, x: total + x * x))
-    rows = embeddings.select(F.col("vec_id").cast("long").alias("id"), F.concat(F.size(value).cast("string"), F.lit(":"), F.col(group).cast("string") if group else F.lit("")).alias("part"), value.alias("v"))
-    largest = F.array_max(F.transform("v", F.abs))
-    finite = ~F.exists("v", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    rows = rows.where("id IS NOT NULL AND part IS NOT NULL AND v IS NOT NULL").where(F.coalesce(finite, F.lit(False))).where(largest > 0)
-    rows = rows.withColumn("v", F.transform("v", lambda x: x / F.array_max(F.transform("v", F.abs)))).withColumn("norm", norm)
-    return rows.select("id", "part", F.transform("v", lambda x: x / F.col("norm")).alias("v"))
+    part = F.concat(F.size(value).cast("string"), F.lit(":"), F.col(group).cast("string") if group else F.lit(""))
+    rows = embeddings.select(F.col("vec_id").cast("long").alias("id"), part.alias("part"), value.alias("v")).where("id IS NOT NULL AND part IS NOT NULL AND v IS NOT NULL")
+
+    def scale(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept, units = [], []
+            for i, vector in enumerate(batch.column(2)):
+                if len(vector) and not vector.values.null_count:
+                    v = vector.values.to_numpy()
+                    largest = np.abs(v).max()
+                    if 0 < largest < np.inf:  # neither zero nor infinite, nor not a number
+                        v = v / largest
+                        kept.append(i)
+                        units.append(v / np.sqrt(np.add.reduce(v * v)))
+            ends = np.cumsum([0, *map(len, units)])
+            vectors = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0), *units])))
+            at = pa.array(kept, pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(at), batch.column(1).take(at), vectors], ["id", "part", "v"])
+
+    return rows.mapInArrow(scale, "id long, part string, v array<double>")
 
 
 def _short(vectors: DataFrame) -> DataFrame:
@@ -100,12 +114,16 @@ def neighbour_graph(codes: DataFrame, space: Workspace, size: int = 24, rounds:
     """About size nearest vectors of the same part for each one, as edges (id, other, near).
 
     A vector that very many others list is introduced to a random share of them, about
-    twice size, in each round; so no group grows with the data.
+    twice size, in each round; so no group grows with the data. Every vector also starts
+    in a group of random ones, so that those whose signs few others have meet the rest.
     """
     alike = codes.select("id", "part", F.posexplode("signs").alias("way", "sign")).select(F.xxhash64("part", "way", "sign").alias("pivot"), "id")
     crowds = alike.groupBy("pivot").agg(F.count("id").alias("n"))
     starts = alike.join(crowds, "pivot").select(F.expr(f"xxhash64(pivot, pmod(xxhash64(id, pivot), 1 + n div {FIRST_GROUP}))").alias("pivot"), "id")
-    graph = space.store(_nearest(_introduced(starts, codes, size // 2), size))
+    sizes = codes.groupBy("part").agg(F.count("id").alias("n")).withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
+    mixed = codes.select("id", "part", F.expr(f"cast(pmod(xxhash64(id), {SHARES}) AS int)").alias("share")).join(sizes, ["part", "share"]).select(
+        F.expr(f"xxhash64(part, pmod(xxhash64(id, 'mixed'), 1 + n div {FIRST_GROUP}))").alias("pivot"), "id")
+    graph = space.store(_nearest(_introduced(starts.union(mixed), codes, size // 2), size))
     for turn in range(rounds):
         listed = graph.groupBy("other").agg(F.count("id").alias("n"))
         back = graph.join(listed, "other").where(F.expr(f"pmod(xxhash64(id, other, {turn}), n) < {size}")).selectExpr("other AS pivot", "id")

@@ -32,6 +32,19 @@ def test_search_finds_the_nearest(table):
     assert hits >= 0.95 * len(got)
 
 
+def test_outliers_find_as_many_as_others(spark):
+    rng = np.random.default_rng(7)
+    vectors = np.abs(rng.normal(size=(2000, 16)))
+    vectors[[50, 1050]] *= -1
+    frame = spark.createDataFrame([(i, v.tolist(), 1, "x") for i, v in enumerate(vectors)], SCHEMA)
+    got = nearest_vectors(frame, "vec_id IN (50, 1050)").toPandas()
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    for query in (50, 1050):
+        found = got[got.query_id == query].sort_values("rank")
+        best = np.sort(np.delete(unit @ unit[query], query))[::-1][:5]
+        assert len(found) == 5 and found.score.iloc[0] == pytest.approx(best[0]) and (found.score >= best[4] - 1e-9).sum() >= 4
+
+
 def test_smallest_ids_of_many_copies(spark):
     rows = [(i, [1.0, 2.0, 3.0], 1, "x") for i in range(400)] + [(400 + i, [1.0, -float(i), 1.0], 1, "x") for i in range(20)]
     got = nearest_vectors(spark.createDataFrame(rows, SCHEMA), "vec_id IN (2, 399)").collect()
