@@ -1,10 +1,11 @@
 """Main text of web pages by the distribution of their text over blocks.
 
 A page becomes lines, one for each block of text. Blocks inside menus, footers,
-adverts and the like weigh nothing, nor do links. What an article or main element
-holds besides is kept whole. On pages without one, the weights, summed over a
-sliding window of lines, surge where the article begins and dive to nothing
-where it ends; the text between is kept.
+adverts and the like weigh nothing, nor do links. The weights, summed over a
+sliding window of lines, surge where text begins and dive to nothing where it
+ends; each stretch between them is a candidate, and the heaviest one shows where
+the article is. An article element is one stretch as a whole, whatever its windows
+sum to, and a main element bounds the stretches inside it.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from itertools import accumulate, groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 
 from curata.llm.common import map_rows
 
-#: Lines in a window; a gap of as many weightless lines ends the text.
+#: Lines in a window; where all of them are weightless, the text has ended.
 WINDOW = 3
 #: A stretch of text counts when its weight is at least this share of the heaviest one's.
 MAIN_SHARE = 0.2
@@ -43,6 +45,14 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL)
 _LABELS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _WORD = re.compile(r"[a-z]+")
+_HEADING = re.compile(r"h[1-6]")
+#: How a line begins that only states who owns the page.
+_OWNER = re.compile(r"(?:copyright\s*)?(?:©|\(c\)\s*\d{4})", re.IGNORECASE)
+
+#: What a block can stand in, the stronger evidence of an article the higher.
+PAGE, MAIN, ARTICLE = range(3)
+#: How many times the weight of text counts there.
+EVIDENCE = (1, 2, 4)
 
 
 def _is_marked(name: str, attributes: str) -> bool:
@@ -81,80 +91,126 @@ def _large_elements(page: str) -> set[int]:
     return {start for start, size in held if 2 * size > total}
 
 
-def text_blocks(page: str) -> list[tuple[str, int, bool]]:
-    """The page's blocks in order as (text, weight, whether in an article or main element).
+def text_blocks(page: str) -> list[tuple[str, int, int, int]]:
+    """The page's blocks in order as (text, weight, PAGE, MAIN or ARTICLE, number of the article element).
 
     Text that is no article text is an empty block of weight 0.
     """
-    blocks: list[tuple[str, int, bool]] = []
+    blocks: list[tuple[str, int, int, int]] = []
     large = _large_elements(page)
     parts: list[str] = []
+    aside: set[int] = set()  # parts inside inline elements that are marked as no article text
     linked = 0  # characters of links in the block
     noise, depth = "", 0  # the outermost element that holds no article text, and how many of its name are open
-    articles = 0  # article and main elements that are open
-    in_link = marked = False
+    inline, inline_depth = "", 0  # the same for an inline element, whose text stays if it belongs to a sentence
+    opened = {"main": 0, "article": 0}  # how many are open
+    number = 0
+    in_link = in_heading = marked = False
+
+    def add(text: str) -> None:
+        nonlocal linked
+        if inline:
+            aside.add(len(parts))
+        parts.append(text)
+        linked += in_link * (not in_heading) * len(text)
+
+    def is_sentence() -> bool:
+        return any(html.unescape(part).strip() for i, part in enumerate(parts) if i not in aside)
+
+    def put(text: str, weight: int) -> None:
+        blocks.append((text, weight, *((ARTICLE, number) if opened["article"] else (MAIN, 0) if opened["main"] else (PAGE, 0))))
 
     def close() -> None:
         nonlocal linked
         if parts:
             text = " ".join(html.unescape("".join(parts)).split())
-            if text:
-                blocks.append((text, max(len(text) - linked, 0), articles > 0))
+            if text and aside and not is_sentence():
+                put("", 0)
+            elif text:
+                put(text, max(len(text) - linked, 0))
             parts.clear()
+            aside.clear()
         linked = 0
 
     at = 0
     for found in _MARKUP.finditer(page):
         if not noise and found.start() > at:
-            parts.append(page[at:found.start()])
-            linked += in_link * (found.start() - at)
+            add(page[at:found.start()])
         at = found.end()
         name = (found["name"] or "").lower()
         if not name:
             continue
-        if name in ("article", "main") and not (noise and marked):
+        if name in opened and not (noise and marked):
             close()
-            articles, noise = max(articles + (-1 if found["end"] else 1), 0), ""
+            number += not found["end"] and not opened["article"]
+            opened[name], noise = max(opened[name] + (-1 if found["end"] else 1), 0), ""
         elif noise:
             if name == noise:
                 depth += -1 if found["end"] else 1
                 if not depth:
                     noise = ""
-                    blocks.append(("", 0, False))
-        elif not found["end"] and (name in NOISE_ELEMENTS or name == "header" and not articles
-                                   or found.start() not in large and _is_marked(name, found["attributes"])):
+                    put("", 0)
+        elif not found["end"] and (name in NOISE_ELEMENTS or name == "header" and not any(opened.values())
+                                   or name not in INLINE and found.start() not in large and _is_marked(name, found["attributes"])):
             close()
             noise, depth, marked = name, 1, name not in NOISE_ELEMENTS
-        elif name == "a":
-            in_link = not found["end"]
         elif name == "br":
-            parts.append(" ")
-        elif name not in INLINE:
+            add(" ")
+        elif name in INLINE:
+            if name == "a":
+                in_link = not found["end"]
+            if name == inline:
+                inline_depth += -1 if found["end"] else 1
+                inline = inline if inline_depth else ""
+            elif not inline and not found["end"] and found.start() not in large and _is_marked(name, found["attributes"]):
+                inline, inline_depth = name, 1
+        else:
+            if inline and not found["end"] and not is_sentence():  # the inline element holds whole blocks
+                noise, depth, marked = inline, inline_depth, True
             close()
-            blocks += [("", 0, False)] if name == "hr" else []
+            inline = ""
+            if _HEADING.fullmatch(name):
+                in_heading = not found["end"]
+            if name == "hr":
+                put("", 0)
     if not noise and at < len(page):
-        parts.append(page[at:])
+        add(page[at:])
     close()
     return blocks
 
 
-def main_text(page: str | None) -> str:
-    """The article of a page, its blocks joined by an empty line; an empty text where there is none."""
-    blocks = text_blocks(page or "")
-    if any(inside and text for text, _, inside in blocks):
-        return "\n\n".join(text for text, _, inside in blocks if inside and text)
-    stretches: list[list[int]] = []  # weight, first and last line
-    last = -WINDOW - 1  # the last line with a weight
-    for line, (_, weight, _) in enumerate(blocks):
+def _stretches(weights: list[int]) -> list[tuple[int, int]]:
+    """First and last weighted line of each stretch between a surge and a dive of the window sums."""
+    sums = list(accumulate(weights, initial=0))
+    found: list[tuple[int, int]] = []
+    start = last = -1
+    for line, weight in enumerate(weights):
         if weight:
-            if line - last > WINDOW:  # the windows between them sum to nothing: a dive, then a surge
-                stretches.append([0, line, line])
-            stretches[-1][0] += weight
-            stretches[-1][2] = last = line
-    heaviest = max((weight for weight, *_ in stretches), default=0)
-    kept = [text for weight, first, end in stretches if weight >= MAIN_SHARE * heaviest
-            for text, *_ in blocks[first:end + 1] if text]
-    return "\n\n".join(kept)
+            start, last = (line if start < 0 else start), line
+        elif start >= 0 and sums[line + 1] == sums[max(line + 1 - WINDOW, 0)]:
+            found.append((start, last))
+            start = -1
+    return found + ([(start, last)] if start >= 0 else [])
+
+
+def main_text(page: str | None) -> str:
+    """The article of a page, its blocks joined by an empty line; an empty text where there is none.
+
+    Stretches with at least MAIN_SHARE of the heaviest one's weight are kept, if the
+    evidence for them is as strong. Inside a main element, lighter ones stay too; runs of
+    links between them and lines that state who owns the page go. An article element
+    loses nothing.
+    """
+    stretches: list[tuple[int, int, list[str]]] = []  # weight, place and texts
+    for (place, _), group in groupby(text_blocks(page or ""), key=lambda block: block[2:]):
+        lines = [(text, 0 if place != ARTICLE and _OWNER.match(text) else weight) for text, weight, *_ in group]
+        weights = [weight for _, weight in lines]
+        for first, last in [(0, len(lines) - 1)] if place == ARTICLE else _stretches(weights):
+            texts = [text for text, weight in lines[first:last + 1] if text and (weight or not _OWNER.match(text) or place == ARTICLE)]
+            stretches.append((EVIDENCE[place] * sum(weights[first:last + 1]), place, texts))
+    heaviest, best, _ = max(stretches, key=lambda stretch: stretch[:2], default=(0, PAGE, []))
+    return "\n\n".join(text for weight, place, texts in stretches for text in texts
+                       if place >= best and (weight >= MAIN_SHARE * heaviest or place == best == MAIN))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -35,6 +35,24 @@ def test_an_article_is_kept_whole():
     assert got[0] == "Headline" and got[2:] == ["Source 0", "Source 1", "Source 2", "Source 3", "Last section"]
 
 
+def test_the_heaviest_text_wins_over_a_short_article_element():
+    text = "Long text of the page. " * 20
+    assert main_text(f"<article><p>Read this next</p></article><div><p>{text}</p><p>{text}</p></div>") == f"{text.strip()}\n\n{text.strip()}"
+    assert main_text(f"<p>An unmarked notice of some length</p><article><p>Short, but an article</p></article>") == "Short, but an article"
+
+
+def test_menus_and_owner_lines_inside_main_go():
+    links = "".join(f"<li><a href='/{i}'>Topic {i}</a></li>" for i in range(5))
+    text = "Long text of the page. " * 20
+    page = f"<main><ul>{links}</ul><h1><a href='/'>Headline</a></h1><p>{text}</p><ul>{links}</ul><p>A short last section</p><p>&copy; 2024 The owner</p></main>"
+    assert main_text(page) == f"Headline\n\n{text.strip()}\n\nA short last section"
+
+
+def test_inline_elements_belong_to_their_sentence():
+    assert main_text("<article><p>A <span class='alert'>storm</span> is near</p><p><span class='alert'>Storm</span> over</p></article>") == "A storm is near\n\nStorm over"
+    assert main_text("<article><p>Text</p><p><span class='ad'>Buy this</span></p><span class=ad><div>Buy</div><div>that</div></span><p>End</p></article>") == "Text\n\nEnd"
+
+
 def test_odd_pages():
     assert main_text(None) == main_text("") == main_text("<nav><p>x</p></nav>") == main_text("<p> &nbsp; </p>") == ""
     assert main_text("plain text, 1 < 2") == "plain text, 1 < 2"
