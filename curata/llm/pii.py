@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import secrets
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -19,6 +20,8 @@ from pyspark.sql import functions as F
 
 from curata.llm.common import map_rows
 
+#: Session setting that holds the secret key.
+KEY_SETTING = "spark.curata.secret"
 #: Given names by script and gender. A name's surrogate comes from its own list.
 GIVEN_NAMES = {
     ("latin", "f"): ["Alice", "Anna", "Clara", "Emily", "Emma", "Eva", "Jane", "Julia", "Laura", "Linda", "Maria", "Mary", "Olivia", "Sarah", "Sofia", "Susan",
@@ -49,8 +52,19 @@ AFTER = r"(?:said|says|wrote|writes|told|asked|replied|called|phoned|emailed|add
 #: Words that begin sentences, and so are no surname after a full stop, nor the start of a name.
 STARTS = (r"(?:The|Then|There|These|They|This|That|Those|It|Its|He|She|We|You|If|In|On|At|As|An|And|But|For|From|So|To|When|Where|What|Who|How|Why|My|Our|Your|His|Her"
           r"|Sir|Madam|Der|Die|Das|Ein|Eine|Es|Er|Sie|Wir|Und|Aber|Le|La|Les|Un|Une|Il|Elle|El|Los|Las|Una|Он|Она|Это|Мы|Но|На|По)\b")
+#: Words that make what they stand in a place, a body or a form of address instead of a person.
+NO_PERSONS = {"Account", "Agency", "Airport", "All", "Association", "Avenue", "Bank", "Board", "Bridge", "Bureau", "Center", "Centre", "Church", "City", "Client", "Clients",
+              "Club", "Colleague", "Colleagues", "College", "Commission", "Committee", "Company", "Corporation", "Council", "County", "Court", "Customer", "Customers",
+              "Department", "Desk", "Editor", "Everyone", "Falls", "Foundation", "Friend", "Friends", "Government", "Group", "Guest", "Help", "Hospital", "Hotel", "House",
+              "Institute", "Island", "Library", "Limited", "Manager", "Member", "Members", "Ministry", "Museum", "News", "Office", "Palace", "Party", "Press", "Reader",
+              "Readers", "River", "Road", "Sales", "School", "Service", "Services", "Square", "Station", "Street", "Support", "Team", "Theatre", "Times", "Tower",
+              "Union", "University", "User", "Users"}
+#: Words before a given name that make it a place.
+PLACE_STARTS = {"San", "Santa", "Santo", "São", "Saint", "St", "Fort", "Port", "Lake", "Mount", "Cape"}
 
 _GIVEN = "|".join(name for names in GIVEN_NAMES.values() for name in names)
+_GIVEN_UPPER = _GIVEN.upper()
+_UPPER = r"(?:(?![a-zа-яß-ÿ])[^\W\d_]){2,}"
 _CAPITAL = rf"(?!{STARTS})[^\W\d_a-zа-яß-ÿ][^\W\d_]+(?:-[^\W\d_]+)?"
 _INITIAL = r"[A-ZА-Я]\."
 _ENTITY = re.compile(rf"""
@@ -65,14 +79,20 @@ _ENTITY = re.compile(rf"""
   | (?<![\w-])(?P<ssn>\d{{3}}-\d{{2}}-\d{{4}})(?![\w-])
   | \b(?=[^\W\d_a-zа-я])(?:
         (?P<name>(?:{_GIVEN})\b(?:(?:[ ](?:{_INITIAL}|(?:{_GIVEN})\b)){{0,3}}[ ]{_CAPITAL})?)\b
+      | (?P<name_upper>(?:{_GIVEN_UPPER})\b(?:[ ](?:{_INITIAL}|(?:{_GIVEN_UPPER})\b)){{0,3}}[ ]{_UPPER}(?:-{_UPPER})?)\b
       | {TITLES}[ ](?P<name_titled>(?:{_INITIAL}[ ]?){{0,3}}{_CAPITAL}(?:[ ]{_CAPITAL})?)\b
       | (?P<name_initials>(?:{_INITIAL}(?:[ ]?{_INITIAL}){{1,2}}|(?<=[a-zа-я,;:(][ ]){_INITIAL})[ ]{_CAPITAL})\b
       | (?P<name_acting>(?:{_CAPITAL}[ ](?:{_INITIAL}[ ])?|{_INITIAL}[ ]){_CAPITAL})(?=[ ]{AFTER}))
   | \b{BEFORE}[ ](?P<name_told>{_CAPITAL}[ ](?:{_INITIAL}[ ])?{_CAPITAL})\b
 """, re.VERBOSE)
 #: A text without any of these holds no entity.
-_HINT = re.compile(rf"[0-9@]|\b(?=[^\W\d_a-zа-я])(?:(?:{_GIVEN})\b|{TITLES}|{_INITIAL}[ ])|\b(?:{BEFORE}|{AFTER})".replace("[ ]", " "))
+_HINT = re.compile(rf"[0-9@]|\b(?=[^\W\d_a-zа-я])(?:(?:{_GIVEN}|{_GIVEN_UPPER})\b|{TITLES}|{_INITIAL}[ ])|\b(?:{BEFORE}|{AFTER})".replace("[ ]", " "))
 _NAME_PART = re.compile(r"[^\W\d_]+(?:-[^\W\d_]+)?")
+_WHOLE = re.compile(r".+", re.DOTALL)
+_SEPARATORS = re.compile(r"[\W_]+")
+_LAST_WORD = re.compile(r"([^\W\d_]+)\.?[ ]\Z")
+#: Surrogates that are tried for an entity before one that the text mentions is taken after all.
+TRIES = 100
 
 
 class Surrogates:
@@ -80,10 +100,11 @@ class Surrogates:
 
     def __init__(self, key: str):
         self.key = hashlib.sha256(key.encode()).digest()
-        self.made: dict[tuple[str, str], str] = {}
+        self.made: dict[tuple[str, str, int], str] = {}
+        self.turn = 0
 
     def _number(self, kind: str, turn: int, value: int, bound: int) -> int:
-        text = f"{kind}|{turn}|{value}".encode()
+        text = f"{kind}|{turn}|{value}{f'|{self.turn}' if self.turn else ''}".encode()
         return int.from_bytes(hashlib.blake2b(text, key=self.key, digest_size=48).digest(), "big") % bound
 
     def permute(self, kind: str, text: str, alphabets: list[str]) -> str:
@@ -139,14 +160,12 @@ class Surrogates:
             halves[turn % 2] = (halves[turn % 2] + self._number("ip", turn, halves[1 - turn % 2], 1 << 16)) % (1 << 16)
         return ".".join(str(x) for half in halves for x in divmod(half, 256))
 
-    def _name(self, text: str) -> str:
-        """Each part by itself, so that a surname has the same surrogate wherever it stands."""
-        return _NAME_PART.sub(lambda part: self._name_part(part[0]), text)
-
     def _name_part(self, part: str) -> str:
         names = _LIST_OF.get(part.lower(), ())
-        if part in names:
-            return names[(names.index(part) + 1 + self._number("given", 0, len(names), len(names) - 1)) % len(names)]
+        if names and self.turn < len(names):  # after that many others, a name of any letters
+            at = [name.lower() for name in names].index(part.lower())
+            new = names[(at + 1 + self._number("given", 0, len(names), len(names) - 1)) % len(names)]
+            return new.upper() if part.isupper() else new
         ending = next((e for e in ("ская", "ский", "ова", "ева", "ина") if part.endswith(e)), "")
         start = new = part[:len(part) - len(ending)]
         for _ in range(9):  # a part is hardly ever its own surrogate that often
@@ -155,12 +174,16 @@ class Surrogates:
                 break
         return new + ending
 
-    def of(self, kind: str, text: str) -> str:
-        """The surrogate of an entity; an entity is never its own surrogate."""
-        if (kind, text) not in self.made:
+    def of(self, kind: str, text: str, turn: int = 0) -> str:
+        """The surrogate of an entity, or another one for each turn; only an initial can be its own.
+
+        A name is given part by part, so that a surname has the same surrogate wherever it stands.
+        """
+        if (kind, text, turn) not in self.made:
             if len(self.made) > 100_000:
                 self.made.clear()
-            make = {"email": self._email, "card": self._card, "ip": self._ip, "name": self._name,
+            self.turn = turn
+            make = {"email": self._email, "card": self._card, "ip": self._ip, "name": lambda t: _NAME_PART.sub(lambda part: self._name_part(part[0]), t),
                     "phone": lambda t: self._digits("phone", t, keep=t.startswith("+")),
                     "ssn": lambda t: self._digits("ssn", t),
                     "iban": lambda t: t[:2] + self.permute("iban", t[2:], ALPHABETS)}.get(kind)
@@ -169,22 +192,65 @@ class Surrogates:
                 start = re.match("AKIA|ghp_|sk-|xox[bap]-|", text).end()
                 make = lambda t: t[:start] + self.permute("secret", t[start:], alphabets)
             new = make(text)
-            while new == text:  # going on along the permutation keeps it one-to-one
+            while new == text and kind != "name":  # going on along the permutation keeps it one-to-one
                 new = make(self._digits("again", new))
-            self.made[kind, text] = new
-        return self.made[kind, text]
+            self.made[kind, text, turn] = new
+        return self.made[kind, text, turn]
+
+
+def _entities(text: str) -> list[tuple[str, int, int]]:
+    """Kind, start and end of what is personal or secret in the text.
+
+    A capitalised pair that only the words around it make a person is none if the
+    text also writes one of its words small.
+    """
+    found, small = [], None
+    for m in _ENTITY.finditer(text):
+        kind, _, cue = m.lastgroup.partition("_")
+        start, end = m.span(m.lastgroup)
+        if kind == "name":
+            parts = _NAME_PART.findall(m[m.lastgroup])
+            before = _LAST_WORD.search(text, max(start - 8, 0), start)
+            if parts[0] in PLACE_STARTS or before and before[1] in PLACE_STARTS or any(part.title() in NO_PERSONS for part in parts):
+                continue
+            if cue in ("acting", "told"):
+                small = {word for word in _NAME_PART.findall(text) if word.islower()} if small is None else small
+                if any(part.lower() in small for part in parts):
+                    continue
+        found.append((kind, start, end))
+    return found
+
+
+def _plain(text: str) -> str:
+    return _SEPARATORS.sub("", text).lower()
+
+
+def _turns(entities: dict[str, tuple[str, str]], surrogates: Surrogates) -> dict[str, int]:
+    """For each entity of a text, by its form without separators, which of its surrogates to take.
+
+    That is the first, the same in all texts, unless the text mentions an entity like it.
+    Those then get one that neither stands for another entity nor is one.
+    """
+    first = {key: _plain(surrogates.of(*entity)) for key, entity in entities.items()}
+    taken = set(entities).union(new for new in first.values() if new not in entities)
+    turns = dict.fromkeys(entities, 0)
+    for key, new in first.items():
+        if new in entities:
+            turns[key] = next((turn for turn in range(1, TRIES) if _plain(surrogates.of(*entities[key], turn)) not in taken), TRIES)
+            taken.add(_plain(surrogates.of(*entities[key], turns[key])))
+    return turns
 
 
 def replace_entities(text: str, surrogates: Surrogates) -> tuple[str, list[dict]]:
     """The text with surrogates, and where they stand in it: kind, start and end.
 
-    Should a surrogate equal another entity that the same text mentions, it is
-    made anew from itself until it stands for one entity only. A part of a name
-    that was found is replaced wherever else the text mentions it.
+    No surrogate equals another entity, or part of a name, that the same text mentions,
+    and different ones get different surrogates. A part of a name that was found is
+    replaced wherever else the text mentions it.
     """
     if not _HINT.search(text):
         return text, []
-    found = [(m.lastgroup.partition("_")[0], *m.span(m.lastgroup)) for m in _ENTITY.finditer(text)]
+    found = _entities(text)
     parts = {part for kind, start, end in found if kind == "name" for part in _NAME_PART.findall(text[start:end]) if len(part) > 1}
     if parts:
         taken, mentions = 0, []
@@ -194,12 +260,12 @@ def replace_entities(text: str, surrogates: Surrogates) -> tuple[str, list[dict]
             if m[0] in parts and (taken == len(found) or m.end() <= found[taken][1]):
                 mentions.append(("name", *m.span()))
         found = sorted(found + mentions, key=lambda x: x[1])
-    originals = {text[start:end].lower() for _, start, end in found}
+    pieces = [(kind, m[0]) for kind, start, end in found for m in (_NAME_PART if kind == "name" else _WHOLE).finditer(text[start:end]) if len(m[0]) > 1]
+    turns = _turns({_plain(piece): (kind, piece) for kind, piece in pieces}, surrogates)
     out, spans, at, size = [], [], 0, 0
     for kind, start, end in found:
-        new = surrogates.of(kind, text[start:end])
-        while new.lower() in originals and kind != "name":
-            new = surrogates.of(kind, new)
+        pattern = _NAME_PART if kind == "name" else _WHOLE
+        new = pattern.sub(lambda m: surrogates.of(kind, m[0], turns.get(_plain(m[0]), 0)), text[start:end])
         out += [text[at:start], new]
         size += start - at
         spans.append({"kind": kind, "start": size, "end": size + len(new)})
@@ -207,15 +273,20 @@ def replace_entities(text: str, surrogates: Surrogates) -> tuple[str, list[dict]
     return "".join(out) + text[at:], spans
 
 
-def replace_personal_data(docs: DataFrame, key: str = "surrogates") -> DataFrame:
+def replace_personal_data(docs: DataFrame, key: str | None = None) -> DataFrame:
     """All columns of docs with surrogates in text, and replaced, an array of (kind, start, end) in the new text.
 
     Finds e-mail addresses, phone, card, bank account and social security numbers,
     IP addresses, passwords and access tokens, and names of persons: by a listed given
     name, a title, initials, or words around that tell of a person, and then wherever
-    the text mentions a part of them again. Keep key secret where the surrogates must not be reversed. Null and
-    empty texts stay as they are, with an empty array.
+    the text mentions a part of them again. Null and empty texts stay as they are, with
+    an empty array.
+
+    Who knows the key can reverse the surrogates. Without one, the session's setting
+    spark.curata.secret is taken, or else a random key that nobody keeps; tables
+    written with different keys don't match each other.
     """
+    key = key or docs.sparkSession.conf.get(KEY_SETTING, None) or secrets.token_hex(32)
 
     def replace(batches: Iterator[list[pa.Array]]) -> Iterator[list[pa.Array]]:
         surrogates = Surrogates(key)

@@ -3,7 +3,7 @@
 import random
 import re
 
-from curata.llm.pii import ALPHABETS, Surrogates, replace_entities, replace_personal_data
+from curata.llm.pii import ALPHABETS, GIVEN_NAMES, Surrogates, replace_entities, replace_personal_data
 
 FOUND = {
     "email": ["the.72@mail3.example.com", "É.LÉA+X@MAIL.EXAMPLE.ORG"], "phone": ["+1 (040) 555-0631", "(040) 555-0631", "040-555-0631"],
@@ -39,6 +39,32 @@ def test_names_are_found_by_several_cues_and_in_later_mentions():
     assert replace_entities("It was plan B. Then we left for New York. E. Otherwise not.", Surrogates("k"))[1] == []
 
 
+def test_ordinary_words_are_no_persons():
+    for text in ("Dear Valued Customer, a Customer is a Customer.", "Contact Support Team for Support", "The White House said so; the House", "at Victoria Station, a Station",
+                 "We live in San Diego.", "San Diego said no", "St. Paul is a town", "Contact Better Widgets: better in all ways"):
+        assert replace_entities(text, Surrogates("k")) == (text, [])
+
+
+def test_names_in_capitals():
+    made = Surrogates("k")
+    new, spans = replace_entities("ANNA SMITH met Anna Smith", made)
+    first, second = (new[s["start"]:s["end"]] for s in spans)
+    assert first == second.upper() and "Smith" not in new and "SMITH" not in new and second.istitle()
+
+
+def test_no_surrogate_is_another_entity_of_the_text():
+    for names in (GIVEN_NAMES["latin", "f"][:30], GIVEN_NAMES["cyrillic", "m"], GIVEN_NAMES["latin", "m"]):
+        for key in "abc":
+            new, spans = replace_entities(" met ".join(names), Surrogates(key))
+            made = [new[s["start"]:s["end"]] for s in spans]
+            assert len(set(made)) == len(names) == len(spans) and not set(made) & set(names)
+    near = [f"10.0.0.{i}" for i in range(200)]
+    made = Surrogates("k")
+    chain = near + [made.of("ip", ip) for ip in near]  # half of them are the others' surrogates
+    new, spans = replace_entities(" ".join(chain), made)
+    assert len(set(new.split()) - set(chain)) == len(set(chain)) == 400
+
+
 def test_clean_texts_stay():
     for text in CLEAN:
         assert replace_entities(text, Surrogates("k")) == (text, [])
@@ -68,4 +94,5 @@ def test_table(spark):
                                  "doc_id long, text string, replaced string")
     rows = replace_personal_data(docs).collect()
     assert sorted(len(r.replaced) for r in rows) == [0, 0, 0, 1, 1]
+    assert len({r.text for r in replace_personal_data(docs, "a").union(replace_personal_data(docs, "b")).where("doc_id = 1").collect()}) == 2
     assert len({r.text for r in rows}) == 4 and replace_personal_data(docs.limit(0)).count() == 0
