@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from curata.operators import nn, training
 from curata.plans import training as jobs
+from curata.session import brief_shuffles
 
 
 def test_gradients_match_finite_differences():
@@ -100,3 +101,42 @@ def test_embedding_copies_average_like_numpy(spark):
     for key, arrays in want.items():
         for c, expected in arrays.items():
             assert np.allclose(got[key][c], expected, rtol=1e-12, atol=1e-12)
+
+
+def test_large_inputs_get_larger_shards_not_ever_more():
+    assert [training.shard_count(n) for n in (1, 50_000, 266_826)] == [1, 1, 6]
+    assert training.shard_count(2_665_836) == training.shard_count(20_000_000) == 12
+    assert training.shard_count(160_000_000) == 80
+
+
+def test_every_embedding_row_survives_several_shards(spark, sf001, scratch):
+    history = jobs.train_recommender(spark, sf001, scratch, epochs=2, rows_per_shard=500).collect()
+    split = spark.read.parquet(f"{scratch}/split").where("split = 'train'")
+    assert training.shard_count(split.count(), 500) > 1
+    assert training.heavy_users(split, 40), "no user is spread over shards here"
+    assert all(math.isfinite(r["val_loss"]) for r in history)
+    assert nn.load_model(spark, f"{scratch}/model") is not None
+
+
+def test_users_with_many_rows_are_trained_in_several_shards(spark):
+    train = spark.createDataFrame([(n, 0 if n < 60 else n, n % 7, n % 2) for n in range(100)],
+                                  "interaction_id long, user_idx long, item_idx long, label int")
+    state = training.initial_state(spark.createDataFrame(
+        [(kind, n, [0.01 * n] * 4) for kind, size in (("user", 105), ("item", 9)) for n in range(size)],
+        "kind string, idx long, vec array<double>"))
+    flat = training.dense_to_flat(training.init_dense(1, 4))
+    cfg = {"epoch": 1, "seed": 1, "lr": 0.001, "batch_size": 8, "step0": 0, "embed_dim": 4}
+    heavy = training.heavy_users(train, 25)
+    assert heavy == [0]
+    rows = training.run_epoch(spark, train, state, (flat, flat * 0, flat * 0), cfg, 4, heavy).collect()
+    weight = {(r["kind"], r["idx"]): r["weight"] for r in rows}
+    assert len(rows) == len(weight) and sum(r["kind"] != "dense" for r in rows) == 114
+    assert weight["user", 0] == 60 and weight["item", 0] == 15
+    assert sum(r["weight"] for r in rows if r["kind"] == "dense") == 100
+
+
+def test_shuffle_files_go_with_their_query(spark):
+    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(key)
+    assert brief_shuffles(lambda session: session.conf.get(key))(spark) == "true"
+    assert spark.conf.get(key) == before
