@@ -61,3 +61,12 @@ def test_engagement_ids_have_no_gap(spark, monkeypatch):
         "id DIV 2 AS event_id", "'a' AS recset_id", "1L AS user_id", "CAST(NULL AS bigint) AS item_id", "'click' AS action_type",
         "'web' AS platform", "5L AS ts", "if(id % 3 = 0, 'unknown_item', 'ok') AS status")
     assert [r.id for r in engagement.engagement_rows(events, 100).orderBy("id").collect()] == list(range(100, 138))
+
+
+def test_lists_are_only_as_long_as_each_user_asked(spark, sf001):
+    t = Tables(spark, sf001)
+    asked = spark.createDataFrame([(1, 3), (2, 7)], "user_id long, k int")
+    model = fixed_model_for(t)
+    for recs in (recommend.recommend_baseline(t.viewers, t.titles, t.interactions, 7, users=asked),
+                 neural.recommend_nn(t.viewers, t.titles, t.interactions, model, 7, users=asked)):
+        assert {r["user_id"]: r["count"] for r in recs.groupBy("user_id").count().collect()} == {1: 3, 2: 7}
