@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from curata.operators import nn, training
 from curata.plans import training as jobs
 from curata.session import brief_shuffles
+from curata.sources.store import exists
 
 
 def test_gradients_match_finite_differences():
@@ -118,6 +119,41 @@ def test_every_embedding_row_survives_several_shards(spark, sf001, scratch):
     assert nn.load_model(spark, f"{scratch}/model") is not None
 
 
+def test_shards_in_turns_train_every_pair_and_keep_every_row(spark):
+    train = spark.createDataFrame([(n, 0 if n < 60 else n, n % 7, n % 2) for n in range(100)],
+                                  "interaction_id long, user_idx long, item_idx long, label int")
+    state = training.initial_state(spark.createDataFrame(
+        [(kind, n, [0.01 * n] * 4) for kind, size in (("user", 105), ("item", 9)) for n in range(size)],
+        "kind string, idx long, vec array<double>"))
+    flat = training.dense_to_flat(training.init_dense(1, 4))
+    cfg = {"epoch": 1, "seed": 1, "lr": 0.001, "batch_size": 8, "step0": 0, "embed_dim": 4}
+    turns = [training.run_epoch(spark, train, state, (flat, flat * 0, flat * 0), cfg, 4, [0], turn, 2).collect()
+             for turn in range(2)]
+    assert sum(r["weight"] for rows in turns for r in rows if r["kind"] == "dense") == 100
+    assert sorted(r["idx"] for rows in turns for r in rows if r["kind"] == "user" and r["idx"]) == list(range(1, 105))
+    for rows in turns:
+        assert sorted(r["idx"] for r in rows if r["kind"] == "item") == list(range(9))
+        assert sum(r["kind"] == "user" and r["idx"] == 0 for r in rows) == 1
+
+
+def test_only_as_many_shards_run_at_once_as_there_are_cores():
+    assert [training.turn_count(shards, 12) for shards in (1, 12, 14, 80)] == [1, 1, 2, 7]
+    assert training.turn_count(80, 40) == 2
+
+
+def test_a_finished_epoch_replaces_the_state_before_it(spark, sf001, scratch, monkeypatch):
+    monkeypatch.setattr(training, "turn_count", lambda shards, cores: 2)
+
+    def states():
+        return [n for n in range(1, 5) if exists(spark, f"{scratch}/checkpoints/epoch={n}/state")]
+
+    jobs.train_recommender(spark, sf001, scratch, epochs=3, stop_after=2, rows_per_shard=1000)
+    assert states() == [2]
+    jobs.trained_model(spark, sf001, scratch, epochs=3, rows_per_shard=1000)
+    assert states() == [2], "an earlier run's checkpoint stays, and a published model needs none"
+    assert jobs.trained_model(spark, sf001, scratch, epochs=3).embed_dim == nn.EMBED_DIM
+
+
 def test_users_with_many_rows_are_trained_in_several_shards(spark):
     train = spark.createDataFrame([(n, 0 if n < 60 else n, n % 7, n % 2) for n in range(100)],
                                   "interaction_id long, user_idx long, item_idx long, label int")
