@@ -154,6 +154,12 @@ def test_a_finished_epoch_replaces_the_state_before_it(spark, sf001, scratch, mo
     assert jobs.trained_model(spark, sf001, scratch, epochs=3).embed_dim == nn.EMBED_DIM
 
 
+def test_a_resumed_job_leaves_one_state(spark, sf001, scratch):
+    assert jobs.resume_training_job(spark, sf001, scratch, stop_after=1, epochs=2).count() == 2
+    assert not exists(spark, f"{scratch}/checkpoints/epoch=1/state")
+    assert exists(spark, f"{scratch}/checkpoints/epoch=2/state")
+
+
 def test_users_with_many_rows_are_trained_in_several_shards(spark):
     train = spark.createDataFrame([(n, 0 if n < 60 else n, n % 7, n % 2) for n in range(100)],
                                   "interaction_id long, user_idx long, item_idx long, label int")
