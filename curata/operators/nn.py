@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from curata.operators.kernels import own_ranks
+from curata.operators.kernels import own_ranks, user_blocks
 
 EMBED_DIM = 32
 HIDDEN = (64, 32)
@@ -224,7 +224,17 @@ def nn_pool(dense: Dense, item_id, interaction_count, avg_rating, item_vecs: np.
 
 
 # Scored user x title cells held at once per task (n users x P titles x 64 hidden units): few enough for the CPU's cache.
-CELL_BUDGET = 400_000
+CELL_BUDGET = 150_000
+
+
+def best_positions(key: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, rank from 0 and column of each row's k smallest keys; equal keys keep their order. Only these are sorted."""
+    k = min(k, key.shape[1])
+    rows, cols = np.nonzero(~(key > np.partition(key, k - 1, axis=1)[:, k - 1:k]))
+    order = np.lexsort((key[rows, cols], rows))
+    rows, cols = rows[order], cols[order]
+    ranks = np.arange(len(rows)) - np.searchsorted(rows, rows)
+    return rows[ranks < k], ranks[ranks < k], cols[ranks < k]
 
 
 def nn_top_k(batches, dense: Dense, pool: NnPool, k: int, use_seen: bool):
@@ -232,25 +242,33 @@ def nn_top_k(batches, dense: Dense, pool: NnPool, k: int, use_seen: bool):
 
     Ties keep pool order (interaction_count desc, item_id asc for the candidate
     pool, item_id asc for a catalog prefix) because the sort is stable.
+
+    max(i + u, 0) is max(i, -u) + u, so the user's part u passes the second layer once and not for every title.
     """
     d = dense.embed_dim
     p = pool.size
     step = max(1, CELL_BUDGET // max(1, p * dense.w1.shape[0]))
+    w2 = np.ascontiguousarray(dense.w2.T)
+    first, second = (np.empty((step, p, units)) for units in w2.shape)  # reused: new arrays cost as much as the sums
     for batch in batches:
-        for start in range(0, batch.num_rows, step):
-            block = batch.slice(start, min(step, batch.num_rows - start))
+        for block in user_blocks(batch, p):
             n = block.num_rows
             if n == 0 or p == 0:
                 continue
             users = pc.fill_null(block.column(block.schema.get_field_index("user_id")), 0).to_numpy(
                 zero_copy_only=False)
             u_part = _vectors(block, "u", d) @ dense.w1[:, :d].T + dense.b1
-            h1 = (u_part[:, None, :] + pool.item_part[None, :, :]).reshape(n * p, -1)
-            np.maximum(h1, 0.0, out=h1)
-            h2 = h1 @ dense.w2.T
-            h2 += dense.b2
-            np.maximum(h2, 0.0, out=h2)
-            z = (h2 @ dense.w3[0]).reshape(n, p) + dense.b3[0]
+            # max(x + c, 0) is max(x, -c) + c here too: what c adds to the logit is the same for all titles.
+            c = u_part @ w2 + dense.b2
+            z = np.empty((n, p))
+            for start in range(0, n, step):
+                some = slice(start, min(start + step, n))
+                h1, h2 = first[:some.stop - start], second[:some.stop - start]
+                np.maximum(pool.item_part[None, :, :], -u_part[some, None, :], out=h1)
+                np.matmul(h1.reshape(-1, w2.shape[0]), w2, out=h2.reshape(-1, w2.shape[1]))
+                np.maximum(h2, -c[some, None, :], out=h2)
+                np.matmul(h2, dense.w3[0], out=z[some])
+            z += (c @ dense.w3[0] + dense.b3[0])[:, None]
             mask = np.zeros((n, p), dtype=bool)
             if use_seen:
                 col = block.column(block.schema.get_field_index("seen_pos"))
@@ -258,10 +276,10 @@ def nn_top_k(batches, dense: Dense, pool: NnPool, k: int, use_seen: bool):
                 pos = pc.list_flatten(col).to_numpy(zero_copy_only=False).astype(np.int64)
                 mask[np.repeat(np.arange(n), lengths), pos] = True
             key = np.where(mask, np.inf, -z)
-            order = np.argsort(key, axis=1, kind="stable")[:, :k]
-            valid = ~np.take_along_axis(mask, order, axis=1)
-            rows, ranks = np.nonzero(valid & own_ranks(block, valid.shape[1]))
-            cols = order[rows, ranks]
+            rows, ranks, cols = best_positions(key, k)
+            own = own_ranks(block, min(k, p))
+            wanted = ~mask[rows, cols] & (own if own is True else own[rows, ranks])
+            rows, ranks, cols = rows[wanted], ranks[wanted], cols[wanted]
             logit = z[rows, cols]
             yield pa.RecordBatch.from_pydict({
                 "user_id": users[rows].astype(np.int64),

@@ -1,9 +1,10 @@
 """Detailed responses, pools larger than one block and gapless engagement ids."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from curata.operators import engagement, neural, recommend
+from curata.operators import engagement, neural, nn, recommend
 from curata.plans import serving
 from curata.plans.common import Tables
 from curata.plans.neural import fixed_model_for
@@ -70,3 +71,12 @@ def test_lists_are_only_as_long_as_each_user_asked(spark, sf001):
     for recs in (recommend.recommend_baseline(t.viewers, t.titles, t.interactions, 7, users=asked),
                  neural.recommend_nn(t.viewers, t.titles, t.interactions, model, 7, users=asked)):
         assert {r["user_id"]: r["count"] for r in recs.groupBy("user_id").count().collect()} == {1: 3, 2: 7}
+
+
+def test_best_positions_equal_a_stable_sort():
+    key = np.random.default_rng(5).integers(0, 6, (40, 30)).astype(float)
+    key[key == 5] = np.inf
+    for k in (1, 7, 30, 99):
+        rows, ranks, cols = nn.best_positions(key, k)
+        want = np.argsort(key, axis=1, kind="stable")[:, :k]
+        assert len(rows) == want.size and (want[rows, ranks] == cols).all()
