@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from curata.operators import engagement, neural, nn, recommend
+from curata.operators import engagement, neural, nn, recommend, serving as operators
 from curata.plans import serving
 from curata.plans.common import Tables
 from curata.plans.neural import fixed_model_for
@@ -80,3 +80,9 @@ def test_best_positions_equal_a_stable_sort():
         rows, ranks, cols = nn.best_positions(key, k)
         want = np.argsort(key, axis=1, kind="stable")[:, :k]
         assert len(rows) == want.size and (want[rows, ranks] == cols).all()
+
+
+def test_more_list_rows_get_more_partitions(spark):
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert operators.list_partitions(spark, 1000) == ()
+    assert operators.list_partitions(spark, operators.ROWS_PER_TASK * usual * 3) == (3 * usual,)
