@@ -48,13 +48,14 @@ class WordTokenizer:
             self.definition = source.read()
         self.memo: dict[str, bytes] = {}
         self.memo_words = memo_words
-        self.library = self.words = None
+        self.normalizer = self.words = None
 
     def __getstate__(self):
-        return self.__dict__ | {"memo": {}, "library": None, "words": None}
+        return self.__dict__ | {"memo": {}, "normalizer": None, "words": None}
 
     def _load(self) -> None:
-        self.library, self.words = Tokenizer.from_str(self.definition), Tokenizer.from_str(self.definition)
+        self.words = Tokenizer.from_str(self.definition)
+        self.normalizer = self.words.normalizer
         self.words.normalizer = None
         self.words.encode_special_tokens = True
 
@@ -67,13 +68,13 @@ class WordTokenizer:
 
     def encode(self, text: str) -> bytes:
         """The text's ids as little-endian 32-bit integers, without special tokens."""
-        if self.library is None:
+        if self.words is None:
             self._load()
         out = []
         for piece in text_pieces(text):
             # The library lower-cases letter by letter; only a capital sigma makes a difference.
             plain = unicodedata.normalize("NFC", piece).lower() if "Σ" not in piece else \
-                self.library.normalizer.normalize_str(piece)
+                self.normalizer.normalize_str(piece)
             parts = plain.replace("\n", " ").split(" ")
             if new := set(parts).difference(self.memo):
                 if len(self.memo) + len(new) > self.memo_words:
@@ -180,7 +181,8 @@ class Packer:
         return choose_cuts(places, penalty[places], self.length)
 
 
-def pack_documents(docs: DataFrame, vocabulary_path: str | None = None, length: int = 4096) -> DataFrame:
+def pack_documents(docs: DataFrame, vocabulary_path: str | None = None, length: int = 4096,
+                   memo_words: int = MEMO_WORDS) -> DataFrame:
     """Sequences of at most length tokens from all documents, as their pieces.
 
     Takes doc_id and text; other columns are ignored. A document's tokens are its
@@ -192,8 +194,10 @@ def pack_documents(docs: DataFrame, vocabulary_path: str | None = None, length:
     Every input partition is packed on its own, in stored order, without a shuffle.
     Sequences are to be padded to length, unless they hold a power of two of tokens;
     the end of a partition is cut into such lengths where that saves padding.
+
+    Fewer memo_words take less memory and more time: at the default a worker needs some 400 MB for them.
     """
-    tokenizer = WordTokenizer(vocabulary_path or tokenizer_file("word_bpe_49k.json"))
+    tokenizer = WordTokenizer(vocabulary_path or tokenizer_file("word_bpe_49k.json"), memo_words)
     shared = docs.sparkSession.sparkContext.broadcast((tokenizer, tokenizer.sentence_ends()))
     names = ["doc_id", "start", "token_bytes", "doc_tokens", "sequence_id", "offset"]
     kinds = [pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]

@@ -75,3 +75,9 @@ def test_every_token_lies_in_one_piece(spark, sf001, library):
 
 def test_no_rows(spark):
     assert packing.pack_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_sequences_do_not_depend_on_the_words_remembered(spark):
+    docs = spark.createDataFrame([(n, f"word{n % 7} {n}, and more. " * 9) for n in range(40)], "doc_id long, text string").coalesce(1)
+    many, few = (packing.pack_documents(docs, length=64, memo_words=size).collect() for size in (1000, 5))
+    assert many == few
