@@ -166,24 +166,24 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
                            .where(_may_link(percent, "set_a", "set_b")).select("a", "b"))
     all_links, all_compared = space.store(_confirmed(compared, docs, words, percent)), compared
     groups = connected_components(all_links, space)
-    # State of the search, for buckets that still hold several groups: who has been compared with all others there.
+    # State of the search: the members of buckets that still hold several groups. Each leaves its bucket once it was
+    # a centre there, since it has then been compared with all others.
     several = _with_groups(members, groups).groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
         .where("low < high")
     started = space.store(members.join(several.select("bucket"), "bucket", "left_semi").join(prints, "id")
-                          .select("bucket", "id", "set", F.lit(False).alias("done")))
+                          .select("bucket", "id", "set"))
     space.drop(members)
     members, stars = started, 1
     while True:
         stars *= 16
         known = _with_groups(members, groups)
-        # A bucket is open while members that were no centre yet are in different groups. Its next centres
+        # A bucket is open while its members are in different groups. Its next centres
         # are one from the smallest of these groups and a growing random share of all.
-        sizes = known.groupBy("bucket", "component").agg(
-            F.count("id").alias("n"), F.count_if(~F.col("done")).alias("open"), F.min(F.when(~F.col("done"), F.col("id"))).alias("first"))
-        buckets = sizes.where("open > 0").groupBy("bucket") \
-            .agg(F.count("n").alias("groups"), F.sum("open").alias("open"), F.min(F.struct("n", "first")).alias("least")).where("groups > 1")
+        sizes = known.groupBy("bucket", "component").agg(F.count("id").alias("n"), F.min("id").alias("first"))
+        buckets = sizes.groupBy("bucket") \
+            .agg(F.count("n").alias("groups"), F.sum("n").alias("open"), F.min(F.struct("n", "first")).alias("least")).where("groups > 1")
         centres = space.store(
-            known.where("NOT done").join(buckets, "bucket")
+            known.join(buckets, "bucket")
             .where(f"id = least.first OR pmod(xxhash64(id, bucket), open) < {stars}")
             .select("bucket", F.col("component").alias("own"), F.col("id").alias("centre"), F.col("set").alias("centre_set")))
         if centres.isEmpty():
@@ -192,10 +192,8 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
         pairs = known.join(centres, "bucket").where("component != own").where(_may_link(percent, "set", "centre_set")) \
             .selectExpr("least(id, centre) AS a", "greatest(id, centre) AS b").distinct()
         pairs = space.store(pairs.join(all_compared, ["a", "b"], "left_anti"))
-        now_done = centres.selectExpr("bucket", "centre AS id", "true AS now")
         following = space.store(members.join(centres.select("bucket").distinct(), "bucket", "left_semi")
-                                .join(now_done, ["bucket", "id"], "left")
-                                .select("bucket", "id", "set", F.coalesce("now", "done").alias("done")))
+                                .join(centres.selectExpr("bucket", "centre AS id"), ["bucket", "id"], "left_anti"))
         space.drop(members, centres)
         members = following
         if pairs.isEmpty():
